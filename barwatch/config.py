@@ -18,18 +18,54 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 SESSION_TIME_ZONE = "UTC"
 
 
+_SHIPPED: set = set()
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job relies on and return the session."""
+    """Apply the settings every job relies on and return the session.
+
+    Also makes the package importable on executors, whose Python workers run
+    the vectorised scoring and tree-growing functions.
+    """
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Zip this package once per application and add it to the executors' Python path."""
+    try:
+        sc = spark.sparkContext
+        app = sc.applicationId
+    except Exception:
+        return
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = workspace(spark)
+    # The archive is read once by the driver, which serves it to executors;
+    # a URI workspace (hdfs://, s3a://) cannot be written with Python file
+    # calls, so the archive then goes to a driver-side folder.
+    target = tempfile.mkdtemp(prefix="barwatch-pyfiles-") if "://" in root else os.path.join(root, "barwatch", "pyfiles", app)
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "barwatch.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:

@@ -255,3 +255,39 @@ def approx_cutoff(
     if value is None:
         raise ValueError("no training scores to set a cut-off from")
     return float(value)
+
+
+def score_vectors_column(spark: SparkSession, model: ForestModel, vectors: Column) -> Column:
+    """Scores of every vector in an ``array<array<double>>`` column, in order.
+
+    All vectors of an Arrow batch are scored together as one matrix, so a
+    request with thousands of vectors costs one NumPy pass, with no explode
+    and no shuffle.
+    """
+    payload = (model.scaler, model.arrays(), model.sample_size)
+    get = _shared(spark, payload)
+    width = len(model.scaler.features)
+
+    @pandas_udf("array<double>")
+    def vector_scores(batch: pd.Series) -> pd.Series:
+        scaler, arrays, sample_size = get()
+        local = ForestModel(scaler=scaler, nodes=pd.DataFrame(), n_trees=arrays[0].shape[0], sample_size=sample_size, seed=0)
+        lengths, parts = [], []
+        for item in batch:
+            if item is None:
+                lengths.append(-1)
+                continue
+            vecs = [np.asarray(v if v is not None else [np.nan] * width, dtype=np.float64) for v in item]
+            lengths.append(len(vecs))
+            parts.extend(vecs)
+        flat = score_matrix(np.vstack(parts), local, arrays) if parts else np.empty(0)
+        out, at = [], 0
+        for n in lengths:
+            if n < 0:
+                out.append(None)
+                continue
+            out.append([None if np.isnan(s) else float(s) for s in flat[at : at + n]])
+            at += n
+        return pd.Series(out)
+
+    return vector_scores(vectors)

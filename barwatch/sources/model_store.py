@@ -23,8 +23,15 @@ META_SCHEMA = "n_trees int, sample_size int, seed bigint, contamination double,
 def model_save(spark: SparkSession, model: ForestModel, path: str) -> str:
     """Overwrite the model tables under ``path``."""
     model.scaler.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "scaler"))
-    nodes = model.nodes.astype({"feature": "object"})
-    nodes = nodes.where(nodes.notna(), None)
+    nodes = [
+        (
+            int(r.tree_id), int(r.node_id), int(r.depth),
+            None if r.feature is None or r.feature != r.feature else int(r.feature),
+            None if r.threshold is None or r.threshold != r.threshold else float(r.threshold),
+            int(r.size),
+        )
+        for r in model.nodes.astype(object).itertuples(index=False)
+    ]
     spark.createDataFrame(nodes, NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "nodes"))
     meta = [(model.n_trees, model.sample_size, model.seed, model.contamination, model.cutoff, model.bar_interval)]
     spark.createDataFrame(meta, META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "meta"))
