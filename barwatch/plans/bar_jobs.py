@@ -21,7 +21,7 @@ from barwatch.sources.tables import load_table
 BARS_FROM_TRADES_SQL = """
 WITH counted AS (
   SELECT DISTINCT ON (seq) seq, ticker, ts, price, volume FROM trades
-  WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0
+  WHERE price IS NOT NULL AND CAST(price AS VARCHAR) NOT ILIKE '%nan%' AND price > 0
 )
 SELECT ticker, date_trunc('hour', ts) AS ts,
        arg_min(price, (ts, seq, price)) AS open, max(price) AS high, min(price) AS low,
@@ -59,7 +59,7 @@ QUALIFY row_number() OVER (PARTITION BY ticker, ts ORDER BY fetched_at DESC) = 1
 
 HISTORY_FETCH_SQL = """
 WITH t AS (SELECT max(ts) AS t FROM bars WHERE interval = '1d')
-SELECT ticker, ts, CASE WHEN isnan(close) THEN NULL ELSE close END AS close, volume
+SELECT ticker, ts, CASE WHEN CAST(close AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE close END AS close, volume
 FROM bars, t
 WHERE interval = '1d' AND ts > t.t - INTERVAL 2 YEAR AND ts <= t.t
   AND ticker IN (SELECT ticker FROM instruments WHERE watch)

@@ -20,7 +20,7 @@ OUT = ["ticker", "interval", "ts", "close", "volume", "rolling_avg_close", "vola
 # Reference SQL (DuckDB). ``cur`` is the current version of each bar with NaN closes as NULL.
 CURRENT_BARS_CTE = """
 WITH cur AS (
-  SELECT ticker, interval, ts, CASE WHEN isnan(close) THEN NULL ELSE close END AS close, volume
+  SELECT ticker, interval, ts, CASE WHEN CAST(close AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE close END AS close, volume
   FROM bars
   QUALIFY row_number() OVER (PARTITION BY ticker, interval, ts ORDER BY fetched_at DESC) = 1
 ),

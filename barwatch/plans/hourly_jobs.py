@@ -34,7 +34,7 @@ SESSIONS_FETCHED = 5
 HOURLY_FETCH_RECORDS_SQL = """
 WITH t AS (SELECT max(ts) AS t FROM bars WHERE interval = '1h'),
 cur AS (
-  SELECT ticker, ts, CASE WHEN isnan(close) THEN NULL ELSE close END AS close, volume
+  SELECT ticker, ts, CASE WHEN CAST(close AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE close END AS close, volume
   FROM bars, t
   WHERE interval = '1h' AND ts <= t.t AND ticker IN (SELECT ticker FROM instruments WHERE watch)
   QUALIFY row_number() OVER (PARTITION BY ticker, ts ORDER BY fetched_at DESC) = 1

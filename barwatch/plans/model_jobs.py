@@ -42,7 +42,7 @@ TRAINED_COLUMNS = [
 STAGE_ROW_COUNTS_SQL = """
 WITH t AS (SELECT max(ts) AS t FROM bars WHERE interval = '1d'),
 cur AS (
-  SELECT ticker, ts, CASE WHEN isnan(close) THEN NULL ELSE close END AS close, volume
+  SELECT ticker, ts, CASE WHEN CAST(close AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE close END AS close, volume
   FROM bars, t
   WHERE interval = '1d' AND ts > t.t - INTERVAL 2 YEAR AND ts <= t.t
     AND ticker IN (SELECT ticker FROM instruments WHERE watch)
