@@ -356,3 +356,24 @@ def load_saved_model(spark: SparkSession, tables_dir: str) -> FO.ForestModel:
     """Fit (or reuse) the daily model, then load it back from its saved tables."""
     run = fit_model(spark, tables_dir)
     return model_load(spark, run.model_path)
+
+
+def flagged_table(spark: SparkSession, tables_dir: str, period: str = "6mo") -> DataFrame:
+    """The dashboard's table of flagged days per ticker, formatted for display.
+
+    Money is shown as ``$1234.50`` (no thousands separators), the score to 4
+    places; values are rounded half away from zero before formatting.
+    """
+    scored = dashboard_scored(spark, tables_dir, period).where(F.col("is_anomaly"))
+
+    def money(c):
+        return F.format_string("$%.2f", F.round(F.col(c), 2))
+
+    return scored.select(
+        "ticker",
+        F.to_date("ts").alias("Date"),
+        money("close").alias("Close Price"),
+        money("rolling_avg_close").alias("5d Avg"),
+        money("volatility").alias("Volatility"),
+        F.format_string("%.4f", F.round(F.col("anomaly_score"), 4)).alias("Anomaly Score"),
+    )
