@@ -40,18 +40,20 @@ def bars_from_trades(trades: DataFrame, interval: str = "1h") -> DataFrame:
     positive price count. ``open`` and ``close`` are the first and last
     trade by ``(ts, seq, price)``.
 
-    Plan: the de-duplication shuffles on ``seq``, which spreads evenly
-    however skewed the tickers are; the bar aggregate then combines
-    map-side, so the second shuffle carries at most one partial row per bar
-    and map partition.
+    Plan: the de-duplication shuffles on the trade's own columns (led by
+    ``seq``), which spreads evenly however skewed the tickers are; the bar
+    aggregate then combines map-side, so the second shuffle carries at most
+    one partial row per bar and map partition.
     """
     unit = INTERVAL_UNITS[interval]
     price = F.col("price")
     counted = trades.where(price.isNotNull() & ~F.isnan(price) & (price > 0)).select(
         "seq", "ticker", "ts", "price", "volume"
     )
-    once = counted.dropDuplicates(["seq"])
-    order = F.struct("ts", "seq", "price")
+    # Copies of a trade are identical rows, so a distinct over all columns
+    # removes them with grouping keys only (hash aggregation, no buffers).
+    once = counted.distinct()
+    order = trade_order_key(F.col("ts"), F.col("seq"))
     return (
         once.groupBy("ticker", F.date_trunc(unit, "ts").alias("ts"))
         .agg(
@@ -65,6 +67,19 @@ def bars_from_trades(trades: DataFrame, interval: str = "1h") -> DataFrame:
     )
 
 
+def trade_order_key(ts: Column, seq: Column) -> Column:
+    """A fixed-width number ordered like (ts, seq): microseconds * 10^20 + (seq + 10^19).
+
+    A decimal(38, 0) key keeps the aggregation buffer fixed-width, so the
+    first/last-trade aggregates run as hash aggregation rather than sorting.
+    Trades are unique by ``seq`` once copies are removed, so (ts, seq) is a
+    total order and the price tie-break never decides.
+    """
+    big = "decimal(38,0)"
+    micros = F.unix_micros(ts).cast(big)
+    return micros * F.lit(str(10**20)).cast(big) + (seq.cast(big) + F.lit(str(10**19)).cast(big))
+
+
 def latest_version(bars: DataFrame, by_series: bool = False, values: list[str] = BAR_VALUES) -> DataFrame:
     """One row per ``(ticker, interval, ts)``: the version fetched last.
 
