@@ -80,6 +80,7 @@ class TrainingRun:
     rows: DataFrame
     counts: dict
     model_path: str
+    scored: DataFrame | None = None
 
 
 _FITTED: dict = {}
@@ -136,17 +137,17 @@ def fit_model(
         scaler=scaler, nodes=nodes, n_trees=n_trees, sample_size=sample_size, seed=seed,
         contamination=contamination, bar_interval=TRAIN_INTERVAL,
     )
-    scores = rows.select(FO.score_column(spark, model).alias("anomaly_score"))
-    model.cutoff = FO.exact_cutoff(scores, "anomaly_score", contamination)
+    scored = rows.withColumn("anomaly_score", FO.score_column(spark, model)).persist()
+    model.cutoff = FO.exact_cutoff(scored, "anomaly_score", contamination)
     path = job_folder(spark, "models", "daily")
     model_save(spark, model, path)
-    flagged = rows.select(FO.score_column(spark, model).alias("s")).where(F.col("s") < F.lit(model.cutoff)).count()
+    flagged = scored.where(F.col("anomaly_score") < F.lit(model.cutoff)).count()
     counts = {"rows_fetched": fetched_rows, "rows_after_warmup": n, "rows_flagged": flagged}
     spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "stage string, rows bigint").coalesce(1).write.mode(
         "overwrite"
     ).parquet(os.path.join(path, "training_log"))
     log.info("trained model: %s", counts)
-    run = TrainingRun(model, rows, counts, path)
+    run = TrainingRun(model, rows, counts, path, scored)
     _FITTED[key] = run
     return run
 
@@ -164,7 +165,8 @@ def score_features(spark: SparkSession, df: DataFrame, model: FO.ForestModel, in
 def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the model on two years of watched daily bars; return the scored training rows."""
     run = fit_model(spark, tables_dir)
-    return score_features(spark, run.rows, run.model).select(*TRAINED_COLUMNS)
+    scored = run.scored if run.scored is not None else run.rows.withColumn("anomaly_score", FO.score_column(spark, run.model))
+    return scored.withColumns(FO.verdict_columns(F.col("anomaly_score"), run.model.cutoff)).select(*TRAINED_COLUMNS)
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,7 +239,7 @@ def forest_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forest_threshold_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sketch-based cut-off for training sets too large for the exact quantile buffer."""
     run = fit_model(spark, tables_dir)
-    scores = run.rows.select(FO.score_column(spark, run.model).alias("anomaly_score"))
+    scores = run.scored if run.scored is not None else run.rows.select(FO.score_column(spark, run.model).alias("anomaly_score"))
     cutoff = FO.approx_cutoff(scores, "anomaly_score", run.model.contamination)
     return spark.createDataFrame([(cutoff,)], "cutoff double")
 
