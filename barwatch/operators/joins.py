@@ -1,4 +1,4 @@
-"""Joining against small reference tables.
+"""Joining against small lookup tables.
 
 A side is broadcast only after its size has been measured; above the bound
 the join is left to Spark's shuffle-based strategies.

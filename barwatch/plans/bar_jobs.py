@@ -17,7 +17,7 @@ from barwatch.operators import bars as B
 from barwatch.operators.joins import keep_keys
 from barwatch.sources.tables import load_table
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results as SQL for DuckDB (tables registered as views under their names), used by the tests.
 BARS_FROM_TRADES_SQL = """
 WITH counted AS (
   SELECT DISTINCT ON (seq) seq, ticker, ts, price, volume FROM trades

@@ -17,7 +17,7 @@ from barwatch.sources.tables import load_table
 SERIES = ["ticker", "interval"]
 OUT = ["ticker", "interval", "ts", "close", "volume", "rolling_avg_close", "volatility", "pct_change", "volume_zscore"]
 
-# Reference SQL (DuckDB). ``cur`` is the current version of each bar with NaN closes as NULL.
+# The same results as SQL for DuckDB, used by the tests. ``cur`` is the current version of each bar with NaN closes as NULL.
 CURRENT_BARS_CTE = """
 WITH cur AS (
   SELECT ticker, interval, ts, CASE WHEN CAST(close AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE close END AS close, volume

@@ -1,4 +1,4 @@
-"""Bar jobs against reference SQL and small hand-built cases."""
+"""Bar jobs against equivalent SQL and small hand-built cases."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, odd_dir, job, sql, key):
+def test_matches_sql(spark, odd_dir, job, sql, key):
     assert_frames_match(job(spark, odd_dir), run_sql(odd_dir, sql), key)
 
 

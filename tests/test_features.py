@@ -1,4 +1,4 @@
-"""Rolling features: small golden cases, pandas differential checks, reference SQL."""
+"""Rolling features: small golden cases, pandas differential checks, equivalent SQL."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ def test_constant_volume(spark):
     assert (lenient["volume_zscore"] == 0).all()
 
 
-def _pandas_reference(pdf: pd.DataFrame) -> pd.DataFrame:
+def _pandas_expected(pdf: pd.DataFrame) -> pd.DataFrame:
     out = []
     for _, g in pdf.sort_values("ts").groupby("ticker", sort=False):
         g = g.copy()
@@ -95,7 +95,7 @@ def test_matches_pandas_on_random_series(spark):
     got = FE.with_lenient_features(FE.with_strict_features(df).withColumnsRenamed(
         {"rolling_avg_close": "m_s", "volatility": "s_s", "pct_change": "p_s", "volume_zscore": "z_s"}
     )).toPandas().sort_values(["ticker", "ts"]).reset_index(drop=True)
-    ref = _pandas_reference(pd.DataFrame(rows, columns=["ticker", "interval", "ts", "close", "volume"]))
+    ref = _pandas_expected(pd.DataFrame(rows, columns=["ticker", "interval", "ts", "close", "volume"]))
     ref = ref.sort_values(["ticker", "ts"]).reset_index(drop=True)
     pairs = {"m_s": "m_s", "s_s": "s_s", "p_s": "p_s", "z_s": "z_s", "rolling_avg_close": "m_l",
              "volatility": "s_l", "pct_change": "p_l", "volume_zscore": "z_l"}
@@ -125,5 +125,5 @@ SINGLE = [
 
 
 @pytest.mark.parametrize("job,sql", SINGLE, ids=[s[0].__name__ for s in SINGLE])
-def test_matches_reference_sql(spark, odd_dir, job, sql):
+def test_matches_sql(spark, odd_dir, job, sql):
     assert_frames_match(job(spark, odd_dir), run_sql(odd_dir, sql), ["ticker", "interval", "ts"], rel=1e-7, abs_=1e-7)
