@@ -27,15 +27,15 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one input table as a stream of Parquet files.
 
-    The tables folder holds several datasets, so a glob filter picks out the
-    files of this table. New files dropped into the folder under the same
-    name pattern arrive as new micro-batches.
+    A table stored as a folder is streamed from that folder; a table stored
+    as a single file is picked out of the tables folder with a glob filter.
+    New files arriving under the same name become new micro-batches, at most
+    ``max_files`` per trigger when given.
     """
-    schema = TABLE_SCHEMAS[name]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     path = table_path(tables_dir, name)
     if os.path.isdir(path):
-        return spark.readStream.schema(schema).parquet(path)
-    return reader.parquet(tables_dir)
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
