@@ -37,16 +37,18 @@ RANKS = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WIDE_SPACE = regex.compile(r" \s").search
 MAX_STATES = 400_000
-MAX_REMEMBERED = 600_000
+_NEVER = 1 << 40
+MAX_REMEMBERED = 800_000
 
 
 class _State:
     """What follows from the last sure token and the bytes since; ``next`` fills as bytes are met."""
 
-    __slots__ = ("token", "ends", "open", "next")
+    __slots__ = ("token", "pending", "ends", "open", "next")
 
-    def __init__(self, token: int, ends: tuple, open_: tuple):
+    def __init__(self, token: int, pending: bytes, ends: tuple, open_: list):
         self.token = token
+        self.pending = pending
         #: For each pending position: the token ending there and the position where it starts.
         self.ends = ends
         #: Positions where a longer token may have begun, each with its node in the tree of tokens.
@@ -67,77 +69,108 @@ class ByteTokens:
             for byte in token:
                 node = node.setdefault(byte, {})
             node[-1] = rank
-        self._may_follow: dict[tuple[int, int], bool] = {}
+        self._follows: dict[tuple[int, int], bool] = {}
+        self._edges: dict[int, tuple[list, list]] = {}
         self._restart()
         self._words: dict[str, bytes] = {}
         self._chunks: dict[str, bytes] = {}
 
     def _restart(self) -> None:
-        self._states: dict[tuple, _State] = {}
-        self._start = self._state(-1, (), ((0, self._tree),))
+        self._states: dict[tuple[int, bytes], _State] = {}
+        self._start = _State(-1, b"", (), [(0, self._tree)])
 
-    def _state(self, token: int, ends: tuple, open_: tuple) -> _State:
-        # The bytes since the last sure token decide everything else about a state.
-        key = (token, ends, open_[0][0] if open_ else 0)
-        if key not in self._states:
-            self._states[key] = _State(token, ends, open_)
-        return self._states[key]
-
-    def merge(self, text: bytes) -> list[int]:
-        """Tokens of a short byte string by the definition: merge the lowest-ranked pair until none is left."""
+    def merge(self, text: bytes, until: int = 1) -> list[bytes]:
+        """Parts of a short byte string by the definition: merge the lowest-ranked pair until none is left."""
         parts = [text[i : i + 1] for i in range(len(text))]
-        while True:
-            pairs = [(self.ranks.get(a + b, 1 << 40), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            rank, i = min(pairs, default=(1 << 40, 0))
-            if rank == 1 << 40:
-                return [self.ranks[p] for p in parts]
+        while len(parts) > until:
+            rank, i = min((self.ranks.get(a + b, _NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == _NEVER:
+                break
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    def _growth(self, token: int) -> tuple[list, list]:
+        """How the token's first and last part grow while it is merged: (bytes, rank of the merge that ends it)."""
+        if token not in self._edges:
+            text = self.bytes_of[token]
+            if len(text) == 1:
+                found = [(text, _NEVER)], [(text, _NEVER)]
+            else:
+                left, right = (self._growth(self.ranks[part]) for part in self.merge(text, 2))
+                found = [*left[0][:-1], (left[0][-1][0], token), (text, _NEVER)], [*right[1][:-1], (right[1][-1][0], token), (text, _NEVER)]
+            self._edges[token] = found
+        return self._edges[token]
 
     def may_follow(self, first: int, second: int) -> bool:
-        """Whether the two tokens stay as they are when their bytes meet."""
-        if first < 0:
-            return True
-        pair = (first, second)
-        if pair not in self._may_follow:
-            if len(self._may_follow) >= MAX_REMEMBERED:
-                self._may_follow.clear()
-            self._may_follow[pair] = self.merge(self.bytes_of[first] + self.bytes_of[second]) == [first, second]
-        return self._may_follow[pair]
+        """Whether the two tokens stay as they are when their bytes meet.
+
+        Merges happen in order of rank, so it is enough to look at the parts that
+        touch at each time: they must not merge before one of them grows.
+        """
+        before, after = self._growth(first)[1], self._growth(second)[0]
+        i = j = 0
+        while True:
+            (left, left_grows), (right, right_grows) = before[i], after[j]
+            rank = self.ranks.get(left + right, _NEVER)
+            if rank < left_grows and rank <= right_grows and rank != _NEVER:
+                return False
+            if left_grows == right_grows == _NEVER:
+                return True
+            if left_grows <= right_grows:
+                i += 1
+            else:
+                j += 1
 
     def _step(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
-        ends, here = state.ends, len(state.ends) + 1
-        token_at = lambda i: ends[i - 1][0] if i else state.token
-        open_, end = [], None
+        ends, tree, end, open_ = state.ends, self._tree, None, []
         for start, node in state.open:
             node = node.get(byte)
             if node is None:
                 continue
             token = node.get(-1)
-            if end is None and token is not None and self.may_follow(token_at(start), token):
-                end = (token, start)
-            if len(node) > (token is not None):
+            if token is None:
+                open_.append((start, node))
+                continue
+            if end is None:
+                last = ends[start - 1][0] if start else state.token
+                fits = last < 0 or self._follows.get((last, token))
+                if fits is None:
+                    if len(self._follows) >= MAX_REMEMBERED:
+                        self._follows.clear()
+                    fits = self._follows[last, token] = self.may_follow(last, token)
+                if fits:
+                    end = token, start
+            if len(node) > 1:
                 open_.append((start, node))
         if end is None:
             raise ValueError("the vocabulary does not cover this byte")
-        ends = (*ends, end)
-        open_.append((here, self._tree))
+        ends += (end,)
+        open_.append((len(ends), tree))
         # Sure is the last boundary on the way to every position from which the text may go on.
-        ways = {start for start, _ in open_}
-        while len(ways) > 1:
-            furthest = max(ways)
-            ways.remove(furthest)
-            ways.add(ends[furthest - 1][1])
-        sure = ways.pop()
-        if sure <= 0:
-            return (), self._state(state.token, ends, tuple(open_))
-        emitted = []
-        at = sure
+        sure = open_[0][0]
+        if sure:
+            ways = {start for start, _ in open_}
+            while len(ways) > 1:
+                furthest = max(ways)
+                ways.remove(furthest)
+                ways.add(ends[furthest - 1][1])
+            sure = ways.pop()
+        pending = state.pending + bytes((byte,))
+        if not sure:
+            key = state.token, pending
+            if key not in self._states:
+                self._states[key] = _State(*key, ends, open_)
+            return (), self._states[key]
+        emitted, at = [], sure
         while at:
-            emitted.append(ends[at - 1][0])
-            at = ends[at - 1][1]
-        # Positions that the sure boundary has overtaken can no longer matter.
-        rest = tuple((token, max(-1, start - sure)) for token, start in ends[sure:])
-        return tuple(emitted[::-1]), self._state(emitted[0], rest, tuple((start - sure, node) for start, node in open_))
+            token, at = ends[at - 1]
+            emitted.append(token)
+        key = emitted[0], pending[sure:]
+        if key not in self._states:
+            # Positions that the sure boundary has overtaken can no longer matter.
+            rest = tuple([(token, start - sure) for token, start in ends[sure:]])
+            self._states[key] = _State(*key, rest, [(start - sure, node) for start, node in open_])
+        return tuple(emitted[::-1]), self._states[key]
 
     def transduce(self, text: Iterable[int]) -> Iterator[int]:
         """Tokens of one split piece, given as bytes, each emitted as soon as it is sure."""

@@ -11,7 +11,7 @@ import os
 
 import regex
 
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 1_000_000
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
 _LATIN = regex.compile("[!-~¡-ɏ]+").fullmatch
 #: White space to Python's ``split`` but ordinary characters to the vocabulary's own pattern.
