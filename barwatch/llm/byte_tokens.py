@@ -30,6 +30,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwatch.config import prepare_session
 from barwatch.llm.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -257,6 +258,8 @@ def byte_tokens(path: str) -> ByteTokens:
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each text."""
 
+    prepare_session(docs.sparkSession)
+
     def run(batches):
         encode = byte_tokens(ranks_path).encode
         for batch in batches:
@@ -269,6 +272,8 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Token count and checksums of each text's ids and of the text decoded from them."""
 
+    prepare_session(docs.sparkSession)
+
     def run(batches):
         codec = byte_tokens(ranks_path)
         digits = {i: str(i) for i in codec.bytes_of}

@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwatch.config import prepare_session
 from barwatch.llm.components import connected_components
 from barwatch.llm.tables import keep, read_table
 from barwatch.llm.words import Slice, mix, runs, word_slices
@@ -286,6 +287,7 @@ def similar_documents(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """``doc_id``, the size of its set, and ``component_id``, the smallest identifier that links lead to."""
+    prepare_session(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
     sets = texts.mapInArrow(_set_rows(width, percent), "doc_id long, n_shingles long, set_id long, keys array<long>")
     sets = keep(sets, "shingle-sets")

@@ -21,13 +21,16 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from barwatch.config import prepare_session
 from barwatch.llm.tables import read_table
 
 TRAINING_ROWS = 3000
@@ -227,10 +230,11 @@ def train(docs: DataFrame, learn_from: Column, rows: int = TRAINING_ROWS, chars:
 _labellers: dict[str, Labeller] = {}
 
 
-def predict(docs: DataFrame, field: Field) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score``, the predicted language's share of the text's words."""
-    shared = docs.sparkSession.sparkContext.broadcast(field)
+def predict(docs: DataFrame, field: Field, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The named ``columns`` with ``lang_pred`` and ``score``, the predicted language's share of the text's words."""
+    shared = prepare_session(docs.sparkSession).sparkContext.broadcast(field)
     key = uuid.uuid4().hex
+    columns = [c for c in columns if c not in ("lang_pred", "score")]
 
     def run(batches):
         if key not in _labellers:
@@ -239,19 +243,19 @@ def predict(docs: DataFrame, field: Field) -> DataFrame:
         labeller = _labellers[key]
         names = np.array([*shared.value.languages, UNDETERMINED], object)
         for batch in batches:
-            texts = batch["text"].tolist()
+            texts = batch["predict_from"].to_pylist()
             shares = labeller.shares(texts)
             shares = np.hstack([shares, np.zeros((len(texts), 1))])
             best = shares.argmax(1)
             score = shares[np.arange(len(best)), best]
             letters = np.fromiter((s > 0 and any(map(str.isalpha, t)) for s, t in zip(score, texts)), bool, len(texts))
             best[~letters] = -1
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "lang_pred": names[best], "score": np.where(letters, np.minimum(score, 1), 0.0)}
-            )
+            found = [pa.array(names[best], pa.string()), pa.array(np.where(letters, np.minimum(score, 1), 0.0))]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), *found], [*columns, "lang_pred", "score"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInPandas(run, "doc_id long, lang_pred string, score double")
+    rows = docs.select(*columns, F.col("text").cast("string").alias("predict_from"))
+    schema = T.StructType([docs.schema[c] for c in columns]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(run, schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwatch.config import prepare_session
 from barwatch.llm.license_texts import TEMPLATES
 from barwatch.llm.tables import read_table
 
@@ -86,6 +87,7 @@ class Templates:
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
     """``doc_id``, ``license``, the ``notice`` found, the share ``saved`` and the ``different_words``."""
+    prepare_session(docs.sparkSession)
     text = F.col("text").cast("string")
     sentences = F.filter(F.split(text, _SENTENCES), lambda s: s.rlike(_VOCABULARY))
     candidates = docs.select(F.col("doc_id").cast("long"), text.alias("text")).filter(F.col("text").rlike(_VOCABULARY))

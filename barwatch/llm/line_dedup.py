@@ -19,14 +19,16 @@ all documents is added up before it is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from barwatch.config import prepare_session
 from barwatch.llm.tables import read_table
 from barwatch.llm.words import Slice, runs, word_slices
 
@@ -89,6 +91,7 @@ def _window_rows(batches):
 
 def later_windows(docs: DataFrame) -> DataFrame:
     """For each document with any, the windows that an earlier document holds, by their first line."""
+    prepare_session(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null and text is not null")
     windows = texts.mapInArrow(_window_rows, "window long, doc_id long, at int")
     firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
@@ -113,32 +116,40 @@ def _cover(lines: Lines, row: int, later: np.ndarray | None) -> np.ndarray:
     return covered
 
 
-def _strip(batches):
-    for batch in batches:
-        texts, total, removed = batch["text"].tolist(), np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-        later = batch["later"].tolist()
-        for part in word_slices(pa.array(texts, pa.large_string())):
-            lines = lines_of(part)
-            for i in range(len(lines.bounds) - 1):
-                row = part.first + i
-                covered = _cover(lines, i, later[row])
-                total[row], removed[row] = len(covered), covered.sum()
-                if removed[row]:
-                    own = lines.starts[lines.bounds[i] : lines.bounds[i + 1]]
-                    text = texts[row].encode()
-                    offset = own[0] - (len(text) - len(text.lstrip(b" \t\n\v\f\r")))
-                    cuts = np.append(own - offset, len(text))
-                    texts[row] = b"".join([text[cuts[k] : cuts[k + 1]] for k in np.flatnonzero(~covered)]).decode()
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "text": texts, "n_lines": total, "n_removed": removed}).astype(
-            {"doc_id": "Int64"}
-        )
-
-
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the ``text`` that is left, and how many lines the text had and lost."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    marked = texts.join(later_windows(docs), "doc_id", "left")
-    return marked.mapInPandas(_strip, "doc_id long, text string, n_lines long, n_removed long")
+def _strip(columns: list[str]):
+    def run(batches):
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            total, removed = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+            later = batch["later_windows"].to_pylist()
+            for part in word_slices(batch["text"]):
+                lines = lines_of(part)
+                for i in range(len(lines.bounds) - 1):
+                    row = part.first + i
+                    covered = _cover(lines, i, later[row])
+                    total[row], removed[row] = len(covered), covered.sum()
+                    if removed[row]:
+                        text = texts[row].encode()
+                        own = lines.starts[lines.bounds[i] : lines.bounds[i + 1]]
+                        # Lines are cut at their first word; what stands before the first one goes with it.
+                        cuts = np.append(own - own[0] + len(text) - len(text.lstrip(b" \t\n\v\f\r")), len(text))
+                        texts[row] = b"".join([text[cuts[k] : cuts[k + 1]] for k in np.flatnonzero(~covered)]).decode()
+            others = [batch[c] for c in columns]
+            found = [pa.array(texts, pa.string()), pa.array(total), pa.array(removed)]
+            yield pa.RecordBatch.from_arrays([*others, *found], [*columns, "text", "n_lines", "n_removed"])
+
+    return run
+
+
+def remove_repeats(docs: DataFrame, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The named ``columns`` with the ``text`` that is left, and how many lines the text had and lost."""
+    columns = [c for c in columns if c not in ("text", "n_lines", "n_removed")]
+    later = later_windows(docs).select(F.col("doc_id").alias("later_id"), F.col("later").alias("later_windows"))
+    texts = docs.select(*columns, F.col("text").cast("string").alias("text"), F.col("doc_id").cast("long").alias("own_id"))
+    marked = texts.join(later, F.col("own_id") == F.col("later_id"), "left").drop("own_id", "later_id")
+    schema = T.StructType([docs.schema[c] for c in columns])
+    schema = schema.add("text", "string").add("n_lines", "long").add("n_removed", "long")
+    return marked.mapInArrow(_strip(columns), schema)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwatch.config import run_folder
+from barwatch.config import prepare_session, run_folder
 from barwatch.llm.tables import keep, read_table
 
 NEAREST = 10
@@ -143,7 +143,7 @@ def _search(shared, nearest: int):
 
 def nearest_vectors(vectors: DataFrame, is_query, nearest: int = NEAREST, query_block: int = QUERY_BLOCK) -> DataFrame:
     """The ``nearest`` vectors of every row for which ``is_query`` holds, among all other rows."""
-    spark = vectors.sparkSession
+    spark = prepare_session(vectors.sparkSession)
     sound = usable_vectors(vectors)
     sample = sound.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CENTRE_SAMPLE).select("embedding").toPandas()
     schema = "query_id long, vec_id long, score double"

@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwatch.config import prepare_session
 from barwatch.llm.tables import read_table
 from barwatch.llm.word_tokens import word_tokens
 
@@ -122,6 +123,7 @@ def pack_documents(
     ``with_ids`` adds the piece's ids as little-endian unsigned 32-bit binary;
     joined by offset, the pieces of a sequence are the training example.
     """
+    prepare_session(docs.sparkSession)
     schema = _PIECES + (", ids binary" if with_ids else "")
     pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _cut_pieces(vocabulary, capacity, with_ids), schema

@@ -96,16 +96,21 @@ def repeated_words(words: Column) -> Column:
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:
-    """Judge each document; returns ``doc_id``, its counts, ``clean_text`` and the verdict ``kept``."""
+    """Judge each document; returns ``doc_id``, its counts, ``clean_text`` and the verdict ``kept``.
+
+    The input row comes along whole as ``document``.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"))
+    rows = docs.select("doc_id", text.alias("text"), F.struct("*").alias("document"))
     rows = rows.select(
+        "document",
         "doc_id",
         "text",
         F.filter(F.split("text", f"{_SPACE}+"), lambda w: w != "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
     )
     rows = rows.select(
+        "document",
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -118,6 +123,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     good_chars = F.length(F.array_join("good_lines", ""))
     return rows.withColumn("base_failed", failed).select(
+        "document",
         "doc_id",
         "n_words",
         "word_chars",
@@ -132,4 +138,4 @@ def clean_lines(docs: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word and line counts of every document and whether line-first cleaning keeps it."""
-    return clean_lines(read_table(spark, tables_dir, "documents")).drop("clean_text")
+    return clean_lines(read_table(spark, tables_dir, "documents")).drop("clean_text", "document")
