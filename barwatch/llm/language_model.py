@@ -33,7 +33,7 @@ from barwatch.llm.words import word_slices
 
 #: Words of the longest n-grams; each level more costs another pass over the texts.
 ORDER = 2
-MIN_SHARE = 1e-7
+MIN_SHARE = 5e-7
 #: Words of text whose counts one task adds up.
 RANGE_WORDS = 4_000_000
 END = np.uint64(0x5DEECE66D1234567)
