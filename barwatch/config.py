@@ -106,3 +106,12 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 def run_folder(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the workspace for one run (checkpoints, staging)."""
     return os.path.join(workspace(spark), "barwatch", *parts, uuid.uuid4().hex)
+
+
+def stored_version(spark: SparkSession, path: str) -> tuple:
+    """Size and change times of a file or folder on any storage Spark reads; empty when there is nothing."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return ()
+    return tuple((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files.listStatus(target))

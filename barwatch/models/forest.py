@@ -155,19 +155,17 @@ def grow_forest(
         raise ValueError(f"an isolation forest needs at least two rows, got {n}")
     sample_size = min(max_samples, n)
     keys = [F.col(k) for k in key_columns]
-    keyed = rows.select(*key_columns, vector, F.xxhash64(F.lit(seed), *keys).alias("_h"))
-    pool_size = n_trees * sample_size
-    pool = keyed.orderBy("_h", *key_columns).limit(pool_size) if n > pool_size else keyed
-    candidates = pool.select(
-        *key_columns,
+    # Each tree draws a number for every row and takes the rows with the lowest. Rows far above what
+    # the sample needs are left out where they are read: eight standard deviations leave enough in any case.
+    share = min(1.0, (sample_size + 8 * sample_size**0.5 + 8) / n)
+    limit = int(-(2**63) + share * (2**64 - 1025))
+    trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
+    drawn = F.transform(trees, lambda t: F.struct(t.alias("tree_id"), F.xxhash64(F.lit(seed), t, *keys).alias("_r")))
+    candidates = rows.select(
         F.col(vector).alias("x"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"),
-    ).select(
-        "tree_id",
-        "x",
-        F.xxhash64(F.lit(seed), F.col("tree_id"), *keys).alias("_r"),
         F.xxhash64(F.lit(seed + 1), *keys).alias("_k"),
-    )
+        F.explode(F.filter(drawn, lambda d: d["_r"] <= limit)).alias("_d"),
+    ).select("_d.tree_id", "x", "_d._r", "_k")
     grow = _grower(seed, sample_size, depth_limit(sample_size))
     nodes = candidates.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
     nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)

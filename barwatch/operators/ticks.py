@@ -61,6 +61,13 @@ def tick_decode(messages: DataFrame, keep: list[str] = ("partition", "offset"))
     )
 
 
+def plain_decimal(column: str) -> Column:
+    """A double's shortest decimal text without an exponent, such as 12.0 or 12345678.5."""
+    text = F.col(column).cast("string")
+    digits = F.regexp_replace(F.col(column).cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
+
+
 def log_line(decoded: DataFrame) -> DataFrame:
     """'[timestamp] ticker | Close: close | Volume: volume' for complete ticks."""
     complete = decoded.where(
@@ -68,7 +75,7 @@ def log_line(decoded: DataFrame) -> DataFrame:
     )
     line = F.concat(
         F.lit("["), F.col("timestamp"), F.lit("] "), F.col("ticker"),
-        F.lit(" | Close: "), F.col("close").cast("string"),
+        F.lit(" | Close: "), plain_decimal("close"),
         F.lit(" | Volume: "), F.col("volume").cast("string"),
     )
     return complete.select("partition", "offset", line.alias("line"))

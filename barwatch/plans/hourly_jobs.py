@@ -73,9 +73,13 @@ def hourly_fetch_records(spark: SparkSession, tables_dir: str, run_time=None, ou
         "ticker",
     )
     path = output or job_folder(spark, "hourly", "raw", as_of.strftime("%Y-%m-%dT%H"))
-    array = records.agg(F.to_json(F.collect_list(F.struct("datetime", "close", "volume", "ticker"))).alias("value"))
-    array.coalesce(1).write.mode("overwrite").text(path)
-    log.info("fetched hourly records into %s", path)
+    array = records.agg(
+        F.to_json(F.collect_list(F.struct("datetime", "close", "volume", "ticker")), {"ignoreNullFields": "false"}).alias("value"),
+        F.count("*").alias("records"),
+    ).persist()
+    array.select("value").coalesce(1).write.mode("overwrite").text(path)
+    log.info("fetched %d hourly records into %s", array.first()["records"], path)
+    array.unpersist()
     return records
 
 

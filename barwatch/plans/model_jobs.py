@@ -10,6 +10,7 @@ and reuses it, the way a service loads its model once.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 import warnings
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwatch.config import job_folder, prepare_session, workspace
+from barwatch.config import job_folder, prepare_session, run_folder, stored_version, workspace
 from barwatch.models import forest as FO
 from barwatch.models.scaler import scaled_vector, scaler_fit
 from barwatch.operators import bars as B
@@ -86,16 +87,9 @@ class TrainingRun:
 _FITTED: dict = {}
 
 
-def _input_signature(tables_dir: str) -> tuple:
-    sig = []
-    for name in ("bars", "instruments"):
-        path = table_path(tables_dir, name)
-        try:
-            st = os.stat(path)
-            sig.append((path, st.st_mtime_ns, st.st_size))
-        except OSError:
-            sig.append((path, None, None))
-    return tuple(sig)
+def _input_signature(spark: SparkSession, tables_dir: str) -> tuple:
+    paths = [table_path(tables_dir, name) for name in ("bars", "instruments")]
+    return tuple((path, stored_version(spark, path)) for path in paths)
 
 
 def strict_training_rows(spark: SparkSession, tables_dir: str, period: str = TRAIN_PERIOD) -> DataFrame:
@@ -120,9 +114,11 @@ def fit_model(
 ) -> TrainingRun:
     """Fit scaler, forest and cut-off on the daily history; save the model tables."""
     prepare_session(spark)
-    key = (os.path.abspath(tables_dir), _input_signature(tables_dir), n_trees, max_samples, seed, contamination, period)
+    fitted_on = (_input_signature(spark, tables_dir), n_trees, max_samples, seed, contamination, period)
+    # DataFrames of a fit end with their session, its tables do not.
+    key = (spark.sparkContext.applicationId, fitted_on)
     cached = _FITTED.get(key)
-    if cached is not None and os.path.isdir(cached.model_path):
+    if cached is not None and stored_version(spark, cached.model_path):
         return cached
     workspace(spark)
     fetched_rows = history_fetch(spark, tables_dir, TRAIN_INTERVAL, period).count()
@@ -139,7 +135,7 @@ def fit_model(
     )
     scored = rows.withColumn("anomaly_score", FO.score_column(spark, model)).persist()
     model.cutoff = FO.exact_cutoff(scored, "anomaly_score", contamination)
-    path = job_folder(spark, "models", "daily")
+    path = job_folder(spark, "models", "daily", hashlib.sha256(repr(fitted_on).encode()).hexdigest()[:16])
     model_save(spark, model, path)
     flagged = scored.where(F.col("anomaly_score") < F.lit(model.cutoff)).count()
     counts = {"rows_fetched": fetched_rows, "rows_after_warmup": n, "rows_flagged": flagged}
@@ -269,12 +265,12 @@ HISTORY_COLUMNS = [
 def history_scoring(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Backfill verdicts for the whole daily history of every ticker.
 
-    Overwrites a scored Parquet table laid out by ticker (one folder per
-    ticker, rows sorted by time inside), so reruns replace it with the same
-    content; the returned DataFrame reads that table back.
+    Writes a scored Parquet table laid out by ticker (one folder per ticker,
+    rows sorted by time inside) to ``output``, which reruns replace, or to a
+    new folder; the returned DataFrame reads that table back.
     """
     scored = _scored_interval(spark, tables_dir, "1d").select(*HISTORY_COLUMNS)
-    path = output or job_folder(spark, "scored", "daily_history")
+    path = output or run_folder(spark, "scored", "daily_history")
     (
         scored.repartition("ticker")
         .sortWithinPartitions("ticker", "ts")
@@ -282,7 +278,8 @@ def history_scoring(spark: SparkSession, tables_dir: str, output: str | None = N
         .partitionBy("ticker")
         .parquet(path)
     )
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    # With the schema given, tickers that look like numbers stay text.
+    return spark.read.schema(scored.schema).parquet(path).select(*HISTORY_COLUMNS)
 
 
 def anomaly_rate_by_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:

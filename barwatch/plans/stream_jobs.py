@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from barwatch.config import prepare_session, run_folder
 from barwatch.plans.model_jobs import load_saved_model
 from barwatch.sources.tables import stream_table
-from barwatch.streaming.detect import start_stream_detect
+from barwatch.streaming.detect import latest_verdicts, start_stream_detect
 
 
 def stream_detect(spark: SparkSession, tables_dir: str, interval: str = "1h") -> DataFrame:
-    """Verdicts for bars arriving on a stream, with features kept in per-ticker state."""
+    """Verdicts for bars arriving on a stream, whatever order they come in."""
     model = load_saved_model(spark, tables_dir)
     prepare_session(spark)
     base = run_folder(spark, "streams", "detect")
     query = start_stream_detect(spark, stream_table(spark, tables_dir, "bars"), model, base, interval, available_now=True)
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(base, "verdicts"))
+    return latest_verdicts(spark, base)

@@ -1,137 +1,65 @@
-"""Scoring bars as they arrive on a stream.
-
-Row-count windows are not available on streams, so the lenient features are
-kept in per-ticker state with ``applyInPandasWithState``: the last 19 closes
-and volumes, the last known close (for returns across gaps) and the last bar
-time processed. Each micro-batch's bars of a ticker are sorted by time, the
-latest fetch of each bar time wins, bars not later than the last one
-processed are dropped as stragglers, and the features continue from the
-state. The stateless model scoring then runs on the output rows, so the
-verdicts equal the batch job's for bars that arrive in time order.
+"""Scoring bars as they arrive on a stream, in whatever order they come.
+
+Each micro-batch is added to a table of arrived bars. A bar changes the
+features of its own time and later ones, so every series in the batch is
+scored again from its earliest new bar on, with the same feature and scoring
+operators as the batch jobs. Late and revised bars thus correct earlier
+verdicts instead of being lost. A batch writes to folders of its own, so one
+that runs again after a failure replaces what it wrote.
 """
 
 from __future__ import annotations
 
-import json
-import os
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from barwatch.models.forest import ForestModel, _shared, score_matrix
+from barwatch.models.forest import ForestModel, score_column, verdict_columns
+from barwatch.operators import bars as B
+from barwatch.operators import features as FE
 
-HISTORY = 19
-FEATURE_ROWS = (
-    "ticker string, ts timestamp, close double, volume double, rolling_avg_close double, "
-    "volatility double, pct_change double, volume_zscore double, anomaly_score double, anomaly int, is_anomaly boolean"
-)
-OUT_COLUMNS = [
+VERDICT_COLUMNS = [
     "ticker", "ts", "close", "volume", "rolling_avg_close", "volatility", "pct_change", "volume_zscore",
     "anomaly_score", "anomaly", "is_anomaly",
 ]
-STATE = "closes string, volumes string, carried double, last_ts timestamp"
-
-
-def continue_features(history_closes, history_volumes, carried, bars: pd.DataFrame) -> pd.DataFrame:
-    """Lenient features of ``bars`` (time-ordered) following the given history."""
-    n_hist = len(history_closes)
-    close = pd.Series(list(history_closes) + bars["close"].astype(float).tolist(), dtype="float64")
-    volume = pd.Series(list(history_volumes) + bars["volume"].astype(float).tolist(), dtype="float64")
-    mean5 = close.rolling(5, min_periods=1).mean()
-    std5 = close.rolling(5, min_periods=1).std().fillna(0.0)
-    mean20 = volume.rolling(20, min_periods=1).mean()
-    std20 = volume.rolling(20, min_periods=1).std().fillna(1.0)
-    z = ((volume - mean20) / std20.replace(0.0, np.nan)).replace([np.inf, -np.inf], np.nan).fillna(0.0)
-    new_close = close.iloc[n_hist:].to_numpy()
-    now = pd.Series(new_close).ffill()
-    if carried is not None:
-        now = now.fillna(carried)
-    prev = now.shift(1)
-    if len(prev):
-        prev.iloc[0] = carried if carried is not None else np.nan
-    pct = (now / prev.replace(0.0, np.nan) - 1.0).replace([np.inf, -np.inf], np.nan).fillna(0.0)
-    out = bars[["ticker", "ts"]].copy().reset_index(drop=True)
-    out["close"] = new_close
-    out["volume"] = volume.iloc[n_hist:].to_numpy()
-    out["rolling_avg_close"] = mean5.iloc[n_hist:].to_numpy()
-    out["volatility"] = std5.iloc[n_hist:].to_numpy()
-    out["pct_change"] = pct.to_numpy()
-    out["volume_zscore"] = z.iloc[n_hist:].to_numpy()
-    return out
 
 
-def _verdicts(out: pd.DataFrame, get_model) -> pd.DataFrame:
-    scaler, arrays, sample_size, cutoff = get_model()
-    local = ForestModel(scaler=scaler, nodes=pd.DataFrame(), n_trees=arrays[0].shape[0], sample_size=sample_size, seed=0)
-    X = out[list(scaler.features)].to_numpy(dtype=np.float64)
-    scores = score_matrix(X, local, arrays)
-    out["anomaly_score"] = scores
-    anomaly = np.where(scores < cutoff, -1, 1).astype("float64")
-    anomaly[np.isnan(scores)] = np.nan
-    out["anomaly"] = pd.Series(anomaly).astype("Int32")
-    out["is_anomaly"] = pd.Series(np.where(np.isnan(scores), None, scores < cutoff), dtype="object")
-    return out[OUT_COLUMNS]
+def _score_batch(model: ForestModel, base: str):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived = f"{base}/bars"
+        batch.write.mode("overwrite").parquet(f"{arrived}/batch={batch_id}")
+        bars = spark.read.schema(batch.schema.add("batch", "long")).parquet(arrived).where(F.col("batch") <= batch_id)
+        new = bars.where(F.col("batch") == batch_id).groupBy(*B.SERIES).agg(F.min("ts").alias("changed_from"))
+        current = B.latest_version(bars.join(new, B.SERIES, "left_semi"), by_series=True, values=["close", "volume"])
+        scored = FE.features_lenient(B.prices_nan_to_null(current, ["close"]), B.SERIES)
+        changed = scored.join(new, B.SERIES).where(F.col("ts") >= F.col("changed_from"))
+        changed = changed.withColumn("anomaly_score", score_column(spark, model))
+        changed = changed.withColumns(verdict_columns(F.col("anomaly_score"), model.cutoff))
+        changed.select(*VERDICT_COLUMNS).write.mode("overwrite").parquet(f"{base}/verdicts/batch={batch_id}")
 
-
-def _updater(get_model):
-    def update(key, frames, state):
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if state.exists:
-            closes, volumes, carried, last_ts = state.get
-            closes, volumes = json.loads(closes or "[]"), json.loads(volumes or "[]")
-        else:
-            closes, volumes, carried, last_ts = [], [], None, None
-        pdf = pdf.sort_values(["ts", "fetched_at"]).drop_duplicates("ts", keep="last")
-        if last_ts is not None:
-            pdf = pdf[pdf["ts"] > pd.Timestamp(last_ts)]
-        if pdf.empty:
-            return
-        closes = [np.nan if c is None else c for c in closes]
-        volumes = [np.nan if v is None else v for v in volumes]
-        out = continue_features(closes, volumes, carried, pdf)
-        all_close = closes + pdf["close"].astype(float).tolist()
-        all_volume = volumes + pdf["volume"].astype(float).tolist()
-        known = [c for c in all_close if not pd.isna(c)]
-        new_carried = known[-1] if known else carried
-        state.update(
-            (
-                json.dumps([None if pd.isna(c) else float(c) for c in all_close[-HISTORY:]]),
-                json.dumps([None if pd.isna(v) else float(v) for v in all_volume[-HISTORY:]]),
-                None if new_carried is None else float(new_carried),
-                pdf["ts"].max().to_pydatetime(),
-            )
-        )
-        yield _verdicts(out, get_model)
-
-    return update
-
-
-def streaming_verdicts(spark: SparkSession, bars: DataFrame, model: ForestModel) -> DataFrame:
-    """Lenient features and verdicts per ticker over a stream of bars (one interval)."""
-    get_model = _shared(spark, (model.scaler, model.arrays(), model.sample_size, model.cutoff))
-    slim = bars.select(
-        "ticker", "ts", F.nanvl("close", F.lit(None).cast("double")).alias("close"),
-        F.col("volume").cast("double").alias("volume"), "fetched_at",
-    )
-    return slim.groupBy("ticker").applyInPandasWithState(
-        _updater(get_model), FEATURE_ROWS, STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return run
 
 
 def start_stream_detect(
     spark: SparkSession, bars: DataFrame, model: ForestModel, base: str, interval: str = "1h", available_now: bool = False
 ):
-    """Score a stream of bars of one interval; verdicts are appended to ``<base>/verdicts``."""
-    scored = streaming_verdicts(spark, bars.where(F.col("interval") == interval), model)
+    """Score a stream of bars of one interval under the folder ``base``; read results with ``latest_verdicts``."""
     writer = (
-        scored.writeStream.format("parquet")
-        .option("path", os.path.join(base, "verdicts"))
-        .option("checkpointLocation", os.path.join(base, "checkpoint"))
-        .outputMode("append")
+        bars.where(F.col("interval") == interval)
+        .writeStream.foreachBatch(_score_batch(model, base))
+        .option("checkpointLocation", f"{base}/checkpoint")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def latest_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """The current verdict on each bar: that of the last batch which touched it."""
+    schema = (
+        "ticker string, ts timestamp, close double, volume bigint, rolling_avg_close double, volatility double, "
+        "pct_change double, volume_zscore double, anomaly_score double, anomaly int, is_anomaly boolean, batch bigint"
+    )
+    verdicts = spark.read.schema(schema).parquet(f"{base}/verdicts")
+    last = verdicts.groupBy("ticker", "ts").agg(F.max_by(F.struct(*VERDICT_COLUMNS[2:]), "batch").alias("v"))
+    return last.select("ticker", "ts", "v.*")

@@ -1,9 +1,10 @@
-"""Rolling features: small golden cases, pandas differential checks, equivalent SQL."""
+"""Rolling features: small golden cases, checks against the definitions, equivalent SQL."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
 import numpy as np
 import pandas as pd
@@ -62,26 +63,30 @@ def test_constant_volume(spark):
     assert (lenient["volume_zscore"] == 0).all()
 
 
-def _pandas_expected(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for _, g in pdf.sort_values("ts").groupby("ticker", sort=False):
-        g = g.copy()
-        c, v = g.close, g.volume.astype(float)
-        g["m_s"] = c.rolling(5).mean()
-        g["s_s"] = c.rolling(5).std()
-        ff = c.ffill()
-        g["p_s"] = (ff / ff.shift(1).replace(0, np.nan) - 1).replace([np.inf, -np.inf], np.nan)
-        g["z_s"] = ((v - v.rolling(20).mean()) / v.rolling(20).std().replace(0, np.nan))
-        g["m_l"] = c.rolling(5, min_periods=1).mean()
-        g["s_l"] = c.rolling(5, min_periods=1).std().fillna(0)
-        g["p_l"] = g["p_s"].fillna(0)
-        sd = v.rolling(20, min_periods=1).std().fillna(1)
-        g["z_l"] = ((v - v.rolling(20, min_periods=1).mean()) / sd.replace(0, np.nan)).fillna(0)
-        out.append(g)
-    return pd.concat(out)
-
-
-def test_matches_pandas_on_random_series(spark):
+def _mean_sd(values):
+    """Mean and sample deviation of the values present, None where there are too few."""
+    mean = statistics.fmean(values) if values else None
+    return mean, statistics.stdev(values) if len(values) > 1 else None
+
+
+def _by_definition(series):
+    """Expected features of one time-ordered list of (close, volume), worked out bar by bar."""
+    rows = []
+    for i, (_, volume) in enumerate(series):
+        closes = [c for c, _ in series[max(0, i - 4) : i + 1] if c is not None]
+        volumes = [v for _, v in series[max(0, i - 19) : i + 1] if v is not None]
+        now = next((c for c, _ in reversed(series[: i + 1]) if c is not None), None)
+        before = next((c for c, _ in reversed(series[:i]) if c is not None), None)
+        change = (now - before) / before if before else None
+        (mean, sd), (usual, spread) = _mean_sd(closes), _mean_sd(volumes)
+        surprise = (volume - usual) / spread if volume is not None and spread else None
+        full, long_full = len(closes) == 5, len(volumes) == 20
+        strict = [mean if full else None, sd if full else None, change, surprise if long_full else None]
+        rows.append(strict + [mean, sd or 0.0, change or 0.0, surprise or 0.0])
+    return rows
+
+
+def test_matches_definition_on_random_series(spark):
     rng = random.Random(7)
     rows = []
     t0 = dt.datetime(2025, 1, 1)
@@ -95,8 +100,11 @@ def test_matches_pandas_on_random_series(spark):
     got = FE.with_lenient_features(FE.with_strict_features(df).withColumnsRenamed(
         {"rolling_avg_close": "m_s", "volatility": "s_s", "pct_change": "p_s", "volume_zscore": "z_s"}
     )).toPandas().sort_values(["ticker", "ts"]).reset_index(drop=True)
-    ref = _pandas_expected(pd.DataFrame(rows, columns=["ticker", "interval", "ts", "close", "volume"]))
-    ref = ref.sort_values(["ticker", "ts"]).reset_index(drop=True)
+    expected = []
+    for ticker in sorted({r[0] for r in rows}):
+        ordered = sorted((r for r in rows if r[0] == ticker), key=lambda r: r[2])
+        expected += _by_definition([(r[3], r[4]) for r in ordered])
+    ref = pd.DataFrame(expected, columns=["m_s", "s_s", "p_s", "z_s", "m_l", "s_l", "p_l", "z_l"], dtype=float)
     pairs = {"m_s": "m_s", "s_s": "s_s", "p_s": "p_s", "z_s": "z_s", "rolling_avg_close": "m_l",
              "volatility": "s_l", "pct_change": "p_l", "volume_zscore": "z_l"}
     for mine, theirs in pairs.items():

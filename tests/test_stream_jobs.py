@@ -6,9 +6,11 @@ import os
 import tempfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from barwatch.plans import model_jobs, stream_jobs
 from barwatch.sources.tables import stream_table
+from barwatch.streaming.detect import latest_verdicts, start_stream_detect
 from barwatch.streaming.ingest import start_tick_ingest
 
 
@@ -22,6 +24,26 @@ def test_stream_detect_equals_batch_verdicts(spark, small_dir):
     assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)], atol=1e-9)
 
 
+def test_bars_out_of_order_are_all_scored(spark, small_dir):
+    model = model_jobs.load_saved_model(spark, small_dir)
+    bars = spark.read.parquet(os.path.join(small_dir, "bars.parquet")).where("interval = '1h'")
+    base = tempfile.mkdtemp(prefix="barwatch-detect-")
+    bars.repartition(3, "ts").write.parquet(f"{base}/in")
+    stream = spark.readStream.schema(bars.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
+    start_stream_detect(spark, stream, model, f"{base}/out", available_now=True).awaitTermination()
+    got = latest_verdicts(spark, f"{base}/out").select("ticker", "ts", F.round("anomaly_score", 9).alias("score"), "anomaly")
+    batch = model_jobs.forest_predict(spark, small_dir)
+    batch = batch.select("ticker", "ts", F.round("anomaly_score", 9).alias("score"), "anomaly")
+    assert got.count() == batch.count()
+    assert got.exceptAll(batch).count() == 0
+
+
+def test_each_folder_has_its_own_model(spark, small_dir, odd_dir):
+    first = model_jobs.fit_model(spark, small_dir).model.cutoff
+    model_jobs.fit_model(spark, odd_dir)
+    assert model_jobs.load_saved_model(spark, small_dir).cutoff == first
+
+
 def test_tick_ingest_restart_writes_nothing_twice(spark, small_dir):
     base = tempfile.mkdtemp(prefix="barwatch-ingest-")
     for _ in range(2):
