@@ -4,9 +4,10 @@ Two documents link when their sets share at least ``percent`` of their union.
 Sets that are equal are handled once, as one node, so copies cost nothing more.
 
 *Blocking.* Linked sets differ in few shingles. The range of hashes is cut into
-more parts than there can be differences, so linked sets agree on one part at
-least; a hash of each part is a key, and sets that share a key fall into one
-cluster. This loses no link and leaves text that merely shares passages apart.
+more parts than there can be differences, so linked sets agree on a known number
+of parts at least. A hash of each part is a key. Sets that share that many keys
+with others, which text with merely a passage in common does not, are searched;
+keys in common lead from one to the next and so form clusters. No link is lost.
 
 *Search.* Within a cluster, shingles lead to lists of the sets that hold them. A
 partner must occur on at least T of a set's lists. The longest lists are set
@@ -81,12 +82,12 @@ def set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def part_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all sets and the set that each belongs to; linked sets that differ share a key."""
+def part_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all sets, the set that each belongs to, and how many keys a set shares with any other it links with."""
     sizes = np.diff(bounds)
     tops = _size_groups(percent, int(sizes.max(initial=1)))
     own = np.searchsorted(tops, sizes)
-    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    keys, owners, needed = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.full(len(sizes), np.iinfo(np.int64).max)
     # A set near the top of its group can also link with sets of the next one.
     upper = 100 * sizes >= percent * (tops[own] + 1)
     for group, rows in ((own, np.flatnonzero(sizes > 0)), (own + 1, np.flatnonzero(upper & (sizes > 0)))):
@@ -94,7 +95,7 @@ def part_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
         rows, differences = rows[differences > 0], differences[differences > 0]
         if not len(rows):
             continue
-        spare = 1 + differences // 50
+        spare = 1 + differences // 4
         parts = differences + 1 + spare
         first = np.cumsum(parts) - parts
         size = sizes[rows]
@@ -110,11 +111,12 @@ def part_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
         # Parts without a shingle say little. They are only needed by sets with more of them than are spare.
         empty = parts - np.bincount(of_part[filled], minlength=len(rows))
         used = filled | (empty > spare)[of_part]
+        needed[rows] = np.minimum(needed[rows], np.where(empty > spare, 1, 1 + spare - empty))
         place = np.arange(len(total)) - first[of_part]
         salt = (group[rows][of_part] * (1 << 32) + np.where(filled, 0, place + 1)).astype(np.uint64)
         keys.append(mix(total + salt * np.uint64(0x9E3779B97F4A7C15))[used])
         owners.append(rows[of_part[used]])
-    return np.concatenate(keys), np.concatenate(owners)
+    return np.concatenate(keys), np.concatenate(owners), needed
 
 
 def _set_rows(width: int, percent: int):
@@ -125,7 +127,7 @@ def _set_rows(width: int, percent: int):
                 hashes, bounds = shingle_sets(part, width)
                 sizes = np.diff(bounds)
                 sets = set_ids(hashes, bounds)
-                keys, owners = part_keys(hashes, bounds, percent)
+                keys, owners, needed = part_keys(hashes, bounds, percent)
                 # Copies have the same keys, so a task gives those of the first one only.
                 first = np.zeros(len(sizes), bool)
                 for i, value in enumerate(sets.tolist()):
@@ -137,14 +139,17 @@ def _set_rows(width: int, percent: int):
                 offsets = np.searchsorted(owners[order], np.arange(len(sizes) + 1))
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(keys[order].view(np.int64)))
                 ids = batch["doc_id"].slice(part.first, len(sizes))
-                columns = [ids, pa.array(sizes), pa.array(sets, mask=sizes == 0), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "keys"])
+                columns = [ids, pa.array(sizes), pa.array(sets, mask=sizes == 0), pa.array(needed), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "needed", "keys"])
 
     return run
 
 
 def _same_key(batches) -> Iterator[pa.RecordBatch]:
-    """Link each set to the first one with its key, over rows sorted by key."""
+    """Link each set to the first one with its key, over rows sorted by key, and count the keys behind each link.
+
+    The first set is linked to itself for each key that others share with it.
+    """
     last = first = None
     for batch in batches:
         key, node = batch["key"].to_numpy(), batch["set_id"].to_numpy()
@@ -156,8 +161,11 @@ def _same_key(batches) -> Iterator[pa.RecordBatch]:
         at = np.cumsum(begin)
         head = np.append(first if first is not None else 0, heads)[at]
         last, first = key[-1], head[-1]
-        pairs = np.unique(np.stack([node, head], 1)[node != head], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], ["a", "b"])
+        later = np.flatnonzero(node != head)
+        shared = later[np.append(True, key[later][1:] != key[later][:-1])[: len(later)]]
+        pairs = np.concatenate([np.stack([node[later], head[later]], 1), np.stack([head[shared], head[shared]], 1)])
+        pairs, n = np.unique(pairs, axis=0, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy()), pa.array(n)], ["a", "b", "n"])
 
 
 class _Groups:
@@ -289,16 +297,22 @@ def similar_documents(
     """``doc_id``, the size of its set, and ``component_id``, the smallest identifier that links lead to."""
     prepare_session(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
-    sets = texts.mapInArrow(_set_rows(width, percent), "doc_id long, n_shingles long, set_id long, keys array<long>")
+    sets = texts.mapInArrow(_set_rows(width, percent), "doc_id long, n_shingles long, set_id long, needed long, keys array<long>")
     sets = keep(sets, "shingle-sets")
 
     keyed = sets.select("set_id", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key", "set_id")
-    clusters = connected_components(keyed.mapInArrow(_same_key, "a long, b long"))
-
-    nodes = sets.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    members = keep(
-        clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")).join(nodes, "set_id"), "clusters"
-    )
+    shared = keyed.mapInArrow(_same_key, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("shared"))
+    shared = keep(shared, "shared-keys")
+
+    # Most sets share a key or two with others because of a common passage. Only those that share as many
+    # as a link takes are searched; the others may still lead from one such set to another.
+    nodes = sets.filter("set_id is not null").groupBy("set_id")
+    nodes = nodes.agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.min("needed").alias("needed"))
+    found = shared.groupBy(F.col("a").alias("set_id")).agg(F.sum("shared").alias("shared"))
+    nodes = keep(found.join(nodes, "set_id").filter("shared >= needed").drop("shared", "needed"), "candidates")
+    edges = shared.filter("a <> b").join(nodes.select(F.col("set_id").alias("a")), "a", "left_semi").select("a", "b")
+    clusters = connected_components(edges).select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+    members = keep(clusters.join(nodes, "set_id"), "clusters")
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n") / block_shingles).alias("blocks"))
     # A pair of blocks (low, high) is task low * blocks + high; each block takes part in one task per block.
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
