@@ -1,63 +1,39 @@
 """A bar store that fetched batches are merged into.
 
-The store is keyed by (ticker, interval, ts) and keeps, per key, the
-version with the latest ``fetched_at``. That rule is associative,
-commutative and idempotent, so merging batches in any grouping, and
-re-applying a batch, leaves the same store.
-
-Each merge writes a new snapshot folder next to the previous ones and then
-moves the ``CURRENT`` marker, so readers always see a complete snapshot and
-a failed merge leaves the store as it was. Snapshots are clustered by
-series, which is how every consumer reads them.
+The store is keyed by (ticker, interval, ts); of each key, the version with the
+latest ``fetched_at`` counts. A merge adds the versions that the store does not
+hold yet, in a folder for each date of fetching, and rewrites nothing. Readers
+choose the current version of each bar. So batches may come in any grouping and
+order, applying one again changes nothing, and a failed merge leaves the store
+as it was.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwatch.operators.bars import BAR_KEY, BAR_VALUES, SERIES, latest_version
+from barwatch.config import stored_version
+from barwatch.operators.bars import BAR_KEY, BAR_VALUES, latest_version
+from barwatch.schemas import BARS
 
 STORE_COLUMNS = [*BAR_KEY, *BAR_VALUES, "fetched_at"]
 
 
-def _marker(store: str) -> str:
-    return os.path.join(store, "CURRENT")
-
-
-def current_snapshot(store: str) -> str | None:
-    try:
-        with open(_marker(store)) as fh:
-            name = fh.read().strip()
-    except OSError:
-        return None
-    return os.path.join(store, name) if name else None
-
-
-def read_store(spark: SparkSession, store: str, schema: str) -> DataFrame | None:
-    snap = current_snapshot(store)
-    return spark.read.schema(schema).parquet(snap) if snap else None
+def _versions(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(f"{BARS}, fetched_on date").parquet(store)
 
 
-def merge_batch(spark: SparkSession, store: str, batch: DataFrame, schema: str, version: int) -> str:
-    """Merge one batch into the store and return the new snapshot folder."""
-    existing = read_store(spark, store, schema)
-    rows = batch.select(*STORE_COLUMNS)
-    if existing is not None:
-        rows = existing.select(*STORE_COLUMNS).unionByName(rows)
-    merged = latest_version(rows.repartition(*SERIES), by_series=False).select(*STORE_COLUMNS)
-    name = f"v{version:06d}"
-    target = os.path.join(store, name)
-    merged.sortWithinPartitions(*BAR_KEY).write.mode("overwrite").parquet(target)
-    tmp = _marker(store) + ".tmp"
-    with open(tmp, "w") as fh:
-        fh.write(name)
-    os.replace(tmp, _marker(store))
-    return target
+def merge_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
+    """Merge fetched bars into the store."""
+    rows = batch.select(*STORE_COLUMNS, F.to_date("fetched_at").alias("fetched_on"))
+    if stored_version(spark, store):
+        first, last = rows.agg(F.min("fetched_on"), F.max("fetched_on")).first()
+        held = _versions(spark, store).where(F.col("fetched_on").between(first, last))
+        rows = rows.join(held, [*BAR_KEY, "fetched_at"], "left_anti")
+    rows.hint("rebalance", "fetched_on").write.mode("append").partitionBy("fetched_on").parquet(store)
 
 
-def batch_keys(df: DataFrame, column: str = "fetched_at", unit: str = "day") -> list:
-    """The distinct batch keys (UTC dates of fetch by default), in order."""
-    return [r[0] for r in df.select(F.date_trunc(unit, column).alias("k")).distinct().orderBy("k").collect()]
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The current version of every bar in the store."""
+    return latest_version(_versions(spark, store)).select(*STORE_COLUMNS)

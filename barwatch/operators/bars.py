@@ -155,11 +155,3 @@ def lookback_filter(bars: DataFrame, period: str, as_of: dt.datetime | None) ->
     if as_of is None:
         return bars.where(F.lit(False))
     return bars.where((F.col("ts") > period_start(as_of, period)) & (F.col("ts") <= F.lit(as_of)))
-
-
-def union_series(frames: list[DataFrame]) -> DataFrame:
-    """Stack per-series tables by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

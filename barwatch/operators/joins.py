@@ -1,41 +1,22 @@
-"""Joining against small lookup tables.
-
-A side is broadcast only after its size has been measured; above the bound
-the join is left to Spark's shuffle-based strategies.
-"""
+"""Filtering a table by a list of keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A ticker list or lookup table is shipped to every task only below this size.
-BROADCAST_ROW_LIMIT = 100_000
 # A key list is inlined into the Parquet scan filter only below this size.
 INLINE_KEY_LIMIT = 10_000
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast for ``small`` only if it holds at most ``max_rows`` rows."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
 def keep_keys(df: DataFrame, keys: DataFrame, column: str, max_inline: int = INLINE_KEY_LIMIT) -> DataFrame:
     """Semi-join ``df`` to the distinct values of ``keys[column]``, matched exactly.
 
     A short key list becomes an ``IN`` filter that Catalyst pushes into the
-    Parquet scan; a long one becomes a semi join with a size-checked
-    broadcast.
+    Parquet scan; a long one becomes a semi join.
     """
     distinct = keys.select(column).where(F.col(column).isNotNull()).distinct()
     values = [r[0] for r in distinct.limit(max_inline + 1).collect()]
-    if len(values) <= max_inline:
-        if not values:
-            return df.where(F.lit(False))
-        return df.where(F.col(column).isin(values))
-    return df.join(bounded_broadcast(distinct), on=column, how="left_semi")
-
-
-def column_in(values: list, column: str) -> Column:
-    return F.col(column).isin(values) if values else F.lit(False)
+    if len(values) > max_inline:
+        return df.join(distinct, on=column, how="left_semi")
+    return df.where(F.col(column).isin(values)) if values else df.where(F.lit(False))

@@ -18,20 +18,21 @@ from pyspark.sql import functions as F
 
 from barwatch.functions.numeric import nan_to_null
 from barwatch.functions.timefmt import iso_seconds, parse_instant
-from barwatch.operators.joins import bounded_broadcast
-from barwatch.schemas import TICK
+from barwatch.schemas import TICK_JSON
 
 WINDOW = "5 minutes"
 WATERMARK_DELAY = "2 minutes"
 BATCH_UNIT = "minute"
 
+TEXT_FIELDS = ["ticker", "timestamp"]
 DECODED = ["ticker", "timestamp", "open", "high", "low", "close", "volume"]
 
 
-def tick_build(bars: DataFrame) -> DataFrame:
+def tick_build(bars: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One tick message per bar: prices rounded to 4 places, integer volume, UTF-8 JSON.
 
-    Missing and NaN prices and a missing volume are written as JSON null.
+    Missing and NaN prices and a missing volume are written as JSON null. The
+    columns named in ``keep`` come along.
     """
     prices = {c: F.round(nan_to_null(c), 4) for c in ["open", "high", "low", "close"]}
     payload = F.struct(
@@ -44,7 +45,7 @@ def tick_build(bars: DataFrame) -> DataFrame:
         F.col("volume").cast("bigint").alias("volume"),
     )
     value = F.encode(F.to_json(payload, {"ignoreNullFields": "false"}), "UTF-8")
-    return bars.select("ticker", "ts", value.alias("value"))
+    return bars.select("ticker", "ts", *keep, value.alias("value"))
 
 
 def tick_decode(messages: DataFrame, keep: list[str] = ("partition", "offset")) -> DataFrame:
@@ -55,12 +56,22 @@ def tick_decode(messages: DataFrame, keep: list[str] = ("partition", "offset"))
     NULLs. ``event_time`` parses ``timestamp`` as an ISO date-time (UTC when
     it has no zone), NULL when it cannot be parsed.
     """
-    parsed = messages.select(*keep, F.from_json(F.col("value").cast("string"), TICK).alias("_t"))
-    return parsed.select(*keep, *[F.col(f"_t.{c}").alias(c) for c in DECODED]).withColumn(
+    # Read as the only element of an array, so that text with anything after the object is not one.
+    array = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
+    parsed = messages.select(*keep, F.from_json(array, f"array<struct<{TICK_JSON}>>", {"allowSingleQuotes": "false"}).alias("_a"))
+    parsed = parsed.select(*keep, F.when(F.size("_a") == 1, F.get("_a", F.lit(0))).alias("_t"))
+    fields = [_json_text(f"_t.{c}") if c in TEXT_FIELDS else F.col(f"_t.{c}") for c in DECODED]
+    return parsed.select(*keep, *[f.alias(c) for f, c in zip(fields, DECODED)]).withColumn(
         "event_time", parse_instant(F.col("timestamp"))
     )
 
 
+def _json_text(field: str) -> Column:
+    """A JSON value's text if it is a string, else NULL."""
+    value = F.col(field)
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
 def plain_decimal(column: str) -> Column:
     """A double's shortest decimal text without an exponent, such as 12.0 or 12345678.5."""
     text = F.col(column).cast("string")
@@ -127,7 +138,7 @@ def batch_watermarks(decoded: DataFrame, delay: str = WATERMARK_DELAY, unit: str
         "day",
         F.max("day_max").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_days"),
     )
-    seen = per_batch.withColumn("earlier_today", earlier_today).join(bounded_broadcast(before_day), "day", "left")
+    seen = per_batch.withColumn("earlier_today", earlier_today).join(before_day, "day", "left")
     latest_before = F.greatest(F.col("earlier_today"), F.col("earlier_days"))
     return seen.select("batch", (latest_before - F.expr(f"INTERVAL {_delay_seconds(delay)} SECONDS")).alias("watermark"))
 
@@ -138,13 +149,8 @@ def replay_with_watermarks(
     """Decoded ticks with their micro-batch, window and a ``late`` flag under the stream's rules."""
     timed = decoded.where(F.col("event_time").isNotNull()).withColumn("batch", F.date_trunc(unit, "ts"))
     marks = batch_watermarks(decoded, delay, unit)
-    joined = timed.join(bounded_broadcast(marks), "batch", "left")
+    joined = timed.join(marks, "batch", "left")
     window = F.window("event_time", size)
     return joined.withColumn("window", window).withColumn(
         "late", F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))
     )
-
-
-def final_watermark(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> Column:
-    """The watermark after the last batch: largest event time seen minus ``delay``."""
-    return F.max("event_time") - F.expr(f"INTERVAL {_delay_seconds(delay)} SECONDS")

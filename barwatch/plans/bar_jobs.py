@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwatch.config import prepare_session
+from barwatch.config import prepare_session, run_folder
 from barwatch.operators import bars as B
+from barwatch.operators.bar_store import merge_batch, read_store
 from barwatch.operators.joins import keep_keys
 from barwatch.sources.tables import load_table
 
@@ -134,29 +135,9 @@ def history_fetch(spark: SparkSession, tables_dir: str, interval: str = "1d", pe
     return B.prices_nan_to_null(current, ["close"]).select("ticker", "ts", "close", "volume")
 
 
-def bars_merge(spark: SparkSession, tables_dir: str, store: str | None = None, dates_per_merge: int = 31) -> DataFrame:
-    """Upsert fetched bars into a bar store, one fetch date after another; later fetches win.
-
-    Daily batches are applied in date order. Because the merge rule is a
-    per-key maximum, consecutive dates may be merged together
-    (``dates_per_merge``) without changing the result, which bounds the
-    number of snapshots a backfill writes; ``dates_per_merge=1`` applies each
-    date on its own.
-    """
-    from barwatch.config import run_folder
-    from barwatch.operators import bar_store as S
-    from barwatch.schemas import BARS
-
+def bars_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge all fetched bars into a bar store, each date of fetching as a batch of its own; later fetches win."""
     _session(spark)
-    bars = load_table(spark, tables_dir, "bars")
     target = store or run_folder(spark, "bar_store")
-    dates = S.batch_keys(bars)
-    day = F.date_trunc("day", "fetched_at")
-    version = 0
-    for i in range(0, len(dates), max(1, dates_per_merge)):
-        group = dates[i : i + dates_per_merge]
-        batch = bars.where((day >= F.lit(group[0])) & (day <= F.lit(group[-1])))
-        version += 1
-        S.merge_batch(spark, target, batch, BARS, version)
-    result = S.read_store(spark, target, BARS)
-    return result if result is not None else bars.limit(0)
+    merge_batch(spark, target, load_table(spark, tables_dir, "bars"))
+    return read_store(spark, target)

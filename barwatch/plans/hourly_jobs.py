@@ -13,6 +13,8 @@ from __future__ import annotations
 import logging
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -198,9 +200,10 @@ def hourly_save_report(spark: SparkSession, tables_dir: str, output: str | None
 def hourly_detect_run(spark: SparkSession, tables_dir: str, output: str | None = None, attempts: int = 2) -> DataFrame:
     """The whole hourly job for every raw file, failed runs included.
 
-    Writes each run's raw, feature and result records and its report. A
-    failing attempt is retried once; if it fails again, every run is
-    recorded with status ``failed``.
+    Writes each run's raw, feature and result records and its report. When
+    Spark cannot finish the job, for instance because storage fails, it is
+    tried once more and then all its runs are recorded as ``failed``. Errors in
+    the code or the plan reach the caller.
     """
     prepare_session(spark)
     base = output or job_folder(spark, "hourly")
@@ -208,7 +211,7 @@ def hourly_detect_run(spark: SparkSession, tables_dir: str, output: str | None =
     for attempt in range(attempts):
         try:
             return _detect_run_once(spark, tables_dir, base)
-        except Exception as exc:
+        except (Py4JJavaError, SparkRuntimeException) as exc:
             last_error = exc
             log.warning("hourly run attempt %d failed: %s", attempt + 1, exc)
     files = load_table(spark, tables_dir, "fetch_files")

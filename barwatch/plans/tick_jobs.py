@@ -20,6 +20,7 @@ from barwatch.operators import bars as B
 from barwatch.operators import ticks as T
 from barwatch.sources.tables import load_table, stream_table
 from barwatch.streaming.ingest import start_tick_ingest
+from barwatch.streaming.publish import start_tick_publish
 from barwatch.streaming.replay import start_topic_log
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +118,8 @@ def published_ticks(bars_1m: DataFrame, trigger_unit: str = "minute") -> DataFra
 
 
 def tick_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tick messages published from minute bars arriving in fetch order."""
+    """Publish ticks from minute bars read as a stream; return the messages."""
     prepare_session(spark)
-    bars = load_table(spark, tables_dir, "bars").where(F.col("interval") == "1m")
-    return published_ticks(bars)
+    base = run_folder(spark, "streams", "tick_publish")
+    start_tick_publish(stream_table(spark, tables_dir, "bars"), base, available_now=True).awaitTermination()
+    return spark.read.schema("ticker string, ts timestamp, value binary").parquet(f"{base}/messages")

@@ -31,9 +31,9 @@ TABLE_SCHEMAS = {
 }
 
 # The JSON tick the producer publishes, field order as on the wire.
-TICK = (
-    "ticker string, timestamp string, open double, high double, low double, "
-    "close double, volume bigint"
+TICK_JSON = (
+    "ticker: variant, timestamp: variant, open: double, high: double, low: double, "
+    "close: double, volume: bigint"
 )
 
 # Model feature order; scaler rows, node feature indices and request vectors

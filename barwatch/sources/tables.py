@@ -36,6 +36,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     path = table_path(tables_dir, name)
-    if os.path.isdir(path):
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(stored).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwatch.operators import bars as B
+from barwatch.operators.bar_store import merge_batch, read_store
 from barwatch.plans import bar_jobs as J
+from barwatch.sources.tables import load_table
 from conftest import assert_frames_match, run_sql
 
 CASES = [
@@ -61,7 +63,8 @@ def test_bars_from_trades_daily_and_minute(spark):
 
 def test_bars_from_trades_plan_shuffles_on_seq_then_bar(spark, small_dir):
     plan = J.bars_from_trades(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan or "Filter" in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2 and "seq#" in exchanges[1] and "(ticker#" in exchanges[0]
 
 
 def test_latest_version_keeps_latest_fetch(spark):
@@ -89,3 +92,17 @@ def test_lookback_periods_are_calendar(spark):
 def test_history_fetch_pushes_filters_to_scan(spark, small_dir):
     plan = J.history_fetch(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "In(ticker" in plan
+
+
+def test_merging_batches_in_any_order_keeps_the_latest_versions(spark, odd_dir, tmp_path):
+    bars = load_table(spark, odd_dir, "bars")
+    store = str(tmp_path / "store")
+    middle = bars.agg(F.percentile_approx(F.unix_micros("fetched_at"), 0.5)).first()[0]
+    later = F.unix_micros("fetched_at") > middle
+    for batch in (bars.where(later), bars.where(~later)):
+        merge_batch(spark, store, batch)
+    files = sorted(f.name for f in tmp_path.rglob("part-*"))
+    merge_batch(spark, store, bars)
+    assert sorted(f.name for f in tmp_path.rglob("part-*")) == files
+    assert_frames_match(read_store(spark, store), run_sql(odd_dir, J.BARS_LATEST_VERSION_SQL), ["ticker", "interval", "ts"])
+    assert_frames_match(J.bars_merge(spark, odd_dir), run_sql(odd_dir, J.BARS_LATEST_VERSION_SQL), ["ticker", "interval", "ts"])

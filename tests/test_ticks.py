@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barwatch.operators import ticks as T
 from barwatch.plans.tick_jobs import published_ticks
 from barwatch.schemas import TICK_LOG
+from barwatch.streaming.publish import start_tick_publish
 from barwatch.streaming.window_stats import current_state, start_window_stats
 
 
@@ -32,6 +33,11 @@ def test_decode_odd_messages(spark):
         (5, t, '{"ticker":"A","timestamp":"junk"}'),
         (6, t, '{"ticker":"A","timestamp":"2024-01-01"}'),
         (7, t, '{"ticker":"A","timestamp":"2024-01-01T09:30:00.123456"}'),
+        (8, t, '{"ticker":"A","close":1} junk'),
+        (9, t, "{'ticker':'A','close':1}"),
+        (10, t, '{"ticker":5,"close":1}'),
+        (11, t, '{"ticker":"A"},{"ticker":"B"}'),
+        (12, t, None),
     ]
     got = {r.offset: r for r in T.tick_decode(_messages(spark, rows)).collect()}
     assert got[1].ticker is None and got[1].close is None
@@ -39,6 +45,8 @@ def test_decode_odd_messages(spark):
     assert got[3].close != got[3].close and got[3].event_time == dt.datetime(2024, 1, 1, 9, 30)
     assert got[4].event_time == dt.datetime(2024, 3, 8, 14, 30)
     assert got[5].event_time is None and got[6].event_time is None
+    assert all(got[i].ticker is None and got[i].close is None for i in (8, 9, 11, 12))
+    assert got[10].ticker is None and got[10].close == 1.0
     assert got[7].event_time == dt.datetime(2024, 1, 1, 9, 30, 0, 123456)
 
 
@@ -66,6 +74,25 @@ def test_publish_only_newer_bars(spark):
     assert got == [dt.datetime(2026, 2, 27, 14, 30), dt.datetime(2026, 2, 27, 14, 31)]
 
 
+def test_publish_stream_equals_replay_and_repeats_nothing(spark, tmp_path):
+    start = dt.datetime(2026, 2, 27, 14, 30)
+    minute = dt.timedelta(minutes=1)
+    # Minute of the bar and of its fetch, for each arriving file: some bars come again, late or revised.
+    files = [[(0, 1), (1, 2), (1, 3)], [(0, 4), (3, 4), (2, 5)], [(3, 6), (4, 6), (5, 7)]]
+    schema = "ticker string, interval string, ts timestamp, open double, high double, low double, close double, volume bigint, fetched_at timestamp"
+    inbox, base = tmp_path / "in", str(tmp_path / "out")
+    for i, file in enumerate(files):
+        rows = [(t, "1m", start + m * minute, 1.0, 1.0, 1.0, float(f), None, start + f * minute) for m, f in file for t in ("A", "B", None)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(inbox / f"{i}"))
+        for _ in range(2):
+            stream = spark.readStream.schema(schema).parquet(str(inbox / "*"))
+            start_tick_publish(stream, base, available_now=True).awaitTermination()
+    sent = spark.read.parquet(f"{base}/messages")
+    expected = published_ticks(spark.read.schema(schema).parquet(str(inbox / "*")))
+    assert sent.count() == expected.count() == 15
+    assert sent.exceptAll(expected).count() == 0
+
+
 # The late-data script: one micro-batch per broker minute, one ticker.
 SCRIPT = [
     [("09:30:00", 10.0), ("09:31:00", 12.0), ("09:35:00", 20.0)],
