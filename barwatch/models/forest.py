@@ -1,13 +1,10 @@
 """A distributed Isolation Forest (Liu, Ting and Zhou, ICDM 2008).
 
 Fitting
-    1. Every training row gets a seeded 64-bit hash of its key. When the
-       table holds more than ``n_trees * sample_size`` rows, only the rows
-       with the smallest hashes form the candidate pool (a distributed
-       top-k); otherwise the whole table is the pool. Each tree then ranks
-       the pool by its own seeded hash and keeps the first ``sample_size``
-       rows, so every tree sees a uniform sample drawn without replacement,
-       and the result does not depend on how the data is partitioned.
+    1. Each tree draws a seeded 64-bit hash for every training row and keeps the
+       ``sample_size`` rows with the lowest, a uniform sample without
+       replacement. Rows that stand no chance are left out where they are
+       read. The result does not depend on how the data is partitioned.
     2. ``groupBy("tree_id").applyInPandas`` grows one tree per group with
        NumPy. A node picks a random feature that varies in the node and a
        threshold uniform between that feature's minimum and maximum there;
@@ -32,7 +29,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -46,6 +43,8 @@ DEFAULT_TREES = 100
 DEFAULT_SAMPLES = 256
 DEFAULT_SEED = 42
 DEFAULT_CONTAMINATION = 0.05
+#: Quantile sketches are off by one part in this many of all rows at most.
+SKETCH_ACCURACY = 10_000
 
 
 def average_path_length(n: float) -> float:
@@ -235,15 +234,30 @@ def verdict_columns(score: Column, cutoff: float) -> dict[str, Column]:
 
 
 def exact_cutoff(scores: DataFrame, column: str = "anomaly_score", contamination: float = DEFAULT_CONTAMINATION) -> float:
-    """Linearly interpolated ``contamination`` quantile of the training scores."""
-    value = scores.agg(F.percentile(F.col(column), F.lit(contamination))).first()[0]
-    if value is None:
+    """Linearly interpolated ``contamination`` quantile of the training scores.
+
+    A quantile sketch brackets the two scores around the quantile's rank, and only
+    those inside the bracket are put in order, so no task holds all scores.
+    """
+    known = scores.select(F.col(column).alias("score")).where(F.col("score").isNotNull())
+    n = known.count()
+    if not n:
         raise ValueError("no training scores to set a cut-off from")
-    return float(value)
+    # The sketch is off by n / SKETCH_ACCURACY ranks at most.
+    margin = 2 / SKETCH_ACCURACY + 2 / n
+    ends = [max(0.0, contamination - margin), min(1.0, contamination + margin)]
+    low, high = known.agg(F.percentile_approx("score", ends, SKETCH_ACCURACY)).first()[0]
+    below = known.where(F.col("score") < low).count()
+    inside = known.where(F.col("score").between(low, high)).groupBy("score").agg(F.count("*").alias("n"))
+    inside = inside.withColumn("up_to", F.sum("n").over(Window.orderBy("score")) + below)
+    position = (n - 1) * contamination
+    before, after = math.floor(position), math.ceil(position)
+    lower, upper = inside.agg(*[F.min(F.when(F.col("up_to") > rank, F.col("score"))) for rank in (before, after)]).first()
+    return lower if lower == upper else (after - position) * lower + (position - before) * upper
 
 
 def approx_cutoff(
-    scores: DataFrame, column: str = "anomaly_score", contamination: float = DEFAULT_CONTAMINATION, accuracy: int = 10_000
+    scores: DataFrame, column: str = "anomaly_score", contamination: float = DEFAULT_CONTAMINATION, accuracy: int = SKETCH_ACCURACY
 ) -> float:
     """Cut-off from a mergeable quantile sketch, for training sets too large for the exact buffer.
 

@@ -81,7 +81,7 @@ class TrainingRun:
     rows: DataFrame
     counts: dict
     model_path: str
-    scored: DataFrame | None = None
+    scored: DataFrame
 
 
 _FITTED: dict = {}
@@ -103,7 +103,7 @@ def training_rows(spark: SparkSession, tables_dir: str, period: str = TRAIN_PERI
     return FE.drop_incomplete(strict_training_rows(spark, tables_dir, period))
 
 
-def fit_model(
+def grow_model(
     spark: SparkSession,
     tables_dir: str,
     n_trees: int = FO.DEFAULT_TREES,
@@ -112,16 +112,14 @@ def fit_model(
     contamination: float = FO.DEFAULT_CONTAMINATION,
     period: str = TRAIN_PERIOD,
 ) -> TrainingRun:
-    """Fit scaler, forest and cut-off on the daily history; save the model tables."""
+    """Fit scaler and forest on the daily history and score the training rows; the model has no cut-off yet."""
     prepare_session(spark)
     fitted_on = (_input_signature(spark, tables_dir), n_trees, max_samples, seed, contamination, period)
     # DataFrames of a fit end with their session, its tables do not.
     key = (spark.sparkContext.applicationId, fitted_on)
-    cached = _FITTED.get(key)
-    if cached is not None and stored_version(spark, cached.model_path):
-        return cached
+    if key in _FITTED:
+        return _FITTED[key]
     workspace(spark)
-    fetched_rows = history_fetch(spark, tables_dir, TRAIN_INTERVAL, period).count()
     rows = training_rows(spark, tables_dir, period).checkpoint(eager=True)
     n = rows.count()
     if n < 2:
@@ -134,17 +132,28 @@ def fit_model(
         contamination=contamination, bar_interval=TRAIN_INTERVAL,
     )
     scored = rows.withColumn("anomaly_score", FO.score_column(spark, model)).persist()
-    model.cutoff = FO.exact_cutoff(scored, "anomaly_score", contamination)
     path = job_folder(spark, "models", "daily", hashlib.sha256(repr(fitted_on).encode()).hexdigest()[:16])
+    _FITTED[key] = TrainingRun(model, rows, {"rows_after_warmup": n}, path, scored)
+    return _FITTED[key]
+
+
+def fit_model(spark: SparkSession, tables_dir: str, period: str = TRAIN_PERIOD, **parameters) -> TrainingRun:
+    """Fit scaler, forest and cut-off on the daily history; save the model tables.
+
+    ``parameters`` are those of ``grow_model``.
+    """
+    run = grow_model(spark, tables_dir, period=period, **parameters)
+    model, path = run.model, run.model_path
+    if model.cutoff is not None and stored_version(spark, path):
+        return run
+    model.cutoff = FO.exact_cutoff(run.scored, "anomaly_score", model.contamination)
     model_save(spark, model, path)
-    flagged = scored.where(F.col("anomaly_score") < F.lit(model.cutoff)).count()
-    counts = {"rows_fetched": fetched_rows, "rows_after_warmup": n, "rows_flagged": flagged}
-    spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "stage string, rows bigint").coalesce(1).write.mode(
+    run.counts["rows_fetched"] = history_fetch(spark, tables_dir, TRAIN_INTERVAL, period).count()
+    run.counts["rows_flagged"] = run.scored.where(F.col("anomaly_score") < F.lit(model.cutoff)).count()
+    spark.createDataFrame([(k, int(v)) for k, v in run.counts.items()], "stage string, rows bigint").coalesce(1).write.mode(
         "overwrite"
     ).parquet(os.path.join(path, "training_log"))
-    log.info("trained model: %s", counts)
-    run = TrainingRun(model, rows, counts, path, scored)
-    _FITTED[key] = run
+    log.info("trained model: %s", run.counts)
     return run
 
 
@@ -161,8 +170,7 @@ def score_features(spark: SparkSession, df: DataFrame, model: FO.ForestModel, in
 def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the model on two years of watched daily bars; return the scored training rows."""
     run = fit_model(spark, tables_dir)
-    scored = run.scored if run.scored is not None else run.rows.withColumn("anomaly_score", FO.score_column(spark, run.model))
-    return scored.withColumns(FO.verdict_columns(F.col("anomaly_score"), run.model.cutoff)).select(*TRAINED_COLUMNS)
+    return run.scored.withColumns(FO.verdict_columns(F.col("anomaly_score"), run.model.cutoff)).select(*TRAINED_COLUMNS)
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,14 +241,14 @@ def forest_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forest_threshold_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A sketch-based cut-off for training sets too large for the exact quantile buffer."""
-    run = fit_model(spark, tables_dir)
-    scores = run.scored if run.scored is not None else run.rows.select(FO.score_column(spark, run.model).alias("anomaly_score"))
-    cutoff = FO.approx_cutoff(scores, "anomaly_score", run.model.contamination)
+    """A cut-off from a quantile sketch of the training scores, worked out without the exact one."""
+    run = grow_model(spark, tables_dir)
+    cutoff = FO.approx_cutoff(run.scored, "anomaly_score", run.model.contamination)
     return spark.createDataFrame([(cutoff,)], "cutoff double")
 
 
-def _scored_interval(spark: SparkSession, tables_dir: str, interval: str) -> DataFrame:
+def scored_interval(spark: SparkSession, tables_dir: str, interval: str) -> DataFrame:
+    """Lenient features, score and verdict of every current bar of one interval."""
     run = fit_model(spark, tables_dir)
     feats = lenient_features(spark, tables_dir, interval)
     return score_features(spark, feats, run.model, interval)
@@ -248,12 +256,12 @@ def _scored_interval(spark: SparkSession, tables_dir: str, interval: str) -> Dat
 
 def forest_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every hourly bar's lenient features under the daily model."""
-    return _scored_interval(spark, tables_dir, "1h").select("ticker", "ts", "anomaly_score")
+    return scored_interval(spark, tables_dir, "1h").select("ticker", "ts", "anomaly_score")
 
 
 def forest_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdicts for every hourly bar against the stored cut-off."""
-    return _scored_interval(spark, tables_dir, "1h").select("ticker", "ts", "anomaly_score", "anomaly", "is_anomaly")
+    return scored_interval(spark, tables_dir, "1h").select("ticker", "ts", "anomaly_score", "anomaly", "is_anomaly")
 
 
 HISTORY_COLUMNS = [
@@ -269,7 +277,7 @@ def history_scoring(spark: SparkSession, tables_dir: str, output: str | None = N
     rows sorted by time inside) to ``output``, which reruns replace, or to a
     new folder; the returned DataFrame reads that table back.
     """
-    scored = _scored_interval(spark, tables_dir, "1d").select(*HISTORY_COLUMNS)
+    scored = scored_interval(spark, tables_dir, "1d").select(*HISTORY_COLUMNS)
     path = output or run_folder(spark, "scored", "daily_history")
     (
         scored.repartition("ticker")
@@ -327,24 +335,29 @@ def dashboard_series(spark: SparkSession, tables_dir: str, period: str = "6mo")
     )
 
 
-def dashboard_kpis(spark: SparkSession, tables_dir: str, period: str = "6mo") -> DataFrame:
-    """Latest close and return, rolling mean, volatility, anomaly count and share per ticker."""
-    scored = dashboard_scored(spark, tables_dir, period)
+def headline_figures(scored: DataFrame, keys: list[str], with_bars: bool = False) -> DataFrame:
+    """Latest close and return, rolling mean, volatility, anomaly count and share per key."""
     latest = F.max_by(F.struct("close", "pct_change", "rolling_avg_close", "volatility"), "ts")
-    agg = scored.groupBy("ticker").agg(
-        latest.alias("_l"), F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("is_anomaly")).alias("_flagged")
+    agg = scored.groupBy(*keys).agg(
+        latest.alias("_l"), F.count(F.lit(1)).alias("bars"), F.count_if(F.col("is_anomaly")).alias("anomalies")
     )
     return agg.select(
-        "ticker",
+        *keys,
+        *(["bars"] if with_bars else []),
         F.col("_l.close").alias("last_close"),
         (F.col("_l.pct_change") * F.lit(100.0)).alias("return_pct"),
         F.col("_l.rolling_avg_close").alias("rolling_avg_close"),
         F.col("_l.volatility").alias("volatility"),
-        F.col("_flagged").cast("bigint").alias("anomalies"),
-        F.try_divide(F.col("_flagged") * F.lit(100.0), F.col("_rows").cast("double")).alias("anomaly_share_pct"),
+        "anomalies",
+        F.try_divide(F.col("anomalies") * F.lit(100.0), F.col("bars").cast("double")).alias("anomaly_share_pct"),
     )
 
 
+def dashboard_kpis(spark: SparkSession, tables_dir: str, period: str = "6mo") -> DataFrame:
+    """Headline figures of every ticker with bars in the period."""
+    return headline_figures(dashboard_scored(spark, tables_dir, period), ["ticker"])
+
+
 def score_quantile_by_ticker(spark: SparkSession, tables_dir: str, period: str = "6mo") -> DataFrame:
     """Per ticker, the interpolated 5th percentile of the scores shown for the period."""
     scored = dashboard_scored(spark, tables_dir, period).where(F.col("anomaly_score").isNotNull())
