@@ -146,8 +146,3 @@ def single_feature(bars: DataFrame, recipe, keys: Sequence[str] = ("ticker", "in
 def feature_vector(df: DataFrame, columns: Sequence[str] = FEATURES) -> Column:
     """The model's features packed in model order as ``array<double>``."""
     return F.array(*[F.col(c).cast("double") for c in columns])
-
-
-def fill_defaults(df: DataFrame) -> DataFrame:
-    """Missing deviation, return and z-score become 0, as the scoring path expects."""
-    return df.fillna(0.0, subset=["volatility", "pct_change", "volume_zscore"])
