@@ -34,11 +34,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def language_id(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no known language holds half of the words."""
+    """Drop documents whose most likely language holds less than half of the words.
+
+    Those of which no language can be told stay; without a labelled document, that is all.
+    """
     field = language.train(docs, F.lit(True))
     found = language.predict(docs, field, docs.columns)
-    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= language.MIN_SHARE)
-    return found.filter(known).select(*docs.columns)
+    mixed = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") < language.MIN_SHARE)
+    return found.filter(~mixed).select(*docs.columns)
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
