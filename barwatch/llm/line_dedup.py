@@ -1,15 +1,16 @@
 """Remove passages that an earlier document already holds, found by windows of three lines.
 
-A line ends at a line break, after a sentence, or after sixteen words, so a
-passage gives the same lines wherever it stands and however its document is
-wrapped. Every three consecutive lines are hashed as a window; letter case of
-A-Z and white space do not count. Where a window occurs more than once, its
-first occurrence stays, by document identifier and then by position, and the
-lines of all later ones are removed. Overlapping windows are merged, so each
+A line is a sentence. One of more than twelve words is cut after the word with the
+highest hash of every seven in a row, so where a line ends depends on the words
+nearby alone, and a passage gives the same lines wherever it stands and however its
+document is wrapped. From every line on, the next three are hashed as a window, or
+as many more as it takes to have ten words; letter case of A-Z and white space do
+not count. Any 50 words in a row hold a window. Where a window occurs more than
+once, its first occurrence stays, by document identifier and then by position, and
+the lines of all later ones are removed. Overlapping windows are merged, so each
 covered line goes once, and of every line the first occurrence is left.
 
-Windows of fewer than ten words are too common to mean anything and are passed
-over. Texts of fewer than three lines have no window and stay as they are.
+Texts of fewer than three lines or ten words have no window and stay as they are.
 Null texts stay null, rows without an identifier are left alone, rows that share
 an identifier count as one document, and an empty table gives no rows.
 
@@ -30,13 +31,14 @@ from pyspark.sql import types as T
 
 from barwatch.config import prepare_session
 from barwatch.llm.tables import read_table
-from barwatch.llm.words import Slice, runs, word_slices
+from barwatch.llm.words import Slice, span_hashes, word_slices
 
 WINDOW = 3
-LINE_WORDS = 16
 MIN_WINDOW_WORDS = 10
+#: Longer sentences are cut, once at least in every CUT_WORDS words.
+LINE_WORDS = 12
+CUT_WORDS = 7
 
-_FACTORS = np.random.default_rng(3).integers(1, 2**63, LINE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -45,31 +47,49 @@ class Lines(NamedTuple):
 
     bounds: np.ndarray
     starts: np.ndarray
+    #: Row i has windows window_bounds[i] to window_bounds[i + 1]; each covers lines first to last - 1.
+    window_bounds: np.ndarray
     windows: np.ndarray
-    #: Whether a window lies in one row and has enough words.
-    valid: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+def _cuts(hashes: np.ndarray, sentence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The words after which long sentences are cut: the last highest hash of every few words in a row."""
+    n = max(0, len(hashes) - CUT_WORDS + 1)
+    best, at = hashes[:n], np.arange(n)
+    for k in range(1, CUT_WORDS):
+        higher = hashes[k : k + n] >= best
+        best, at = np.where(higher, hashes[k : k + n], best), np.where(higher, np.arange(k, k + n), at)
+    return at[(sentence[:n] == sentence[len(sentence) - n :]) & (lengths[sentence[:n]] > LINE_WORDS)]
 
 
 def lines_of(part: Slice) -> Lines:
-    """Cut a slice of texts into lines and hash every three in a row."""
-    n = len(part.starts)
+    """Cut a slice of texts into lines and hash the windows that begin or end with each."""
+    n, rows = len(part.starts), len(part.bounds) - 1
     if not n:
         none = np.zeros(0, np.int64)
-        return Lines(np.zeros(len(part.bounds), np.int64), none, np.zeros(0, np.uint64), none.astype(bool))
-    breaks = np.concatenate([[0], np.cumsum(part.data == 10)])
-    first = np.ones(n, bool)
-    first[1:] = _ENDS_SENTENCE[part.data[part.ends[:-1] - 1]] | (breaks[part.starts[1:]] != breaks[part.ends[:-1]])
-    first[part.bounds[part.bounds < n]] = True
-    begin = np.flatnonzero(first)
-    place = np.arange(n) - np.repeat(begin, np.diff(np.append(begin, n)))
-    begin = np.flatnonzero(place % LINE_WORDS == 0)
-    hashes = np.add.reduceat(part.hashes * _FACTORS[place % LINE_WORDS], begin)
-    bounds = np.searchsorted(begin, part.bounds)
-    windows = runs(hashes, WINDOW)
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    after = np.append(begin, n)[WINDOW:]
-    valid = (owner[: len(windows)] == owner[WINDOW - 1 :]) & (after - begin[: len(windows)] >= MIN_WINDOW_WORDS)
-    return Lines(bounds, part.starts[begin], windows, valid)
+        return Lines(np.zeros(rows + 1, np.int64), none, np.zeros(rows + 1, np.int64), np.zeros(0, np.uint64), none, none)
+    first = np.ones(n + 1, bool)
+    first[1:n] = _ENDS_SENTENCE[part.data[part.ends[:-1] - 1]]
+    first[part.bounds] = True
+    edges = np.flatnonzero(first)
+    lengths = np.diff(edges)
+    first[_cuts(part.hashes, np.repeat(np.arange(len(lengths)), lengths), lengths) + 1] = True
+    edges = np.flatnonzero(first)
+    bounds = np.searchsorted(edges, part.bounds)
+    line = np.arange(len(edges) - 1)
+    row = np.repeat(np.arange(rows), np.diff(bounds))
+    # The shortest window from each line on, and the shortest up to each line where that is another one.
+    last = np.maximum(line + WINDOW, np.searchsorted(edges, edges[:-1] + MIN_WINDOW_WORDS))
+    back = np.minimum(line + 1 - WINDOW, np.searchsorted(edges, edges[1:] - MIN_WINDOW_WORDS, "right") - 1)
+    onward = last <= bounds[row + 1]
+    upward = (back >= bounds[row]) & (last[np.maximum(back, 0)] != line + 1)
+    begin, end = np.append(line[onward], back[upward]), np.append(last[onward], line[upward] + 1)
+    order = np.argsort(begin, kind="stable")
+    begin, end = begin[order], end[order]
+    windows = span_hashes(part.hashes, edges[begin], edges[end])
+    return Lines(bounds, part.starts[edges[:-1]], np.searchsorted(begin, bounds), windows, begin, end)
 
 
 def _window_rows(batches):
@@ -77,20 +97,19 @@ def _window_rows(batches):
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         for part in word_slices(batch["text"]):
             lines = lines_of(part)
-            at = np.flatnonzero(lines.valid)
-            row = np.searchsorted(lines.bounds, at, "right") - 1
+            row = np.repeat(np.arange(len(lines.bounds) - 1), np.diff(lines.window_bounds))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(lines.windows[at].view(np.int64)),
+                    pa.array(lines.windows.view(np.int64)),
                     pa.array(ids[part.first + row].astype(np.int64)),
-                    pa.array((at - lines.bounds[row]).astype(np.int32)),
+                    pa.array((np.arange(len(row)) - lines.window_bounds[row]).astype(np.int32)),
                 ],
                 ["window", "doc_id", "at"],
             )
 
 
 def later_windows(docs: DataFrame) -> DataFrame:
-    """For each document with any, the windows that an earlier document holds, by their first line."""
+    """For each document with any, the places of its windows that an earlier document holds."""
     prepare_session(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null and text is not null")
     windows = texts.mapInArrow(_window_rows, "window long, doc_id long, at int")
@@ -102,18 +121,15 @@ def later_windows(docs: DataFrame) -> DataFrame:
 
 def _cover(lines: Lines, row: int, later: np.ndarray | None) -> np.ndarray:
     """Which lines of a row are covered by a window seen before, in another document or in this one."""
-    begin, end = lines.bounds[row], lines.bounds[row + 1]
-    covered = np.zeros(end - begin, bool)
-    last = max(0, end - begin - WINDOW + 1)
-    windows = lines.windows[begin : begin + last]
-    repeated = np.ones(last, bool)
-    repeated[np.unique(windows, return_index=True)[1]] = False
-    repeated &= lines.valid[begin : begin + last]
+    own = slice(lines.window_bounds[row], lines.window_bounds[row + 1])
+    repeated = np.ones(own.stop - own.start, bool)
+    repeated[np.unique(lines.windows[own], return_index=True)[1]] = False
     if later is not None:
         repeated[later] = True
-    for k in range(WINDOW):
-        covered[k : k + last] |= repeated
-    return covered
+    n = lines.bounds[row + 1] - lines.bounds[row]
+    begun = np.bincount(lines.first[own][repeated] - lines.bounds[row], minlength=n + 1)
+    ended = np.bincount(lines.last[own][repeated] - lines.bounds[row], minlength=n + 1)
+    return np.cumsum(begun - ended)[:n] > 0
 
 
 def _strip(columns: list[str]):

@@ -116,6 +116,14 @@ def range_hashes(part: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_ca
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per range of words, the same for equal words in a row wherever they stand."""
+    up, down = _power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def runs(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash for each ``width`` consecutive values; result i covers values i to i + width - 1."""
     n = max(0, len(hashes) - width + 1)

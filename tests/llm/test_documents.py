@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from barwatch.llm import jaccard, language, language_model, license_scan, line_dedup, nearest, quality, sharding
+from barwatch.llm.words import word_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+").findall
 
@@ -129,6 +132,26 @@ def test_repeated_passages_go_from_later_documents(docs, rows, no_docs):
     assert line_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_fifty_shared_words_hold_a_common_window():
+    # Made-up words, some of which end a sentence.
+    rng = random.Random(5)
+    for sentence_ends in (0, 0.02, 0.08, 0.3, 1):
+        words = lambda n: ["".join(rng.choices("abcdefgh", k=5)) + "." * (rng.random() < sentence_ends) for _ in range(n)]
+        for _ in range(200):
+            passage = words(50)
+            texts = [" ".join(words(rng.randint(0, 40)) + passage + words(rng.randint(0, 40))) for _ in range(2)]
+            texts[1] = texts[1].replace(" ", "\n", 9)
+            a, b = (set(line_dedup.lines_of(part).windows.tolist()) for t in texts for part in word_slices(pa.array([t])))
+            assert a & b
+
+
+def test_copies_in_very_short_lines_go(spark):
+    text = "She left at noon and nobody in the house had noticed it. No. Why? Go on. I see. You do? Yes. No. Oh. Ah."
+    data = [(1, text), (2, "Quite another beginning. " + text), (3, text.replace(" ", "\n"))]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeats(spark.createDataFrame(data, "doc_id long, text string")).collect()}
+    assert got == {1: text, 2: "Quite another beginning. ", 3: ""}
+
+
 def test_model_scores_equal_brute_force(docs, rows, no_docs):
     texts = [WORD(_lower(r[1])) + [None] for r in rows]
     counts = {k: Counter(tuple(t[i : i + k]) for t in texts for i in range(len(t) - k + 1)) for k in (1, 2, 3)}
