@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from barwatch.llm import jaccard, language, line_dedup, packing, quality
 from barwatch.llm.tables import keep, read_table
 
-#: A document that loses more of its lines to earlier documents is a copy, and what is left of it goes too.
-MAX_REPEATED_LINES = 0.7
 #: Near duplicates share this percentage of their five-word shingles.
 NEAR_WORDS, NEAR_PERCENT = 5, 80
 
@@ -45,9 +43,12 @@ def language_id(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove passages that earlier documents hold, and documents of which little else is left."""
+    """Remove passages that earlier documents hold, and documents of which nothing else is left.
+
+    What is left of a document may be the only copy of a passage that later ones have lost, so it stays however short.
+    """
     left = line_dedup.remove_repeats(docs, docs.columns)
-    left = left.filter(F.col("n_removed") <= MAX_REPEATED_LINES * F.col("n_lines"))
+    left = left.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
     return _with_text(left, docs.columns, "text")
 
 

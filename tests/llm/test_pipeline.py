@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
+def passage(rng: random.Random, n: int) -> str:
+    return " ".join(" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(9)) + "." for _ in range(n))
+
+
 def test_documents_without_any_language_label_pass(spark):
     unlabelled = spark.createDataFrame([(i, f"Ka lo mi ru ta {i}.", None) for i in range(5)], "doc_id long, text string, lang string")
     assert corpus_pipeline.language_id(spark, unlabelled, "").count() == 5
+
+
+def test_a_passage_stays_in_its_first_document_however_little_is_left_of_it(spark):
+    rng = random.Random(1)
+    long, short = passage(rng, 20), passage(rng, 4)
+    data = [(1, long), (2, f"{long} {short}"), (3, f"{passage(rng, 20)} {short}"), (4, long)]
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.repeated_lines(spark, docs, "").collect()}
+    assert got.keys() == {1, 2, 3} and got[2] == short and short not in got[3]
