@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwatch.config import prepare_session
-from barwatch.llm.tables import read_table
+from barwatch.llm.tables import keep, read_table
 from barwatch.llm.words import Slice, span_hashes, word_slices
 
 WINDOW = 3
@@ -114,7 +114,8 @@ def later_windows(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null and text is not null")
     windows = texts.mapInArrow(_window_rows, "window long, doc_id long, at int")
     firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    firsts = firsts.filter("first_doc < last_doc").drop("last_doc")
+    # Stored, so that the join reads both sides as they were dealt and can split a window that very many documents hold.
+    firsts = keep(firsts.filter("first_doc < last_doc").drop("last_doc"), "repeated-windows")
     later = windows.join(firsts, "window").filter("doc_id > first_doc")
     return later.groupBy("doc_id").agg(F.collect_set("at").alias("later"))
 

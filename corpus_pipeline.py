@@ -25,6 +25,16 @@ def _with_text(rows: DataFrame, columns: list[str], text: str) -> DataFrame:
     return rows.select(*[new[c].alias(c) if c in new else F.col(c) for c in columns])
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Documents with a ``doc_id`` that no two rows share, in the order of the given one, which becomes ``given_id``."""
+    rows = docs.withColumnRenamed("doc_id", "given_id").orderBy(F.asc_nulls_last("given_id"))
+    return keep(rows.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _as_given(rows: DataFrame) -> DataFrame:
+    return rows.drop("doc_id").withColumnRenamed("given_id", "doc_id")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop failing lines, and documents that are too short, repetitive or mostly failing lines."""
     judged = quality.clean_lines(docs).filter("kept").select("document.*", "clean_text")
@@ -47,15 +57,18 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     What is left of a document may be the only copy of a passage that later ones have lost, so it stays however short.
     """
-    left = line_dedup.remove_repeats(docs, docs.columns)
+    rows = _by_row(docs)
+    left = _as_given(line_dedup.remove_repeats(rows, rows.columns))
     left = left.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
     return _with_text(left, docs.columns, "text")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = jaccard.similar_documents(docs, NEAR_WORDS, NEAR_PERCENT)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group of near duplicates, also where rows share an identifier."""
+    rows = _by_row(docs)
+    groups = jaccard.similar_documents(rows, NEAR_WORDS, NEAR_PERCENT)
+    later = groups.filter("doc_id <> component_id").select("doc_id")
+    return _as_given(rows.join(later, "doc_id", "left_anti")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -23,3 +23,14 @@ def test_a_passage_stays_in_its_first_document_however_little_is_left_of_it(spar
     docs = spark.createDataFrame(data, "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in corpus_pipeline.repeated_lines(spark, docs, "").collect()}
     assert got.keys() == {1, 2, 3} and got[2] == short and short not in got[3]
+
+
+def test_rows_that_share_an_identifier_are_told_apart(spark):
+    rng = random.Random(2)
+    first, other = passage(rng, 20), passage(rng, 20)
+    near = first + " One more."
+    data = [(1, first), (1, first), (2, other), (2, near), (None, near)]
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    assert sorted(corpus_pipeline.near_duplicates(spark, docs, "").collect()) == [(1, first), (2, other)]
+    left = corpus_pipeline.repeated_lines(spark, docs, "").collect()
+    assert sum(r["text"].count(first) for r in left) == 1 and (2, other) in left
