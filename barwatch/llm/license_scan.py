@@ -1,10 +1,12 @@
 """Find licence notices by how well known wording helps to compress them.
 
-Sentences that use the vocabulary of licences are candidates. Each is compressed
-by itself and once more with each licence's wording as a raw dictionary. The
-more a dictionary saves, the more of the sentence it holds. The licences that
-save most are then compared word by word, which tells versions and variants
-apart; the one with the fewest words of its own wins, if they are few enough.
+Sentences that use the vocabulary or a short name of licences are candidates. A
+licence whose wording lacks part of the name or version in a sentence is not the
+one it declares. With the wording of each other licence as a raw dictionary, the
+sentence is compressed once more; the more that saves, the more of the sentence it
+holds. The licences that save most are then compared word by word; the one with
+the fewest words of its own wins, if they are few enough. So a licence that is not
+known gives no row, rather than the name of a similar one.
 
 One row is returned for each licence and document, with the sentence that fits
 best. Null and empty texts, and texts without a notice, give no row. Repeated
@@ -35,8 +37,28 @@ MAX_DIFFERENT = 0.2
 MIN_SAVED = 0.25
 
 _VOCABULARY = r"(?i)licen[cs]e|copyright|rights reserved|warrant(y|ies)|permission|redistribut|public domain|\bCC[ -](BY|0)"
+_VOCABULARY += r"|\b[AL]?GPL|\b[ME]PL\b|\bBSD\b|\bApache[ -]\d|\bCC0|Creative Commons"
 _SENTENCES = r"\n|(?<=[.!?;])[\x20\t]+"
 _WORDS = re.compile(r"[\w][\w.-]*\w|\w").findall
+#: Where a notice names its licence: capitalised words before "License", versions, and short names.
+_NAMED = re.compile(
+    r"(?:\b[A-Z0-9][\w.+-]*,?\s+)+(?=(?i:licen[cs]e)\b)"
+    r"|(?i:\b(?:version|v\.?|licen[cs]e,?)\s*\d[\d.]*)"
+    r"|(?i:\b(?:[AL]?GPL|[ME]PL|BSD|Apache|CC[ -]BY|CC[ -]?0)[\w.-]*(?:[ ,]+v?\d[\w.-]*)?)"
+    r"|(?i:\bAttribution[\w-]*(?:\s+\d[\d.]*)?)"
+)
+#: Capitalised at the beginning of a sentence or in a heading, these are no part of a name.
+_NO_NAMES = frozenset("a an the this is are of under in see read your our licensed released work software program code project version v license licence".split())
+
+
+def _plain(word: str) -> str:
+    """A word as it is compared in names: v3.0 and 3 are the same version."""
+    return re.sub(r"^v\.?(?=\d)|(?<=\d)\.0$", "", word.lower())
+
+
+def name_words(block: str) -> set[str]:
+    """The words of a notice that are part of a licence's name or version."""
+    return {_plain(w) for m in _NAMED.finditer(block) for w in _WORDS(m[0])} - _NO_NAMES
 
 
 class Templates:
@@ -46,11 +68,13 @@ class Templates:
         self._plain = self._compressor()
         self._with = {}
         self._words = {}
+        self._plain_words = {}
         for name, text in texts.items():
             text = " ".join(text.split())
             raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self._with[name] = self._compressor(raw)
             self._words[name] = _WORDS(text.lower())
+            self._plain_words[name] = {_plain(w) for w in self._words[name]}
         self.best = lru_cache(1 << 16)(self._best)
 
     @staticmethod
@@ -61,10 +85,10 @@ class Templates:
         return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=bare)
 
     def savings(self, block: str) -> list[tuple[float, str]]:
-        """How much of the block's compressed size each wording saves, most first."""
-        data = block.encode()
+        """How much of the block's compressed size each wording that has its name words saves, most first."""
+        data, named = block.encode(), name_words(block)
         alone = len(self._plain.compress(data))
-        saved = [(1 - len(c.compress(data)) / alone, name) for name, c in self._with.items()]
+        saved = [(1 - len(c.compress(data)) / alone, name) for name, c in self._with.items() if named <= self._plain_words[name]]
         return sorted(saved, key=lambda s: (-s[0], s[1]))
 
     def different_words(self, block: str, name: str) -> int:

@@ -35,14 +35,6 @@ TEMPLATES = {
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/. Licensed under the Mozilla
         Public License 2.0. SPDX-License-Identifier: MPL-2.0""",
-    "CC-BY-4.0": """
-        Licensed under CC BY 4.0. This work is licensed under a Creative Commons Attribution 4.0 International License.""",
-    "CC-BY-SA-4.0": """
-        Licensed under CC BY-SA 4.0. This work is licensed under a Creative Commons Attribution-ShareAlike 4.0
-        International License.""",
-    "CC-BY-NC-4.0": """
-        Licensed under CC BY-NC 4.0. This work is licensed under a Creative Commons Attribution-NonCommercial 4.0
-        International License.""",
     "CC0-1.0": """
         Dedicated to the public domain under CC0 1.0. To the extent possible under law, the author has waived all
         copyright and related or neighboring rights to this work.""",
@@ -50,3 +42,31 @@ TEMPLATES = {
         All rights reserved. Copyright holder, all rights reserved. No part of this publication may be reproduced
         without the prior written permission of the publisher.""",
 }
+
+#: Names that notices use, the short ones included; those with no wording above are declared by name alone.
+NAMES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0"],
+    "MIT": ["MIT License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD-3-Clause"],
+    "ISC": ["ISC License"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GPLv2", "GPL v2", "GPL-2.0", "GNU GPL version 2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GPLv3", "GPL v3", "GPL-3.0", "GNU GPL version 3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPLv2.1", "LGPL v2.1", "LGPL-2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3", "LGPL v3", "LGPL-3.0"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3", "AGPL v3", "AGPL-3.0"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "EPL 2.0", "EPL-2.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+}
+_TERMS = {"BY": "", "BY-SA": "-ShareAlike", "BY-NC": "-NonCommercial", "BY-ND": "-NoDerivatives"}
+_TERMS |= {"BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}
+for _version, _scope in (("4.0", "International"), ("3.0", "Unported")):
+    for _code, _terms in _TERMS.items():
+        _long = f"Creative Commons Attribution{_terms} {_version}"
+        NAMES[f"CC-{_code}-{_version}"] = [f"a {_long} {_scope} License", f"{_long} {_scope}", f"CC {_code} {_version}", f"CC-{_code}-{_version}"]
+
+for _license, _names in NAMES.items():
+    _said = [f"This work is licensed under the {n}. Released under {n}. Available under {n}. Distributed under the terms of the {n}." for n in _names]
+    _said += [f"This work is licensed under {n}. Licensed under {n}. Published under the {n}." for n in _names]
+    TEMPLATES[_license] = " ".join([TEMPLATES.get(_license, ""), *_said, f"SPDX-License-Identifier: {_license}"])

@@ -187,6 +187,12 @@ def test_notices_are_told_apart(spark, no_docs):
         "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
         "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
         "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND-4.0",
+        "Released under GPLv3.": "GPL-3.0",
+        "This work is licensed under the GNU General Public License, version 7.": None,
+        "This work is licensed under the Wonderland Public License, version 2.0.": None,
         "She had a licence to drive and his permission to leave.": None,
     }
     data = [(i, f"Some words first.\n{notice} More words.") for i, notice in enumerate(notices)] + [(90, None), (91, "")]
