@@ -13,9 +13,10 @@ from __future__ import annotations
 import logging
 import os
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwatch.config import job_folder, prepare_session
@@ -54,6 +55,18 @@ FROM r WHERE k <= 5
 """
 
 
+def _array_pieces(batches):
+    """The pieces of a JSON array, record by record, so that no row holds the whole array."""
+    before = "["
+    for batch in batches:
+        if batch.num_rows:
+            pieces = [f",{record}" for record in batch["value"].to_pylist()]
+            pieces[0] = before + pieces[0][1:]
+            before = ","
+            yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string())], ["value"])
+    yield pa.RecordBatch.from_arrays([pa.array(["[]" if before == "[" else "]"])], ["value"])
+
+
 def hourly_fetch_records(spark: SparkSession, tables_dir: str, run_time=None, output: str | None = None) -> DataFrame:
     """The last five New York sessions of hourly bars of each watched ticker, as raw records.
 
@@ -75,13 +88,11 @@ def hourly_fetch_records(spark: SparkSession, tables_dir: str, run_time=None, ou
         "ticker",
     )
     path = output or job_folder(spark, "hourly", "raw", as_of.strftime("%Y-%m-%dT%H"))
-    array = records.agg(
-        F.to_json(F.collect_list(F.struct("datetime", "close", "volume", "ticker")), {"ignoreNullFields": "false"}).alias("value"),
-        F.count("*").alias("records"),
-    ).persist()
-    array.select("value").coalesce(1).write.mode("overwrite").text(path)
-    log.info("fetched %d hourly records into %s", array.first()["records"], path)
-    array.unpersist()
+    written = Observation()
+    lines = records.select(F.to_json(F.struct("datetime", "close", "volume", "ticker"), {"ignoreNullFields": "false"}).alias("value"))
+    lines = lines.observe(written, F.count("*").alias("records")).repartition(1).mapInArrow(_array_pieces, "value string")
+    lines.write.mode("overwrite").option("lineSep", " ").text(path)
+    log.info("fetched %d hourly records into %s", written.get["records"], path)
     return records
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -37,3 +40,14 @@ def test_fetched_records_keep_nulls(spark, odd_dir, tmp_path):
     records = J.hourly_fetch_records(spark, odd_dir, output=str(tmp_path / "raw"))
     stored = spark.read.text(str(tmp_path / "raw")).first()[0]
     assert stored.count('"close":') == stored.count('"volume":') == records.count()
+
+
+def test_fetched_records_are_written_one_by_one_as_an_array(spark, small_dir, tmp_path):
+    records = J.hourly_fetch_records(spark, small_dir, output=str(tmp_path / "raw"))
+    stored = json.loads(spark.read.text(str(tmp_path / "raw"), wholetext=True).first()[0])
+    key = lambda r: (r["ticker"], r["datetime"])
+    assert sorted(stored, key=key) == sorted((r.asDict() for r in records.collect()), key=key)
+    pieces = spark.read.text(str(tmp_path / "raw"), lineSep="} ")
+    assert pieces.count() == len(stored) + 1
+    J.hourly_fetch_records(spark, small_dir, run_time=datetime(1990, 1, 1), output=str(tmp_path / "none"))
+    assert json.loads(spark.read.text(str(tmp_path / "none")).first()[0]) == []
