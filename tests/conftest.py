@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB over the test tables.
+"""Shared fixtures: one local Spark session and the folders of the test tables.
 
 The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table sets comes
 from the ``TEST_DATA_DIR`` environment variable.
@@ -6,18 +6,12 @@ from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
-import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["instruments", "trades", "bars", "fetch_files", "tick_log", "score_requests"]
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -59,60 +53,3 @@ def mid_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _normalise(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        s = out[c]
-        if isinstance(s.dtype, pd.DatetimeTZDtype):
-            out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
-        elif pd.api.types.is_datetime64_any_dtype(s):
-            out[c] = s.astype("datetime64[us]")
-    return out
-
-
-def _same(a, b, rel=1e-9, abs_=1e-9) -> bool:
-    if a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT:
-        return b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT or (b is not None and pd.isna(b))
-    if b is None or (not isinstance(b, (list, np.ndarray, dict)) and pd.isna(b)):
-        return False
-    if isinstance(a, (float, np.floating)) or isinstance(b, (float, np.floating)):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    if isinstance(a, (list, np.ndarray)):
-        return len(a) == len(b) and all(_same(x, y, rel, abs_) for x, y in zip(a, b))
-    if isinstance(a, dict):
-        return a.keys() == b.keys() and all(_same(a[k], b[k], rel, abs_) for k in a)
-    return a == b
-
-
-def assert_frames_match(spark_df, expected: pd.DataFrame, key: list[str], rel=1e-9, abs_=1e-9):
-    """Compare a Spark result with an expected pandas frame, unordered, by key."""
-    got = _normalise(spark_df.toPandas())
-    exp = _normalise(expected)
-    assert list(got.columns) == list(exp.columns), (list(got.columns), list(exp.columns))
-    assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
-    got = got.sort_values(key, na_position="first").reset_index(drop=True)
-    exp = exp.sort_values(key, na_position="first").reset_index(drop=True)
-    bad = []
-    for c in got.columns:
-        for i, (a, b) in enumerate(zip(got[c].tolist(), exp[c].tolist())):
-            if not _same(a, b, rel, abs_):
-                bad.append((c, i, a, b))
-                if len(bad) > 10:
-                    break
-    assert not bad, f"mismatches (column, row, got, expected): {bad[:10]}"
-
-
-def run_sql(tables_dir: str, sql: str) -> pd.DataFrame:
-    return duck(tables_dir).execute(sql).df()

@@ -11,7 +11,7 @@ from barwatch.operators import bars as B
 from barwatch.operators.bar_store import merge_batch, read_store
 from barwatch.plans import bar_jobs as J
 from barwatch.sources.tables import load_table
-from conftest import assert_frames_match, run_sql
+from frames import assert_frames_match, run_sql
 
 CASES = [
     (J.bars_from_trades, J.BARS_FROM_TRADES_SQL, ["ticker", "ts"]),

@@ -12,7 +12,7 @@ import pytest
 
 from barwatch.operators import features as FE
 from barwatch.plans import feature_jobs as J
-from conftest import assert_frames_match, run_sql
+from frames import assert_frames_match, run_sql
 
 SCHEMA = "ticker string, interval string, ts timestamp, close double, volume bigint"
 
