@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,9 @@ from tokenizers import Tokenizer
 from barwatch.llm import byte_tokens, packing
 from barwatch.llm.word_tokens import word_tokens
 
+if "TOKENIZER_DIR" not in os.environ:
+    pytest.skip("TOKENIZER_DIR is not set", allow_module_level=True)
+
 RANKS = byte_tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_tokens.RANKS))
 CODEC = byte_tokens.ByteTokens(RANKS)
 LIBRARY = tiktoken.Encoding("test", pat_str=byte_tokens.SPLIT, mergeable_ranks=RANKS, special_tokens={})
