@@ -181,17 +181,17 @@ def _commonest(units: DataFrame, most: int = RANKED) -> np.ndarray:
         least = at
     if least == math.inf:
         return np.zeros(0, np.uint64)
-    found = units.where(step >= F.lit(least)).select("unit", "n").toPandas().sort_values(["n", "unit"], ascending=[False, True])
-    return found["unit"].to_numpy(np.int64).view(np.uint64)
+    found = units.where(step >= F.lit(least)).select("unit", "n").toArrow().sort_by([("n", "descending"), ("unit", "ascending")])
+    return found["unit"].to_numpy().view(np.uint64)
 
 
 def _bit_table(units: DataFrame) -> np.ndarray:
     """A table of ``2 ** FILTER_BITS`` bits in which the bit of each unit is set."""
     bit = F.col("unit").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     one = F.expr("shiftleft(1L, cast(unit & 63 as int))")
-    found = units.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toPandas()
+    found = units.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    table[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return table
 
 
