@@ -44,9 +44,9 @@ SCORE_SCALE = 1_000_000
 #: Units numbered by frequency, and the side of a tile of their pairs.
 RANKED, TILE = 1 << 14, 1 << 10
 #: Pairs that a task gathers before it counts them.
-GATHERED = 1 << 22
+GATHERED = 1 << 20
 FILTER_BITS = 27
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
