@@ -68,7 +68,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: datetime | None = N
     long = rows.where(F.octet_length("html") >= MIN_REVISIT_BYTES)
     repeated = long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
-    rows = rows.join(repeated, "digest", "left").withColumn("first", F.when(revisits, F.col("first")))
+    # Once stored, the size of the list is known: only a long one makes Spark shuffle the pages.
+    rows = rows.join(keep(repeated, "repeated-payloads"), "digest", "left").withColumn("first", F.when(revisits, F.col("first")))
 
     when = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     address = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -104,10 +105,10 @@ def _fields(lines: list[bytes]) -> list[tuple[str, str]]:
     return [(name.strip().lower(), value.strip()) for name, _, value in pairs]
 
 
-def _declared(digest: str | None, payload: bytes) -> bool:
+def _declared(digest: str | None, payload: bytes, sha256: str) -> bool:
     """Whether the payload has the declared digest; true if there is none that can be checked."""
     kind, _, value = (digest or "").partition(":")
-    if kind.lower() not in ("sha1", "sha256"):
+    if kind.lower() not in ("sha1", "sha256") or value == sha256:
         return True
     found = hashlib.new(kind.lower(), payload)
     return value.lower() in (found.hexdigest(), base64.b32encode(found.digest()).decode().lower())
@@ -119,20 +120,20 @@ def parse_record(data: bytes, with_payload: bool = True) -> dict:
     fields = _fields(head.split(b"\r\n")[1:])
     warc = dict(fields)
     size = int(warc.get("content-length", 0))
-    block, kind, http = rest[:size], warc.get("warc-type"), []
+    block, kind, more = rest[:size], warc.get("warc-type"), {}
     if warc.get("content-type", "").startswith("application/http"):
         lines, _, block = block.partition(b"\r\n\r\n")
-        http = _fields(lines.split(b"\r\n")[1:])
+        more = dict(_fields(lines.split(b"\r\n")[1:]))
     elif warc.get("content-type") == "application/warc-fields":
-        http = _fields(block.split(b"\r\n"))
+        more = dict(_fields(block.split(b"\r\n")))
     digest, length = hashlib.sha256(block).hexdigest(), len(block)
     intact = len(rest) >= size
     if kind == "revisit":
         # The payload lies with the record that is revisited; only its digest and length are here.
         digest = warc.get("warc-payload-digest", "").removeprefix("sha256:") or None
-        length = int(dict(http)["content-length"]) if dict(http).get("content-length", "").isdigit() else None
+        length = int(more["content-length"]) if more.get("content-length", "").isdigit() else None
     elif kind == "response":
-        intact = intact and _declared(warc.get("warc-payload-digest"), block)
+        intact = intact and _declared(warc.get("warc-payload-digest"), block, digest)
     return {
         "record_id": warc.get("warc-record-id"),
         "type": kind,
@@ -140,7 +141,7 @@ def parse_record(data: bytes, with_payload: bool = True) -> dict:
         "target_uri": warc.get("warc-target-uri"),
         "date": warc.get("warc-date"),
         "refers_to": warc.get("warc-refers-to"),
-        "fields": list(dict(http).items()),
+        "fields": list(more.items()),
         "payload_bytes": length,
         "payload_digest": digest,
         "intact": intact,
