@@ -1,11 +1,10 @@
 """Tick topic jobs: decoding, publishing, window statistics and replays.
 
 The topic arrives as rows of (partition, offset, broker time, key, value).
-Where a result is defined by how a stream splits the topic into
-micro-batches (one per broker minute), the batch jobs here compute that
-result exactly from the whole table: each message's micro-batch, the
-watermark in force for it, and whether its window had already closed. The
-matching Structured Streaming jobs live in ``barwatch.streaming``.
+Window statistics, ingest, replay and publishing run as streams, defined in
+``barwatch.streaming``. Which ticks come too late for their window is also
+worked out from the whole table: each message's micro-batch (one per broker
+minute), the watermark in force for it, and whether its window had closed.
 """
 
 from __future__ import annotations
@@ -18,10 +17,12 @@ from pyspark.sql import functions as F
 from barwatch.config import prepare_session, run_folder
 from barwatch.operators import bars as B
 from barwatch.operators import ticks as T
-from barwatch.sources.tables import load_table, stream_table
+from barwatch.sources.tables import load_table, stream_table, table_path
+from barwatch.sources.topic import topic_stream, write_batches
 from barwatch.streaming.ingest import start_tick_ingest
 from barwatch.streaming.publish import start_tick_publish
 from barwatch.streaming.replay import start_topic_log
+from barwatch.streaming.window_stats import current_state, emitted, start_window_stats
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
@@ -51,22 +52,36 @@ def _replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.replay_with_watermarks(_decoded(spark, tables_dir))
 
 
+def _stream_windows(spark: SparkSession, tables_dir: str, output_mode: str, console: bool) -> str:
+    """Run the window stream over the whole topic and return its folder.
+
+    The topic is read as it came in, minute by minute of broker time. Minutes in
+    which no tick is too late are read together with the ones before: the watermark
+    they would wait for changes nothing for them, and the stream has far fewer
+    micro-batches to run.
+    """
+    minute = F.date_trunc("minute", "ts")
+    prepare_session(spark)
+    log = load_table(spark, tables_dir, "tick_log").withColumn("minute", minute)
+    late = _replayed(spark, tables_dir).where("late").select(F.col("batch").alias("minute"), F.unix_seconds("batch").alias("since")).distinct()
+    so_far = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    minutes = log.select("minute").distinct().join(late, "minute", "left")
+    minutes = minutes.select("minute", F.coalesce(F.max("since").over(so_far), F.lit(0)).alias("since"))
+    base = run_folder(spark, "streams", "windows")
+    write_batches(log.join(minutes, "minute").drop("minute"), f"{base}/topic", "since")
+    messages = topic_stream(spark, f"{base}/topic", max_files=1)
+    start_window_stats(spark, messages, base, output_mode, console, {"availableNow": True}).awaitTermination()
+    return base
+
+
 def stream_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final state of the watermarked window stream replayed one broker minute per micro-batch."""
-    counted = _replayed(spark, tables_dir).where(~F.col("late"))
-    return T.window_stats_columns(T.window_aggregates(counted))
+    """Stream the topic into watermarked window statistics; return the last emitted state of each window."""
+    return current_state(spark, _stream_windows(spark, tables_dir, "update", console=True))
 
 
 def window_stats_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Windows the append-mode stream emits: those the final watermark has closed."""
-    decoded = _decoded(spark, tables_dir)
-    last_event = decoded.agg(F.max("event_time")).first()[0]
-    counted = _replayed(spark, tables_dir).where(~F.col("late"))
-    stats = T.window_stats_columns(T.window_aggregates(counted))
-    if last_event is None:
-        return stats.where(F.lit(False))
-    final_wm = F.lit(last_event) - F.expr(f"INTERVAL {T._delay_seconds(T.WATERMARK_DELAY)} SECONDS")
-    return stats.where(F.col("window_end") <= final_wm)
+    """Stream the topic into window statistics emitted once, when the watermark closes the window."""
+    return emitted(spark, _stream_windows(spark, tables_dir, "append", console=False)).drop("batch", "batch_id")
 
 
 def late_tick_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +97,7 @@ def tick_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into a table of usable decoded ticks; return that table."""
     prepare_session(spark)
     base = run_folder(spark, "streams", "tick_ingest")
-    query = start_tick_ingest(spark, stream_table(spark, tables_dir, "tick_log"), base, available_now=True)
+    query = start_tick_ingest(spark, topic_stream(spark, table_path(tables_dir, "tick_log")), base, available_now=True)
     query.awaitTermination()
     return spark.read.parquet(os.path.join(base, "ticks")).select(
         "partition", "offset", "ticker", "event_time", "open", "high", "low", "close", "volume"
@@ -93,7 +108,7 @@ def topic_replay_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the topic from its start as log lines; return the lines written."""
     prepare_session(spark)
     base = run_folder(spark, "streams", "topic_log")
-    query = start_topic_log(spark, stream_table(spark, tables_dir, "tick_log"), base, available_now=True)
+    query = start_topic_log(spark, topic_stream(spark, table_path(tables_dir, "tick_log")), base, available_now=True)
     query.awaitTermination()
     return spark.read.parquet(os.path.join(base, "lines")).select("partition", "offset", "line")
 

@@ -24,19 +24,22 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one input table as a stream of Parquet files.
+def stream_files(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """Read a Parquet dataset as a stream of its files.
 
-    A table stored as a folder is streamed from that folder; a table stored
-    as a single file is picked out of the tables folder with a glob filter.
-    New files arriving under the same name become new micro-batches, at most
-    ``max_files`` per trigger when given.
+    A folder is streamed as it is; a single file is picked out of its folder
+    with a glob filter. New files arriving under the same name become new
+    micro-batches, at most ``max_files`` per trigger when given.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    path = table_path(tables_dir, name)
     stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(stored).isDirectory():
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read one input table as a stream."""
+    return stream_files(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name], max_files)

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from barwatch.operators.ticks import WATERMARK_DELAY, WINDOW, tick_decode, window_aggregates, window_stats_columns
 
+STATS = "window_start timestamp, window_end timestamp, ticker string, rolling_avg_close double, volatility double"
+_SEVERAL_AGGREGATES = "spark.sql.streaming.statefulOperator.allowMultiple"
+
 
 def windowed_stats(messages: DataFrame, size: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Watermarked window statistics over a (streaming) DataFrame of topic messages."""
@@ -26,13 +29,12 @@ def windowed_stats(messages: DataFrame, size: str = WINDOW, delay: str = WATERMA
 
 
 def _emit(batch: DataFrame, batch_id: int, base: str, console: bool) -> None:
+    path = os.path.join(base, "updates", f"batch_id={batch_id}")
+    batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(path)
     if console:
-        rows = batch.count()
+        emitted = batch.sparkSession.read.schema(batch.schema).parquet(path)
         print(f"window statistics, batch {batch_id}")
-        batch.orderBy("window_start", "ticker").show(n=max(rows, 1), truncate=False)
-    batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-        os.path.join(base, "updates", f"batch_id={batch_id}")
-    )
+        emitted.orderBy("window_start", "ticker").show(n=max(emitted.count(), 1), truncate=False)
 
 
 def start_window_stats(
@@ -52,15 +54,21 @@ def start_window_stats(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    # With more than one aggregate allowed, Spark drops late ticks by the watermark of one batch earlier.
+    several = spark.conf.get(_SEVERAL_AGGREGATES)
+    spark.conf.set(_SEVERAL_AGGREGATES, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SEVERAL_AGGREGATES, several)
+
+
+def emitted(spark: SparkSession, base: str) -> DataFrame:
+    """Every row that the stream has emitted, with its ``batch``."""
+    return spark.read.schema(f"{STATS}, batch int").parquet(os.path.join(base, "updates"))
 
 
 def current_state(spark: SparkSession, base: str) -> DataFrame:
     """The last emitted row of every (window, ticker)."""
-    updates = spark.read.parquet(os.path.join(base, "updates"))
     last = Window.partitionBy("window_start", "ticker").orderBy(F.col("batch").desc())
-    return (
-        updates.withColumn("_r", F.row_number().over(last))
-        .where(F.col("_r") == 1)
-        .select("window_start", "window_end", "ticker", "rolling_avg_close", "volatility")
-    )
+    return emitted(spark, base).withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1).drop("_r", "batch", "batch_id")
