@@ -6,11 +6,12 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from barwatch.plans import model_jobs, stream_jobs
 from barwatch.sources.tables import stream_table
-from barwatch.streaming.detect import latest_verdicts, start_stream_detect
+from barwatch.streaming.detect import latest_verdicts, remembered, start_stream_detect
 from barwatch.streaming.ingest import start_tick_ingest
 
 
@@ -38,6 +39,32 @@ def test_bars_out_of_order_are_all_scored(spark, small_dir):
     assert got.exceptAll(batch).count() == 0
 
 
+def test_bars_in_time_order_are_scored_without_the_stored_ones(spark, small_dir):
+    model = model_jobs.load_saved_model(spark, small_dir)
+    bars = spark.read.parquet(os.path.join(small_dir, "bars.parquet")).where("interval = '1h'")
+    base = tempfile.mkdtemp(prefix="barwatch-detect-")
+    cuts = [F.lit(c).cast("timestamp") for c in ("2000-01-01", "2026-02-11", "2026-02-12 16:00:00", "2100-01-01")]
+    for i, (since, until) in enumerate(zip(cuts, cuts[1:])):
+        bars.where((F.col("ts") >= since) & (F.col("ts") < until)).coalesce(1).write.parquet(f"{base}/in/{i}")
+        stream = spark.readStream.schema(bars.schema).parquet(f"{base}/in/*")
+        start_stream_detect(spark, stream, model, f"{base}/out", available_now=True).awaitTermination()
+        # Stored bars that nobody needs may as well be wrong.
+        stored = spark.read.parquet(f"{base}/out/bars/batch={i}")
+        assert stored.where("role = 'late'").isEmpty()
+        rows = stored.withColumn("close", F.lit(-1.0)).toPandas()
+        spark.createDataFrame(rows, stored.schema).write.mode("overwrite").parquet(f"{base}/out/bars/batch={i}")
+    got = latest_verdicts(spark, f"{base}/out").select("ticker", "ts", F.round("anomaly_score", 9).alias("score"), "anomaly")
+    batch = model_jobs.forest_predict(spark, small_dir)
+    batch = batch.select("ticker", "ts", F.round("anomaly_score", 9).alias("score"), "anomaly")
+    assert got.count() == batch.count()
+    assert got.exceptAll(batch).count() == 0
+
+
+def test_the_last_known_close_is_remembered_however_old():
+    bars = pd.DataFrame({"at": range(40), "fetched": 0, "close": [1.0, 2.0, 3.0] + [None] * 37, "volume": 1.0})
+    assert remembered(bars)["at"].tolist() == [2, *range(21, 40)]
+
+
 def test_each_folder_has_its_own_model(spark, small_dir, odd_dir):
     first = model_jobs.fit_model(spark, small_dir).model.cutoff
     model_jobs.fit_model(spark, odd_dir)

@@ -7,14 +7,19 @@ import json
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from barwatch.operators import ticks as T
+from barwatch.plans import tick_jobs
 from barwatch.plans.tick_jobs import published_ticks
 from barwatch.schemas import TICK_LOG
+from barwatch.sources.tables import load_table
+from barwatch.sources.topic import kafka_offsets, next_offsets, topic_stream, write_batches
 from barwatch.streaming.publish import start_tick_publish
-from barwatch.streaming.window_stats import current_state, start_window_stats
+from barwatch.streaming.window_stats import current_state, emitted, start_window_stats
+from frames import assert_frames_match
 
 
 def _messages(spark, rows):
@@ -147,3 +152,55 @@ def test_stream_equals_replay_and_survives_restart(spark):
     state = {r.window_start.strftime("%H:%M"): (r.rolling_avg_close, r.volatility) for r in current_state(spark, base).collect()}
     assert state["09:30"] == pytest.approx((12.0, 2.0))
     assert state["09:35"][0] == pytest.approx(23.0)
+
+
+def test_window_streams_return_what_they_emit(spark, small_dir):
+    replayed = T.replay_with_watermarks(T.tick_decode(load_table(spark, small_dir, "tick_log"), keep=["ts"]))
+    expected = T.window_stats_columns(T.window_aggregates(replayed.where(~F.col("late")))).toPandas()
+    key = ["window_start", "ticker"]
+    assert_frames_match(tick_jobs.stream_window_stats(spark, small_dir), expected, key)
+    closed = replayed.agg(F.max("event_time")).toPandas().iloc[0, 0] - pd.Timedelta("2min")
+    assert_frames_match(tick_jobs.window_stats_append(spark, small_dir), expected[expected["window_end"] <= closed], key)
+
+
+@pytest.mark.parametrize("mode", ["update", "append"])
+def test_a_restarted_window_stream_neither_recounts_nor_repeats(spark, tmp_path, mode):
+    base = str(tmp_path)
+    rows = [(o, ts, v, b) for o, ts, v, b in _script_rows()]
+    log = _messages(spark, [r[:3] for r in rows]).join(spark.createDataFrame([(r[0], r[3]) for r in rows], "offset long, since int"), "offset")
+    write_batches(log, f"{base}/topic", "since")
+    stream = lambda: topic_stream(spark, f"{base}/topic", max_files=1)
+    first = start_window_stats(spark, stream(), base, mode, console=False)
+    while not (first.lastProgress and first.lastProgress["batchId"] >= 2):
+        first.awaitTermination(0.05)
+    first.stop()
+    for _ in range(2):
+        start_window_stats(spark, stream(), base, mode, console=False, trigger={"availableNow": True}).awaitTermination()
+    got = [(r.window_start.strftime("%H:%M"), round(r.rolling_avg_close, 6)) for r in emitted(spark, base).collect()]
+    if mode == "append":
+        assert got == [("09:30", 12.0)]
+    else:
+        state = {r.window_start.strftime("%H:%M"): r.rolling_avg_close for r in current_state(spark, base).collect()}
+        assert state == pytest.approx({"09:30": 12.0, "09:35": 23.0})
+        assert len(got) == len(set(got))
+
+
+def test_a_topic_stream_resumes_by_offset(spark, tmp_path):
+    path = str(tmp_path / "topic")
+    message = lambda p, o: ("t", p, o, dt.datetime(2024, 1, 2), None, b"{}")
+    spark.createDataFrame([message(0, 0), message(0, 1), message(1, 5)], TICK_LOG).write.parquet(path)
+    reached = next_offsets(spark.read.parquet(path))
+    assert reached == {0: 2, 1: 6}
+    spark.createDataFrame([message(0, 2), message(1, 6), message(2, 0)], TICK_LOG).write.mode("append").parquet(path)
+
+    def read(name, starting):
+        out = str(tmp_path / name)
+        writer = topic_stream(spark, path, starting).writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint")
+        writer.trigger(availableNow=True).start(f"{out}/rows").awaitTermination()
+        return sorted((r.partition, r.offset) for r in spark.read.parquet(f"{out}/rows").collect())
+
+    assert read("all", "earliest") == [(0, 0), (0, 1), (0, 2), (1, 5), (1, 6), (2, 0)]
+    assert read("rest", reached) == [(0, 2), (1, 6), (2, 0)]
+    assert kafka_offsets("t", reached) == '{"t": {"0": 2, "1": 6}}'
+    with pytest.raises(ValueError):
+        topic_stream(spark, path, "latest")
