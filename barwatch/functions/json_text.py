@@ -10,6 +10,7 @@ after the parse (exploding, scoring, aggregating) stays in Spark.
 
 from __future__ import annotations
 
+import logging
 import json
 import math
 import re
@@ -30,6 +31,8 @@ PARSED_FETCH_FILE = (
 
 _DECIMAL_TEXT = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$")
 
+log = logging.getLogger(__name__)
+
 
 def _load(text):
     try:
@@ -124,6 +127,20 @@ def check_fetch_file(body: str | None) -> dict:
     return {"status": status, "records": len(rows), "bad_numbers": bad, "rows": rows}
 
 
+def check_fetch_file_apart(body: str | None, attempts: int = 2) -> dict:
+    """The same, with an error confined to its file: it is tried again, and then its status is ``failed``."""
+    for attempt in range(attempts):
+        try:
+            found = check_fetch_file(body)
+            if "\\ud" in (body or "").lower():
+                # Half a character, written as an escape, cannot be passed on as text.
+                "".join([f"{r['ticker']}{r['datetime']}" for r in found["rows"] or ()]).encode()
+            return found
+        except Exception as error:
+            log.warning("attempt %d to read a fetch file failed: %r", attempt + 1, error)
+    return {"status": "failed", "records": None, "bad_numbers": None, "rows": None}
+
+
 def _requests_frame(bodies: pd.Series) -> pd.DataFrame:
     out = [check_request(b) for b in bodies]
     return pd.DataFrame(
@@ -136,7 +153,7 @@ def _requests_frame(bodies: pd.Series) -> pd.DataFrame:
 
 
 def _fetch_files_frame(bodies: pd.Series) -> pd.DataFrame:
-    out = [check_fetch_file(b) for b in bodies]
+    out = [check_fetch_file_apart(b) for b in bodies]
     return pd.DataFrame(
         {
             "status": [o["status"] for o in out],

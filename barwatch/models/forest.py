@@ -99,7 +99,9 @@ class ForestModel:
         return self._arrays
 
 
-def _grower(seed: int, sample_size: int, max_depth: int):
+def tree_grower(seed: int, sample_size: int, max_depth: int):
+    """A function that grows one tree from the rows drawn for it."""
+
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree_id = int(pdf["tree_id"].iloc[0])
         chosen = pdf.sort_values(["_r", "_k"], kind="mergesort").head(sample_size)
@@ -165,7 +167,7 @@ def grow_forest(
         F.xxhash64(F.lit(seed + 1), *keys).alias("_k"),
         F.explode(F.filter(drawn, lambda d: d["_r"] <= limit)).alias("_d"),
     ).select("_d.tree_id", "x", "_d._r", "_k")
-    grow = _grower(seed, sample_size, depth_limit(sample_size))
+    grow = tree_grower(seed, sample_size, depth_limit(sample_size))
     nodes = candidates.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
     nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
     return nodes, sample_size

@@ -141,3 +141,27 @@ def bars_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -
     target = store or run_folder(spark, "bar_store")
     merge_batch(spark, target, load_table(spark, tables_dir, "bars"))
     return read_store(spark, target)
+
+
+def complete_history(provider: DataFrame, trades: DataFrame, interval: str = "1m") -> DataFrame:
+    """The provider's bars of one interval, with missing values and bars filled in from trades.
+
+    A ticker is matched as the provider spells it; in trades it may have spaces
+    around it and small letters. ``from_trades`` counts the values that trades gave.
+    Both sides are spread by ticker and time, so a busy ticker is not one task's work.
+    """
+    latest = F.max_by(F.struct(*B.BAR_VALUES), "fetched_at").alias("given")
+    given = B.prices_nan_to_null(provider.where(F.col("interval") == interval)).groupBy("ticker", "ts").agg(latest)
+    small, large = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    built = B.bars_from_trades(trades.withColumn("ticker", F.translate(F.trim("ticker"), small, large)), interval)
+    built = built.select("ticker", "ts", F.struct(*B.BAR_VALUES).alias("built"))
+    filled = [(F.col(f"given.{c}").isNull() & F.col(f"built.{c}").isNotNull()).cast("int") for c in B.BAR_VALUES]
+    return given.join(built, ["ticker", "ts"], "full").select(
+        "ticker", "ts", *[F.coalesce(f"given.{c}", f"built.{c}").alias(c) for c in B.BAR_VALUES], sum(filled[1:], filled[0]).alias("from_trades")
+    )
+
+
+def minute_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute bars of the provider, completed from trades where values or whole sessions are missing."""
+    _session(spark)
+    return complete_history(load_table(spark, tables_dir, "bars"), load_table(spark, tables_dir, "trades"))

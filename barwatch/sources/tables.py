@@ -7,10 +7,12 @@ and filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwatch.config import stored_version
 from barwatch.schemas import TABLE_SCHEMAS
 
 
@@ -24,6 +26,12 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
+def input_version(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """A name for what the given tables hold, so that each input has outputs of its own."""
+    found = [(table_path(tables_dir, name), stored_version(spark, table_path(tables_dir, name))) for name in names]
+    return hashlib.sha256(repr(found).encode()).hexdigest()[:16]
+
+
 def stream_files(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Read a Parquet dataset as a stream of its files.
 
