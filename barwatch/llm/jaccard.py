@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.config import prepare_session
+from barwatch.llm.bits import rows_listed
 from barwatch.llm.components import connected_components
 from barwatch.llm.tables import keep, read_table
 from barwatch.llm.words import Slice, mix, runs, word_slices
@@ -320,7 +321,8 @@ def similar_documents(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: F.least(own, b) * F.col("blocks") + F.greatest(own, b)
     )
     members = members.join(blocks, "cluster").select("doc_id", "set_id", "cluster", tasks.alias("tasks"))
-    found = texts.join(members, "doc_id").select("cluster", F.explode("tasks").alias("task"), "set_id", "text")
+    # Few texts are in a cluster; the others stay where they are read.
+    found = rows_listed(texts, "doc_id", members.select("doc_id")).join(members, "doc_id").select("cluster", F.explode("tasks").alias("task"), "set_id", "text")
     found = found.mapInArrow(_shingle_rows(width), "cluster long, task long, set_id long, shingles binary")
     found = found.groupBy("cluster", "task").applyInPandas(_search(percent), "a long, b long")
     linked = connected_components(found).select(F.col("node").alias("set_id"), "component")

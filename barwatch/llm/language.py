@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwatch.config import prepare_session
-from barwatch.llm.tables import read_table
+from barwatch.llm.tables import drawn, read_table
 
 TRAINING_ROWS = 3000
 TRAINING_CHARS = 1500
@@ -223,7 +223,7 @@ def train(docs: DataFrame, learn_from: Column, rows: int = TRAINING_ROWS, chars:
     sample = labelled.select(
         text.substr(start.cast("int"), F.lit(chars)).alias("span"), F.col("lang").cast("string").alias("lang"), draw.alias("draw")
     )
-    sample = sample.orderBy("draw", "span").limit(rows).toPandas()
+    sample = drawn(sample, "draw", rows).toPandas()
     return fit(sample["span"].tolist(), sample["lang"].tolist())
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwatch.config import prepare_session, run_folder
-from barwatch.llm.tables import keep, read_table
+from barwatch.llm.tables import drawn, keep, read_table, repeats
 
 NEAREST = 10
 QUERY_BLOCK = 4096
@@ -145,7 +145,9 @@ def nearest_vectors(vectors: DataFrame, is_query, nearest: int = NEAREST, query_
     """The ``nearest`` vectors of every row for which ``is_query`` holds, among all other rows."""
     spark = prepare_session(vectors.sparkSession)
     sound = usable_vectors(vectors)
-    sample = sound.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CENTRE_SAMPLE).select("embedding").toPandas()
+    if repeats(sound, "vec_id"):
+        sound = sound.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    sample = drawn(sound.select(F.xxhash64("vec_id").alias("draw"), "embedding"), "draw", CENTRE_SAMPLE).toPandas()
     schema = "query_id long, vec_id long, score double"
     if sample.empty:
         found = spark.createDataFrame([], schema)

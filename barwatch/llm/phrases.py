@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.config import prepare_session
+from barwatch.llm.bits import bit_table, listed
 from barwatch.llm.tables import keep, read_table
 from barwatch.llm.words import mix, range_hashes, row_slices, text_buffer
 
@@ -45,7 +46,6 @@ SCORE_SCALE = 1_000_000
 RANKED, TILE = 1 << 14, 1 << 10
 #: Pairs that a task gathers before it counts them.
 GATHERED = 1 << 20
-FILTER_BITS = 27
 _SLICE_BYTES = 1 << 20
 
 _ENDS_PIECE = np.zeros(256, bool)
@@ -185,25 +185,10 @@ def _commonest(units: DataFrame, most: int = RANKED) -> np.ndarray:
     return found["unit"].to_numpy().view(np.uint64)
 
 
-def _bit_table(units: DataFrame) -> np.ndarray:
-    """A table of ``2 ** FILTER_BITS`` bits in which the bit of each unit is set."""
-    bit = F.col("unit").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    one = F.expr("shiftleft(1L, cast(unit & 63 as int))")
-    found = units.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return table
-
-
-def _listed(table: np.ndarray, units: np.ndarray) -> np.ndarray:
-    bit = units & np.uint64((1 << FILTER_BITS) - 1)
-    return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
-
-
 def pair_counts(texts: DataFrame, units: DataFrame, words: int) -> DataFrame:
     """Occurrences ``n`` of each two ``units`` of ``words`` words that stand side by side, or overlap in all but their outer words."""
     send = texts.sparkSession.sparkContext.broadcast
-    table, ranked = send(_bit_table(units)), send(_commonest(units))
+    table, ranked = send(bit_table(units.select("unit"))), send(_commonest(units))
 
     def run(batches):
         counts = PairCounts(ranked.value)
@@ -213,7 +198,7 @@ def pair_counts(texts: DataFrame, units: DataFrame, words: int) -> DataFrame:
                 for _ in range(words - 1):
                     at = np.flatnonzero(meets)
                     unit, meets = joined(unit[at], unit[at + 1]), np.diff(at) == 1
-                known = _listed(table.value, unit)
+                known = listed(table.value, unit)
                 both = np.flatnonzero(meets & known[:-1] & known[1:])
                 yield from counts.add(unit[both], unit[both + 1])
         yield from counts.flush()

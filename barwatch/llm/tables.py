@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwatch.config import prepare_session, run_folder
 
@@ -21,3 +22,18 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drawn(rows: DataFrame, draw: str, n: int) -> DataFrame:
+    """The ``n`` rows with the lowest ``draw``, a 64-bit hash.
+
+    Rows far above what that takes are left out where they are read, so all tasks
+    together send little more than ``n`` rows to the driver.
+    """
+    share = min(1.0, (n + 8 * n**0.5 + 8) / max(rows.count(), 1))
+    return rows.filter(F.col(draw) <= int(-(2**63) + share * (2**64 - 1025))).orderBy(*[draw, *[c for c in rows.columns if c != draw]]).limit(n)
+
+
+def repeats(rows: DataFrame, key: str) -> bool:
+    """Whether any two rows share a key, or one has none; only the keys are shuffled."""
+    return not rows.groupBy(key).count().filter((F.col("count") > 1) | F.col(key).isNull()).isEmpty()

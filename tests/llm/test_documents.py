@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from barwatch.llm import jaccard, language, language_model, license_scan, line_dedup, nearest, quality, sharding
+from barwatch.llm.tables import drawn
 from barwatch.llm.words import word_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+").findall
@@ -199,3 +200,18 @@ def test_notices_are_told_apart(spark, no_docs):
     got = license_scan.scan_licenses(spark.createDataFrame(data, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["license"]) for r in got} == {(i, n) for i, n in enumerate(notices.values()) if n}
     assert license_scan.scan_licenses(no_docs).count() == 0
+
+
+def test_a_vector_that_occurs_twice_is_found_once(spark):
+    points = [(i, [float(i), 1.0, -2.0]) for i in range(1, 40)]
+    df = spark.createDataFrame([*points, points[5], points[6], points[6], (20, [20.5, 1.0, -2.0])], "vec_id long, embedding array<double>")
+    got = nearest.nearest_vectors(df, F.col("vec_id") == 7, nearest=4).collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in sorted(got)] == [(1, 6, 1.0), (2, 8, 1.0), (3, 5, 2.0), (4, 9, 2.0)]
+
+
+def test_tasks_send_no_more_rows_to_the_driver_than_are_drawn(spark):
+    rows = spark.range(0, 20_000, 1, 50).select(F.xxhash64("id").alias("draw"), "id")
+    got = drawn(rows, "draw", 100)
+    assert got.collect() == rows.orderBy("draw").limit(100).collect()
+    assert drawn(rows.limit(30), "draw", 100).count() == 30
+    assert 100 <= rows.filter(F.col("draw") <= got.agg(F.max("draw")).first()[0]).count() <= 200

@@ -34,3 +34,24 @@ def test_rows_that_share_an_identifier_are_told_apart(spark):
     assert sorted(corpus_pipeline.near_duplicates(spark, docs, "").collect()) == [(1, first), (2, other)]
     left = corpus_pipeline.repeated_lines(spark, docs, "").collect()
     assert sum(r["text"].count(first) for r in left) == 1 and (2, other) in left
+
+
+def test_stages_keep_columns_that_share_a_name_with_their_own(spark):
+    rng = random.Random(6)
+    rows = [(i, passage(rng, 12), "aa", f"s{i}", f"p{i}", f"l{i}", f"r{i}", f"d{i}") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string, lang_pred string, n_lines string, n_removed string, document string")
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        assert sorted(tuple(r) for r in stage(spark, docs, "").collect()) == rows, name
+
+
+def test_the_whole_pipeline_places_what_is_left(spark, docs, tokenizers_dir, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizers_dir)
+    rng = random.Random(7)
+    lines = lambda: "\n".join(passage(rng, 1).capitalize() for _ in range(12))
+    first = lines()
+    texts = [first, first, lines(), lines(), None, "", "one two"]
+    rows = spark.createDataFrame([(i, t, "en", 1.5) for i, t in enumerate(texts)], "doc_id long, text string, lang string, score double")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
+    assert sorted(placed["doc_id"]) == [0, 2, 3]
+    assert placed["length"].sum() > 300
