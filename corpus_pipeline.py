@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.llm import jaccard, language, line_dedup, packing, quality
-from barwatch.llm.tables import keep, read_table
+from barwatch.llm.tables import keep, read_table, repeats
 
 #: Near duplicates share this percentage of their five-word shingles.
 NEAR_WORDS, NEAR_PERCENT = 5, 80
@@ -25,14 +25,25 @@ def _with_text(rows: DataFrame, columns: list[str], text: str) -> DataFrame:
     return rows.select(*[new[c].alias(c) if c in new else F.col(c) for c in columns])
 
 
-def _by_row(docs: DataFrame) -> DataFrame:
-    """Documents with a ``doc_id`` that no two rows share, in the order of the given one, which becomes ``given_id``."""
-    rows = docs.withColumnRenamed("doc_id", "given_id").orderBy(F.asc_nulls_last("given_id"))
-    return keep(rows.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
+def _apart(docs: DataFrame, *names: str) -> DataFrame:
+    """Documents whose own columns of these names are set aside, so that a stage can use the names."""
+    return docs.withColumnsRenamed({c: f"given {c}" for c in names if c in docs.columns})
 
 
-def _as_given(rows: DataFrame) -> DataFrame:
-    return rows.drop("doc_id").withColumnRenamed("given_id", "doc_id")
+def _as_given(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own columns, those set aside among them."""
+    return rows.select(*[F.col(f"`given {c}`").alias(c) if f"given {c}" in rows.columns else F.col(c) for c in columns])
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Documents with a ``doc_id`` that no two rows share, in the order of the given one, which is set aside.
+
+    Identifiers that are unique serve as they are; otherwise rows are numbered.
+    """
+    if not repeats(docs, "doc_id"):
+        return docs.withColumn("given doc_id", F.col("doc_id"))
+    rows = _apart(docs, "doc_id").orderBy(F.asc_nulls_last("given doc_id"))
+    return keep(rows.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,9 +58,10 @@ def language_id(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     Those of which no language can be told stay; without a labelled document, that is all.
     """
     field = language.train(docs, F.lit(True))
-    found = language.predict(docs, field, docs.columns)
+    rows = _apart(docs, "lang_pred", "score")
+    found = language.predict(rows, field, rows.columns)
     mixed = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") < language.MIN_SHARE)
-    return found.filter(~mixed).select(*docs.columns)
+    return _as_given(found.filter(~mixed), docs.columns)
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,10 +69,10 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     What is left of a document may be the only copy of a passage that later ones have lost, so it stays however short.
     """
-    rows = _by_row(docs)
-    left = _as_given(line_dedup.remove_repeats(rows, rows.columns))
+    rows = _by_row(_apart(docs, "n_lines", "n_removed"))
+    left = line_dedup.remove_repeats(rows, rows.columns)
     left = left.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
-    return _with_text(left, docs.columns, "text")
+    return _with_text(_as_given(left, docs.columns), docs.columns, "text")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -68,7 +80,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     rows = _by_row(docs)
     groups = jaccard.similar_documents(rows, NEAR_WORDS, NEAR_PERCENT)
     later = groups.filter("doc_id <> component_id").select("doc_id")
-    return _as_given(rows.join(later, "doc_id", "left_anti")).select(*docs.columns)
+    return _as_given(rows.join(later, "doc_id", "left_anti"), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
