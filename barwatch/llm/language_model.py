@@ -1,239 +1,253 @@
-"""Train an n-gram language model on the corpus and score every text with it.
-
-Words are counted over all training texts. N-grams are counted level by level,
-each level only where both shorter n-grams inside were kept, and those that make
-up at least ``MIN_SHARE`` of all words are kept in a trie. So no level can hold
-more than ``1 / MIN_SHARE`` n-grams, however large the corpus, and the trie can be
-sent to every executor. Words too rare for the trie keep their exact counts in a
-table, which the texts that contain them are joined with.
-
-Counts travel as sorted blocks, split by how much text falls into a range, so no
-frequent word gathers in one task. A text is its lower-cased words and an end;
-null and empty texts are an end alone. Repeated rows count and are scored each
-for themselves. Without a training text every word is new. Columns other than
-``doc_id`` and ``text`` are ignored.
+"""Learn an n-gram language model from part of a corpus and score every text with it.
+
+All n-grams count, however rare, so the model grows with the corpus and no machine
+holds it whole. It is spread over parts by context; a context too frequent for one
+part is spread further by the word that follows. Texts are handled in slices of
+about two million words. A slice sends each part the distinct n-grams that belong
+there, with how often they occur in its texts to learn from. The part adds the
+counts up, stores the n-grams in a trie, and answers every slice from it. Answers
+come in the order of the questions, so they need no keys.
+
+Lengths are worked through from one word up. The probability of a word after a
+context is ``(n + prior * p) / (context + prior)``: n and context count the n-gram
+and its context, p is the word's probability after the context without its first
+word. N-grams that cannot have been learned, since a part of them was not, are
+worked out without asking.
+
+A text is its lower-cased words and an end; null and empty texts are an end alone.
+Repeated rows count and are scored each for themselves. Without a text to learn
+from every word is new. An empty table gives no rows. Columns other than ``doc_id``
+and ``text`` are ignored.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import SparkFiles, TaskContext
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwatch.config import prepare_session, run_folder
-from barwatch.llm.ngram_trie import MappedTrie, Trie, open_trie
+from barwatch.config import prepare_session
+from barwatch.llm.ngram_trie import Trie, quantise, restore
 from barwatch.llm.tables import keep, read_table
-from barwatch.llm.words import word_slices
-
-#: Words of the longest n-grams; each level more costs another pass over the texts.
-ORDER = 2
-MIN_SHARE = 5e-7
-#: Words of text whose counts one task adds up.
-RANGE_WORDS = 4_000_000
+from barwatch.llm.words import mix, word_slices
+
+#: Words of the longest n-grams.
+ORDER = 3
+#: Occurrences that the shorter context's probability counts for.
+PRIOR = 20.0
+#: Words of text in a slice, and those whose n-grams one part holds.
+SLICE_WORDS = PART_WORDS = 1 << 21
 END = np.uint64(0x5DEECE66D1234567)
 
+_SLICE = "slice long, n_tokens long, doc_ids array<long>, lengths binary, learns binary, words binary, tokens binary"
+_QUESTIONS = "part long, slice long, columns array<binary>"
+_ANSWERS = "slice long, level int, part long, n_tokens long, n_words long, columns array<binary>"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_BINARIES = pa.list_(pa.binary())
 
-def _tokens(texts):
-    """Word hashes of each slice of texts with an end after every text, and where each text begins."""
-    for part in word_slices(texts):
-        yield part.first, np.insert(part.hashes, part.bounds[1:], END), part.bounds + np.arange(len(part.bounds))
 
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, so that the mostly empty upper bytes compress to nothing."""
+    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
-def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys and the sum of each one's counts."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[begin], np.add.reduceat(counts[order], begin) if len(begin) else counts[:0]
 
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
-def _summed(pieces, limit: int = RANGE_WORDS):
-    """Add up arrays of keys until there are ``limit`` of them, again and again."""
-    held, size = [], 0
-    for keys in pieces:
-        held.append(keys)
-        size += len(keys)
-        if size >= limit:
-            yield np.unique(np.concatenate(held), return_counts=True)
-            held, size = [], 0
-    if size:
-        yield np.unique(np.concatenate(held), return_counts=True)
 
+def _joined(rows: list[list[bytes]], n_columns: int) -> list[np.ndarray]:
+    """Columns of packed numbers, those of all rows one after the other."""
+    return [np.concatenate([np.zeros(0, np.int64), *(_unpack(row[i]) for row in rows)]) for i in range(n_columns)]
 
-def _word_counts(batches):
-    pieces = (hashes for batch in batches for _, hashes, _ in _tokens(batch["text"]))
-    for words, counts in _summed(pieces):
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
+def _slices(batches):
+    """Texts as numbers of words, with the hashes of the words in rising order."""
+    held, size, made = [], 0, TaskContext.get().partitionId() << 32
 
-_open: dict[str, MappedTrie] = {}
+    def row():
+        hashes, lengths, doc_ids, learns = zip(*held)
+        words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+        learns = pa.concat_arrays(learns).fill_null(False).to_numpy(zero_copy_only=False)
+        packed = [_pack(c) for c in (np.concatenate(lengths), learns, np.diff(words.view(np.int64), prepend=0), tokens)]
+        values = [made, len(tokens), pa.concat_arrays(doc_ids).to_pylist(), *packed]
+        kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4]
+        names = ["slice", "n_tokens", "doc_ids", "lengths", "learns", "words", "tokens"]
+        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
 
+    for batch in batches:
+        for part in word_slices(batch["text"]):
+            n = len(part.bounds) - 1
+            held.append((np.insert(part.hashes, part.bounds[1:], END), np.diff(part.bounds) + 1, *(batch[c].slice(part.first, n) for c in ("doc_id", "learns"))))
+            size += len(held[-1][0])
+            if size >= SLICE_WORDS:
+                yield row()
+                held, size, made = [], 0, made + 1
+    if held:
+        yield row()
 
-def _shipped(name: str) -> MappedTrie:
-    if name not in _open:
-        _open.clear()
-        _open[name] = open_trie(SparkFiles.get(name))
-    return _open[name]
 
+def _questions(slice_: int, part: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each part; ``part`` rises."""
+    parts, begin = np.unique(part, return_index=True)
+    rows = [[_pack(c[a:b]) for c in columns] for a, b in zip(begin, [*begin[1:], len(part)])]
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array([slice_] * len(parts), pa.int64()), pa.array(rows, _BINARIES)], ["part", "slice", "columns"])
 
-def ship(spark: SparkSession, trie: Trie) -> str:
-    """Store the trie in the shared folder and have every executor fetch it; returns its name there."""
-    name = f"trie-{uuid.uuid4().hex}.bin"
-    path = f"{run_folder(spark, 'llm', 'language-model')}/{name}"
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
-    data = trie.to_bytes()
-    for at in range(0, len(data), 1 << 23):
-        out.write(data[at : at + (1 << 23)])
-    out.close()
-    spark.sparkContext.addFile(path)
-    return name
 
+def _answers(table: pa.Table, level: int, columns: list[np.ndarray], sizes: list[int], totals: tuple[int, int] = (0, 0)) -> pa.Table:
+    """One row for each slice that asked; the first also carries the part's totals."""
+    ends = np.cumsum(sizes)
+    rows = [[_pack(c[b - n : b]) for c in columns] for b, n in zip(ends, sizes)]
+    first = lambda total: pa.array([total] + [0] * (len(sizes) - 1), pa.int64())
+    arrays = [table["slice"], pa.array([level] * len(sizes), pa.int32()), table["part"], *map(first, totals), pa.array(rows, _BINARIES)]
+    return pa.table(arrays, ["slice", "level", "part", "n_tokens", "n_words", "columns"])
 
-def _planes(values: np.ndarray) -> bytes:
-    """Numbers byte by byte: the mostly empty upper bytes then compress to nothing."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
+def _word_questions(parts: int):
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, tokens = np.cumsum(_unpack(row["words"])).view(np.uint64), _unpack(row["tokens"])
+                learns = np.repeat(_unpack(row["learns"]), _unpack(row["lengths"]))
+                counts = np.bincount(tokens, learns, len(words))
+                part = ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                yield _questions(row["slice"], part, [words.view(np.int64), counts])
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    return run
 
 
-def _ngram_counts(name: str, ranges: int, shares):
-    """Counts of the n-grams one word longer than those in the trie, as sorted blocks by range."""
+def _count_words(parts: int):
+    """How often each word occurs, and a number for it that is the smaller the more frequent the word."""
 
-    def run(batches):
-        trie = _shipped(name)
-        n_words, before, share, words_before = len(trie.words), *shares.value
-
-        def pieces():
-            for batch in batches:
-                for _, hashes, bounds in _tokens(batch["text"]):
-                    levels = trie.nodes(hashes, bounds)
-                    first = np.zeros(len(hashes), bool)
-                    first[bounds[:-1]] = True
-                    both = 1 + np.flatnonzero((levels[-1][:-1] >= 0) & (levels[-1][1:] >= 0) & ~first[1:])
-                    yield levels[-1][both - 1] * n_words + levels[0][both]
-
-        for keys, counts in _summed(pieces()):
-            context, word = np.divmod(keys, n_words)
-            of = np.minimum((ranges * (before[context] + share[context] * words_before[word])).astype(np.int64), ranges - 1)
-            cuts = np.searchsorted(of, np.arange(ranges + 1))
-            rows = [
-                (r, _planes(np.diff(keys[a:b], prepend=0)), _planes(counts[a:b])) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
-            ]
-            if rows:
-                kinds = (pa.int64(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["range", "keys", "counts"])
+    def run(table: pa.Table) -> pa.Table:
+        rows = table["columns"].to_pylist()
+        hashes, counts = _joined(rows, 2)
+        words, of = np.unique(hashes, return_inverse=True)
+        total = np.bincount(of, counts, len(words)).astype(np.int64)
+        number = np.empty(len(words), np.int64)
+        number[np.argsort(-total, kind="stable")] = np.arange(len(words)) * parts + table["part"][0].as_py()
+        return _answers(table, 1, [total[of], number[of]], [len(_unpack(r[0])) for r in rows], (int(total.sum()), int((total > 0).sum())))
 
     return run
 
 
-def _kept(least: int):
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.cumsum(_from_planes(k)) for k in group["keys"]])
-        keys, counts = _add_up(keys, np.concatenate([_from_planes(c) for c in group["counts"]]))
-        return pd.DataFrame({"key": keys[counts >= least], "n": counts[counts >= least]})
+def _count_ngrams(level: int, prior: float):
+    """Add up n-grams, keep those that were learned in a trie, and look every question up there."""
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = table["columns"].to_pylist()
+        counts, context, lower, *path = _joined(rows, 3 + level)
+        order = np.lexsort(path[::-1])
+        new = np.zeros(len(order), bool)
+        new[:1] = True
+        for step in path:
+            new[1:] |= step[order[1:]] != step[order[:-1]]
+        total = np.add.reduceat(counts[order], np.flatnonzero(new))
+        one, total = order[new][total > 0], total[total > 0]
+        smoothed = (total + prior * 10 ** restore(lower[one])) / (context[one] + prior)
+        trie = Trie.build([step[one] for step in path], quantise(np.log10(smoothed))).mapped()
+        at = trie.find(path)
+        hit = at >= 0
+        found, probability = np.zeros((2, len(at)), np.int64)
+        found[hit], probability[hit] = total[at[hit]], trie.probability[at[hit]]
+        return _answers(table, level, [found, probability], [len(_unpack(r[0])) for r in rows])
 
     return run
 
 
-class LanguageModel:
-    """A fitted model: the shipped trie, and the counts of all words."""
-
-    def __init__(self, docs: DataFrame, order: int = ORDER, min_share: float = MIN_SHARE):
-        spark = prepare_session(docs.sparkSession)
-        texts = docs.select(F.col("text").cast("string"))
-        words = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        self.words = keep(words, "word-counts")
-        total = self.words.agg(F.sum("n"), F.count("*")).first()
-        self.n_tokens, self.n_words = total[0] or 0, total[1]
-        self.least = max(1, int(np.ceil(min_share * self.n_tokens)))
-        common = self.words.filter(F.col("n") >= self.least).toPandas()
-        hashes, counts = common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
-        by_hash = np.argsort(hashes)
-        hashes, counts = hashes[by_hash], counts[by_hash]
-        #: Log probabilities of the words in the trie by count alone, in the trie's order.
-        self.common = self.base(counts)
-        trie = Trie(hashes, counts, self.common)
-        self.trie = ship(spark, trie)
-        ranges = max(1, self.n_tokens // RANGE_WORDS)
-        share = counts / max(1, self.n_tokens)
-        words_before = np.cumsum(share) - share
-        for _ in range(1, order):
-            if not len(counts):
-                break
-            mass = counts / counts.sum()
-            shares = spark.sparkContext.broadcast((np.cumsum(mass) - mass, mass, words_before))
-            blocks = texts.mapInArrow(_ngram_counts(self.trie, ranges, shares), "range long, keys binary, counts binary")
-            found = blocks.groupBy("range").applyInPandas(_kept(self.least), "key long, n long").toPandas().sort_values("key")
-            shares.unpersist()
-            counts = found["n"].to_numpy(np.int64)
-            trie.add_level(found["key"].to_numpy(np.int64), counts)
-            self.trie = ship(spark, trie)
-
-    def base(self, counts):
-        """Log probability of a word by its count alone; half a count is added to every word and to a new one."""
-        return np.log10((counts + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
-
-
-def _scores(name: str, base: np.ndarray):
-    def run(batches):
-        trie, base_of = _shipped(name), base.value
-        next_row = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            for first, hashes, bounds in _tokens(batch["text"]):
-                levels = trie.nodes(hashes, bounds)
-                known = levels[0] >= 0
-                add = lambda values: np.add.reduceat(values, bounds[:-1])
-                rare = np.flatnonzero(~known)
-                offsets = np.searchsorted(rare, bounds).astype(np.int32)
-                n = len(bounds) - 1
-                alone = np.where(known, base_of[np.maximum(levels[0], 0)], 0.0) if len(base_of) else np.zeros(len(hashes))
-                columns = {
-                    "row": pa.array(np.arange(next_row, next_row + n)),
-                    "doc_id": batch["doc_id"].slice(first, n),
-                    "n_tokens": pa.array(np.diff(bounds)),
-                    "n_known": pa.array(add(known.astype(np.int64))),
-                    "base_score": pa.array(add(alone)),
-                    "score": pa.array(add(trie.score(levels, bounds))),
-                    "rare": pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[rare].view(np.int64))),
-                }
-                next_row += n
-                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+class _Scored:
+    """A slice with the answers so far: the log probability of every word, and what to ask next."""
+
+    def __init__(self, texts: pa.Table, answers: pa.Table, model: dict):
+        self.row = texts.to_pylist()[0]
+        told = {}
+        for answer in sorted(answers.to_pylist(), key=lambda a: a["part"]):
+            told.setdefault(answer["level"], []).append(answer["columns"])
+        self.tokens, self.lengths = _unpack(self.row["tokens"]), _unpack(self.row["lengths"])
+        self.begin = np.cumsum(self.lengths) - self.lengths
+        place = np.arange(len(self.tokens)) - np.repeat(self.begin, self.lengths)
+        learns = np.repeat(_unpack(self.row["learns"]), self.lengths)
+        self.counts, numbers = _joined(told[1], 2)
+        self.base = np.log10((self.counts + 0.5) / (model["n_tokens"] + 0.5 * (model["n_words"] + 1)))
+        self.score = self.base[self.tokens]
+        # The n-gram that ends at each word, and how often each n-gram was learned.
+        gram, learned = self.tokens, self.counts
+        for k in range(2, model["level"] + 1):
+            at = np.flatnonzero(place >= k - 1)
+            keys, of = np.unique(gram[at - 1] * len(numbers) + self.tokens[at], return_inverse=True)
+            one = np.zeros(len(keys), np.int64)
+            one[of] = at
+            context, lower = learned[gram[one - 1]], self.score[one]
+            ask = np.flatnonzero((context > 0) & (learned[gram[one]] > 0))
+            path = [numbers[self.tokens[one[ask] - back]] for back in (*range(1, k), 0)]
+            part = self._part(path, context[ask], model)
+            order = np.lexsort((*path[::-1], part))
+            ask = ask[order]
+            if k not in told and k == model["level"] and model["asks"]:
+                counts = np.bincount(of, learns[at], len(keys))
+                self.part, self.columns = part[order], [counts[ask], context[ask], quantise(lower[ask]), *(step[order] for step in path)]
+                return
+            learned, score = np.zeros(len(keys), np.int64), lower + np.log10(model["prior"] / (context + model["prior"]))
+            learned[ask], probability = _joined(told.get(k, []), 2)
+            known = learned[ask] > 0
+            score[ask[known]] = restore(probability[known])
+            self.score[at] = score[of]
+            gram = np.zeros(len(self.tokens), np.int64)
+            gram[at] = of
+
+    @staticmethod
+    def _part(path: list[np.ndarray], context: np.ndarray, model: dict) -> np.ndarray:
+        """By context, and by the last word too where the context alone would fill more than one part."""
+        *before, word = (step.astype(np.uint64) for step in path)
+        of_context = reduce(lambda h, step: mix(h + step + np.uint64(1)), before, np.zeros(len(word), np.uint64))
+        spread = (1 + 2 * context // model["part_words"]).astype(np.uint64)
+        return (((of_context >> np.uint64(8)) + mix(word + np.uint64(1)) % spread) % np.uint64(model["parts"])).astype(np.int64)
+
+
+def _ngram_questions(model: dict):
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        asked = _Scored(texts, answers, model)
+        return pa.Table.from_batches([_questions(asked.row["slice"], asked.part, asked.columns)])
+
+    return run
+
+
+def _scores(model: dict):
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        done = _Scored(texts, answers, model)
+        add = lambda values: pa.array(np.add.reduceat(values, done.begin))
+        known = (done.counts > 0).astype(np.int64)[done.tokens]
+        columns = [pa.array(done.row["doc_ids"], pa.int64()), pa.array(done.lengths), add(known), add(done.base[done.tokens]), add(done.score)]
+        return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, token counts, and the log10 probability of each text by word counts alone and by the model."""
-    spark = docs.sparkSession
-    base = spark.sparkContext.broadcast(model.common)
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = rows.mapInArrow(
-        _scores(model.trie, base),
-        "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>",
-    )
-    rows = keep(rows, "text-scores")
-    rare = rows.select("row", F.explode("rare").alias("word")).join(model.words, "word", "left")
-    count = F.coalesce("n", F.lit(0))
-    alone = F.log10((count + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
-    rare = rare.groupBy("row").agg(F.sum(alone).alias("rare_score"), F.count("n").alias("rare_known"))
-    rest = F.coalesce("rare_score", F.lit(0.0))
-    return rows.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + rest).alias("base_score"),
-        (F.col("score") + rest).alias("score"),
-    )
+def score_documents(docs: DataFrame, learns: Column, order: int = ORDER, prior: float = PRIOR, part_words: int = PART_WORDS) -> DataFrame:
+    """Score all texts with a model of those for which ``learns`` is true.
+
+    Returns ``doc_id``, token counts, the words that the model learned from, and the
+    log10 probability of each text by word counts alone and by the model.
+    """
+    prepare_session(docs.sparkSession)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), learns.cast("boolean").alias("learns"))
+    slices = keep(rows.mapInArrow(_slices, _SLICE), "text-slices")
+    parts = 1 + (slices.agg(F.sum("n_tokens")).first()[0] or 0) // part_words
+    words = slices.mapInArrow(_word_questions(parts), _QUESTIONS).groupBy("part").applyInArrow(_count_words(parts), _ANSWERS)
+    answers = keep(words, "word-answers")
+    total = answers.agg(F.sum("n_tokens"), F.sum("n_words")).first()
+    model = {"n_tokens": total[0] or 0, "n_words": total[1] or 0, "parts": parts, "part_words": part_words, "prior": prior}
+    texts = slices.drop("words").groupBy("slice")
+    for level in range(2, order + 1):
+        asked = texts.cogroup(answers.groupBy("slice")).applyInArrow(_ngram_questions(model | {"level": level, "asks": True}), _QUESTIONS)
+        answers = answers.unionByName(keep(asked.groupBy("part").applyInArrow(_count_ngrams(level, prior), _ANSWERS), "ngram-answers"))
+    scored = texts.cogroup(answers.groupBy("slice")).applyInArrow(_scores(model | {"level": order, "asks": False}), _SCORES)
+    return scored.withColumn("train_tokens", F.lit(model["n_tokens"]).cast("long"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -244,13 +258,5 @@ def held_out(doc_id: Column) -> Column:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model trained on four fifths of them."""
     docs = read_table(spark, tables_dir, "documents")
-    model = LanguageModel(docs.filter(~held_out(F.col("doc_id"))))
-    return score_documents(docs, model).select(
-        "doc_id",
-        held_out(F.col("doc_id")).alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-    )
+    scored = score_documents(docs, ~held_out(F.col("doc_id")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,12 +1,12 @@
 """A compact n-gram trie in memory-mapped levels.
 
-Level k holds the n-grams of k words, each below the node of its first k - 1.
-The children of a node stand together, ordered by word, so two monotone
-sequences describe a level: pointers to where each node's children begin, and
-the children's word numbers, made to rise throughout by adding the last value of
-the node before. Both are stored in Elias-Fano form. A child is found by a
-successor search for its word relative to its context. Log probabilities and
-back-off weights are quantised to 16 bits.
+An n-gram is stored as a path: the words before its last one, nearest first, and
+then the last word. The children of a node stand together, ordered by word, so
+two monotone sequences describe a level: pointers to where each node's children
+begin, and the children's word numbers, made to rise throughout by adding the
+last value of the node before. Both are stored in Elias-Fano form, and so are the
+words themselves. A child is found by a successor search for its word relative to
+its context. Log probabilities are quantised to 16 bits.
 
 All queries take arrays and are answered without a Python loop over elements.
 """
@@ -14,6 +14,7 @@ All queries take arrays and are answered without a Python loop over elements.
 from __future__ import annotations
 
 import json
+import tempfile
 
 import numpy as np
 
@@ -106,132 +107,74 @@ class EliasFano:
         return found
 
 
-def hash_index(words: np.ndarray) -> np.ndarray:
-    """Where the hashes with each value of the upper bits begin among sorted hashes; as many values as words."""
-    bits = max(1, len(words).bit_length())
-    return np.append(np.searchsorted(words, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)), len(words)).astype(np.uint32)
+class Trie:
+    """Quantised log probabilities of n-grams of one length."""
 
+    def __init__(self, arrays: dict[str, np.ndarray], low_bits: dict[str, int]):
+        self.arrays, self.low_bits = arrays, low_bits
+        self.probability = arrays["probability"]
+        sequence = lambda name: EliasFano({p: arrays[f"{name}.{p}"] for p in EliasFano.PARTS}, low_bits[name])
+        self._words = sequence("words")
+        self._levels = [(sequence(f"pointers{k}"), sequence(f"children{k}")) for k in range(len(low_bits) // 2)]
 
-class Trie:
-    """Probabilities of word sequences; words are known by their hashes."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, log_probability: np.ndarray):
-        self.words = words
-        self.order = 1
-        self.arrays: dict[str, np.ndarray] = {"words": words, "index": hash_index(words), "probability1": quantise(log_probability)}
-        self.low_bits: dict[str, int] = {}
-        # Only needed while levels are added.
-        self._counts, self._exact = counts, 10**log_probability
-        self._suffix = np.zeros(len(words), np.int64)
-        self._keys = np.arange(len(words))
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray, discount: float = 0.5) -> None:
-        """Add n-grams one word longer.
-
-        ``keys`` are sorted and hold context node * number of words + word;
-        absolute discounting leaves the rest of a context's probability to the
-        n-grams without their first word.
-        """
-        n_words, k = len(self.words), self.order + 1
-        context, word = np.divmod(keys, max(1, n_words))
-        share = (counts - discount) / self._counts[context]
-        rest = np.maximum(1 - np.bincount(context, share, len(self._counts)), 1e-12)
-        suffix = word if k == 2 else np.searchsorted(self._keys, self._suffix[context] * n_words + word)
-        exact = share + rest[context] * self._exact[suffix]
-        self.arrays[f"backoff{k - 1}"] = quantise(np.log10(rest))
-        self.arrays[f"probability{k}"] = quantise(np.log10(exact))
-        begin = np.searchsorted(context, np.arange(len(self._counts) + 1))
-        last = np.zeros(len(self._counts) + 1, np.int64)
-        filled = begin[1:] > begin[:-1]
-        last[1:][filled] = word[begin[1:][filled] - 1] + 1
-        relative = word + np.cumsum(last)[context]
-        for name, sequence in ((f"pointers{k}", begin), (f"children{k}", relative)):
-            coded = EliasFano.encode(sequence)
-            self.low_bits[name] = coded.low_bits
-            self.arrays |= {f"{name}.{part}": getattr(coded, part) for part in EliasFano.PARTS}
-        self._counts, self._exact, self._suffix, self._keys, self.order = counts, exact, suffix, keys, k
+    @classmethod
+    def build(cls, path: list[np.ndarray], probability: np.ndarray) -> Trie:
+        """From distinct n-grams in rising order, given as one array of word numbers for each step of their paths."""
+        words = np.unique(np.concatenate(path))
+        sequences, parent, new = {"words": words}, np.zeros(len(path[0]), np.int64), np.zeros(len(path[0]), bool)
+        new[:1] = True
+        parents = 1
+        for k, step in enumerate(path):
+            number = np.searchsorted(words, step)
+            new[1:] |= number[1:] != number[:-1]
+            above, below = parent[new], number[new]
+            begin = np.searchsorted(above, np.arange(parents + 1))
+            # Every node but the root of an empty trie has children.
+            last = np.append(0, below[begin[1:] - 1] + 1) if len(below) else np.zeros(2, np.int64)
+            sequences |= {f"pointers{k}": begin, f"children{k}": below + np.cumsum(last)[above]}
+            parent, parents = np.cumsum(new) - 1, len(below)
+        coded = {name: EliasFano.encode(values) for name, values in sequences.items()}
+        arrays = {f"{name}.{part}": getattr(c, part) for name, c in coded.items() for part in EliasFano.PARTS}
+        return cls(arrays | {"probability": probability}, {name: c.low_bits for name, c in coded.items()})
+
+    def find(self, path: list[np.ndarray]) -> np.ndarray:
+        """The place of each n-gram among those of the trie, or -1."""
+        found, ask, node = np.full(len(path[0]), -1), np.arange(len(path[0])), np.zeros(len(path[0]), np.int64)
+        for (pointers, children), step in zip(self._levels, path):
+            word = self._words.find(step[ask])
+            ask, node, word = ask[word >= 0], node[word >= 0], word[word >= 0]
+            if not len(ask):
+                return found
+            begin, end = pointers[node], pointers[node + 1]
+            base = np.where(begin > 0, children[np.maximum(begin - 1, 0)] + 1, 0)
+            node = children.find(base + word)
+            hit = (node >= begin) & (node < end)
+            ask, node = ask[hit], node[hit]
+        found[ask] = node
+        return found
 
     def to_bytes(self) -> bytes:
-        """All levels as one block that ``open_trie`` can map."""
+        """All levels as one block that ``open_trie`` can read."""
         places, at = {}, 0
         for name, array in self.arrays.items():
             places[name] = [at, len(array), array.dtype.str]
             at += -(-array.nbytes // 64) * 64
-        head = json.dumps({"order": self.order, "low_bits": self.low_bits, "arrays": places}).encode()
+        head = json.dumps({"low_bits": self.low_bits, "arrays": places}).encode()
         head += b" " * (-(len(head) + 8) % 64)
         body = [np.ascontiguousarray(a).tobytes().ljust(-(-a.nbytes // 64) * 64, b"\0") for a in self.arrays.values()]
         return len(head).to_bytes(8, "little") + head + b"".join(body)
 
+    def mapped(self) -> Trie:
+        """The same trie in a file without a name, which goes with the last use of it."""
+        with tempfile.TemporaryFile() as file:
+            file.write(self.to_bytes())
+            file.flush()
+            return open_trie(np.memmap(file, np.uint8, "r"))
 
-class MappedTrie:
-    """A trie read from a memory-mapped file."""
-
-    def __init__(self, data: np.ndarray):
-        size = 8 + int.from_bytes(data[:8].tobytes(), "little")
-        head = json.loads(data[8:size].tobytes())
-        views = {
-            name: data[size + at : size + at + n * np.dtype(kind).itemsize].view(kind) for name, (at, n, kind) in head["arrays"].items()
-        }
-        self.order, self.words, self._index = head["order"], views["words"], views["index"]
-        self.probability = {k: views[f"probability{k}"] for k in range(1, self.order + 1)}
-        self.backoff = {k: views[f"backoff{k}"] for k in range(1, self.order)}
-        sequence = lambda name: EliasFano({p: views[f"{name}.{p}"] for p in EliasFano.PARTS}, head["low_bits"][name])
-        self._pointers = {k: sequence(f"pointers{k}") for k in range(2, self.order + 1)}
-        self._children = {k: sequence(f"children{k}") for k in range(2, self.order + 1)}
-
-    def _child(self, k: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Nodes at level k below the given ones, or -1."""
-        found = np.full(len(context), -1)
-        contexts, of = np.unique(context, return_inverse=True)
-        begin, end = self._pointers[k][contexts], self._pointers[k][contexts + 1]
-        base = np.where(begin > 0, self._children[k][np.maximum(begin - 1, 0)] + 1, 0) if len(contexts) else begin
-        ask = np.flatnonzero((end > begin)[of])
-        of = of[ask]
-        at = self._children[k].find(base[of] + word[ask])
-        found[ask] = np.where(at < end[of], at, -1)
-        return found
-
-    def word_numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each word, or -1."""
-        bits = (len(self._index) - 1).bit_length() - 1
-        slot = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-        at, end = self._index[slot].astype(np.int64), self._index[slot + 1]
-        found, ask = np.full(len(hashes), -1), np.flatnonzero(at < end)
-        at, end = at[ask], end[ask]
-        while len(ask):
-            same = self.words[at] == hashes[ask]
-            found[ask[same]] = at[same]
-            on = ~same & (at + 1 < end)
-            ask, at, end = ask[on], at[on] + 1, end[on]
-        return found
 
-    def nodes(self, hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-        """For each length, the node of the n-gram that ends at each word, or -1; n-grams stay within their text."""
-        word = self.word_numbers(hashes)
-        first = np.zeros(len(hashes) + 1, bool)
-        first[bounds] = True
-        levels = [word]
-        for k in range(2, self.order + 1):
-            node = np.full(len(hashes), -1)
-            ask = 1 + np.flatnonzero((levels[-1][:-1] >= 0) & (levels[-1][1:] >= 0) & ~first[1 : len(hashes)])
-            node[ask] = self._child(k, levels[-1][ask - 1], word[ask])
-            levels.append(node)
-        return levels
-
-    def score(self, levels: list[np.ndarray], bounds: np.ndarray) -> np.ndarray:
-        """Log probability of each word in its context; for a word that is not in the trie, of its contexts' back-off alone."""
-        total, found = np.zeros(len(levels[0])), np.zeros(len(levels[0]), bool)
-        first = np.zeros(len(total) + 1, bool)
-        first[bounds] = True
-        for k in range(self.order, 0, -1):
-            hit = np.flatnonzero((levels[k - 1] >= 0) & ~found)
-            total[hit] += restore(self.probability[k][levels[k - 1][hit]])
-            found[hit] = True
-            if k > 1:
-                rest = 1 + np.flatnonzero(~found[1:] & ~first[1 : len(total)] & (levels[k - 2][:-1] >= 0))
-                total[rest] += restore(self.backoff[k - 1][levels[k - 2][rest - 1]])
-        return total
-
-
-def open_trie(path: str) -> MappedTrie:
-    return MappedTrie(np.memmap(path, np.uint8, "r"))
+def open_trie(data: np.ndarray) -> Trie:
+    """A trie over the bytes of ``to_bytes``, none of which are copied."""
+    size = 8 + int.from_bytes(data[:8].tobytes(), "little")
+    head = json.loads(data[8:size].tobytes())
+    view = lambda at, n, kind: data[size + at : size + at + n * np.dtype(kind).itemsize].view(kind)
+    return Trie({name: view(*place) for name, place in head["arrays"].items()}, head["low_bits"])

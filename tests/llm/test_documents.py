@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from barwatch.llm import jaccard, language, language_model, license_scan, line_dedup, nearest, quality, sharding
+from barwatch.llm import jaccard, language, language_model, license_scan, line_dedup, nearest, ngram_trie, quality, sharding
 from barwatch.llm.tables import drawn
 from barwatch.llm.words import word_slices
 
@@ -154,32 +154,42 @@ def test_copies_in_very_short_lines_go(spark):
 
 
 def test_model_scores_equal_brute_force(docs, rows, no_docs):
+    learned = [r[0] % 4 > 0 for r in rows]
     texts = [WORD(_lower(r[1])) + [None] for r in rows]
-    counts = {k: Counter(tuple(t[i : i + k]) for t in texts for i in range(len(t) - k + 1)) for k in (1, 2, 3)}
+    counts = {k: Counter(tuple(t[i : i + k]) for t, of in zip(texts, learned) if of for i in range(len(t) - k + 1)) for k in (1, 2, 3)}
     total, distinct = sum(counts[1].values()), len(counts[1])
-    after = {}
-    for k in (2, 3):
-        for gram, n in counts[k].items():
-            after.setdefault(gram[:-1], []).append(n - 0.5)
+    prior = language_model.PRIOR
 
     def chance(context, word):
         if not context:
             return (counts[1][(word,)] + 0.5) / (total + 0.5 * (distinct + 1))
-        below = chance(context[1:], word)
-        if context not in after:
-            return below
         seen = counts[len(context)][context]
-        return max(counts[len(context) + 1][(*context, word)] - 0.5, 0) / seen + (1 - sum(after[context]) / seen) * below
-
-    model = language_model.LanguageModel(docs, order=3)
-    got = {r["doc_id"]: r for r in language_model.score_documents(docs, model).collect()}
-    for (doc_id, *_), words in zip(rows, texts):
-        expected = sum(math.log10(chance(tuple(words[max(0, i - 2) : i]), w)) for i, w in enumerate(words))
-        assert abs(got[doc_id]["score"] - expected) < 2e-4 * len(words)
-        assert got[doc_id]["n_tokens"] == got[doc_id]["n_known"] == len(words)
-    assert language_model.score_documents(no_docs, model).count() == 0
-    untrained = language_model.LanguageModel(no_docs)
-    assert language_model.score_documents(docs, untrained).agg(F.sum("n_known")).first()[0] == 0
+        return (counts[len(context) + 1][(*context, word)] + prior * chance(context[1:], word)) / (seen + prior)
+
+    # Every length of n-gram is rounded once.
+    step = 3 * 0.5 / ngram_trie.LOG_STEPS
+    expected = [sum(math.log10(chance(tuple(words[max(0, i - 2) : i]), w)) for i, w in enumerate(words)) for words in texts]
+    for part_words in (language_model.PART_WORDS, 500):
+        got = {r["doc_id"]: r for r in language_model.score_documents(docs, F.col("doc_id") % 4 > 0, part_words=part_words).collect()}
+        assert len(got) == len(rows)
+        for (doc_id, *_), words, score in zip(rows, texts, expected):
+            assert abs(got[doc_id]["score"] - score) < step * len(words)
+            assert abs(got[doc_id]["base_score"] - sum(math.log10(chance((), w)) for w in words)) < 1e-6
+            assert got[doc_id]["n_tokens"] == len(words) and got[doc_id]["train_tokens"] == total
+            assert got[doc_id]["n_known"] == sum(counts[1][(w,)] > 0 for w in words)
+    assert language_model.score_documents(no_docs, F.lit(True)).count() == 0
+    assert language_model.score_documents(docs, F.lit(False)).agg(F.sum("n_known")).first()[0] == 0
+
+
+def test_the_trie_finds_all_of_its_ngrams_and_no_others():
+    draw = np.random.default_rng(3)
+    for n, words in ((0, 5), (1, 1), (400, 9), (5000, 70_000)):
+        grams = np.unique(draw.integers(0, words, (n, 3)) ** 2, axis=0).reshape(-1, 3)
+        trie = ngram_trie.Trie.build(list(grams.T), np.arange(len(grams)).astype(np.uint16)).mapped()
+        assert trie.find(list(grams.T)).tolist() == list(range(len(grams)))
+        others = draw.integers(0, words + 3, (3000, 3)) ** 2
+        place = {tuple(g): i for i, g in enumerate(grams.tolist())}
+        assert trie.find(list(others.T)).tolist() == [place.get(tuple(g), -1) for g in others.tolist()]
 
 
 def test_notices_are_told_apart(spark, no_docs):
