@@ -53,12 +53,18 @@ _BINARIES = pa.list_(pa.binary())
 
 def _pack(values: np.ndarray) -> bytes:
     """Numbers byte by byte, so that the mostly empty upper bytes compress to nothing."""
-    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    values = values.astype("<i8")
+    low, high = (int(values.min()), int(values.max())) if len(values) else (0, 0)
+    width = 8 if low < 0 else max(1, -(-high.bit_length() // 8))
+    planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(memoryview(data)[1:]), np.uint8).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : data[0]] = planes.T
+    return values.view("<i8").ravel()
 
 
 def _joined(rows: list[list[bytes]], n_columns: int) -> list[np.ndarray]:
@@ -137,7 +143,7 @@ def _count_words(parts: int):
 
 
 def _count_ngrams(level: int, prior: float):
-    """Add up n-grams, keep those that were learned in a trie, and look every question up there."""
+    """Add up n-grams, keep those that were learned in a trie, and answer every question from it."""
 
     def run(table: pa.Table) -> pa.Table:
         rows = table["columns"].to_pylist()
@@ -147,11 +153,12 @@ def _count_ngrams(level: int, prior: float):
         new[:1] = True
         for step in path:
             new[1:] |= step[order[1:]] != step[order[:-1]]
-        total = np.add.reduceat(counts[order], np.flatnonzero(new))
-        one, total = order[new][total > 0], total[total > 0]
+        asked, total = order[new], np.add.reduceat(counts[order], np.flatnonzero(new))
+        one, total = asked[total > 0], total[total > 0]
         smoothed = (total + prior * 10 ** restore(lower[one])) / (context[one] + prior)
         trie = Trie.build([step[one] for step in path], quantise(np.log10(smoothed))).mapped()
-        at = trie.find(path)
+        at = np.empty(len(order), np.int64)
+        at[order] = trie.find([step[asked] for step in path])[np.cumsum(new) - 1]
         hit = at >= 0
         found, probability = np.zeros((2, len(at)), np.int64)
         found[hit], probability[hit] = total[at[hit]], trie.probability[at[hit]]

@@ -4,8 +4,7 @@ An n-gram is stored as a path: the words before its last one, nearest first, and
 then the last word. The children of a node stand together, ordered by word, so
 two monotone sequences describe a level: pointers to where each node's children
 begin, and the children's word numbers, made to rise throughout by adding the
-last value of the node before. Both are stored in Elias-Fano form, and so are the
-words themselves. A child is found by a successor search for its word relative to
+last value of the node before. Both are stored in Elias-Fano form. A child is found by a successor search for its word relative to
 its context. Log probabilities are quantised to 16 bits.
 
 All queries take arrays and are answered without a Python loop over elements.
@@ -107,6 +106,11 @@ class EliasFano:
         return found
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before."""
+    return np.append(True, values[1:] != values[:-1])
+
+
 class Trie:
     """Quantised log probabilities of n-grams of one length."""
 
@@ -114,14 +118,14 @@ class Trie:
         self.arrays, self.low_bits = arrays, low_bits
         self.probability = arrays["probability"]
         sequence = lambda name: EliasFano({p: arrays[f"{name}.{p}"] for p in EliasFano.PARTS}, low_bits[name])
-        self._words = sequence("words")
+        self._words = arrays["words"]
         self._levels = [(sequence(f"pointers{k}"), sequence(f"children{k}")) for k in range(len(low_bits) // 2)]
 
     @classmethod
     def build(cls, path: list[np.ndarray], probability: np.ndarray) -> Trie:
         """From distinct n-grams in rising order, given as one array of word numbers for each step of their paths."""
         words = np.unique(np.concatenate(path))
-        sequences, parent, new = {"words": words}, np.zeros(len(path[0]), np.int64), np.zeros(len(path[0]), bool)
+        sequences, parent, new = {}, np.zeros(len(path[0]), np.int64), np.zeros(len(path[0]), bool)
         new[:1] = True
         parents = 1
         for k, step in enumerate(path):
@@ -135,20 +139,26 @@ class Trie:
             parent, parents = np.cumsum(new) - 1, len(below)
         coded = {name: EliasFano.encode(values) for name, values in sequences.items()}
         arrays = {f"{name}.{part}": getattr(c, part) for name, c in coded.items() for part in EliasFano.PARTS}
-        return cls(arrays | {"probability": probability}, {name: c.low_bits for name, c in coded.items()})
+        return cls(arrays | {"words": words, "probability": probability}, {name: c.low_bits for name, c in coded.items()})
 
     def find(self, path: list[np.ndarray]) -> np.ndarray:
-        """The place of each n-gram among those of the trie, or -1."""
+        """The place of each n-gram among those of the trie, or -1; fastest if those with a context in common stand together."""
         found, ask, node = np.full(len(path[0]), -1), np.arange(len(path[0])), np.zeros(len(path[0]), np.int64)
         for (pointers, children), step in zip(self._levels, path):
-            word = self._words.find(step[ask])
-            ask, node, word = ask[word >= 0], node[word >= 0], word[word >= 0]
+            number = np.searchsorted(self._words, step[ask])
+            known = number < len(self._words)
+            known[known] = self._words[number[known]] == step[ask[known]]
+            ask, node, number = ask[known], node[known], number[known]
             if not len(ask):
                 return found
-            begin, end = pointers[node], pointers[node + 1]
+            new = _changes(node)
+            context, of = node[new], np.cumsum(new) - 1
+            begin, end = pointers[context], pointers[context + 1]
             base = np.where(begin > 0, children[np.maximum(begin - 1, 0)] + 1, 0)
-            node = children.find(base + word)
-            hit = (node >= begin) & (node < end)
+            value = base[of] + number
+            new = _changes(value)
+            node = children.find(value[new])[np.cumsum(new) - 1]
+            hit = (node >= begin[of]) & (node < end[of])
             ask, node = ask[hit], node[hit]
         found[ask] = node
         return found
