@@ -45,15 +45,15 @@ MAX_REMEMBERED = 800_000
 class _State:
     """What follows from the last sure token and the bytes since; ``next`` fills as bytes are met."""
 
-    __slots__ = ("token", "pending", "ends", "open", "next")
+    __slots__ = ("token", "pending", "ends", "begun", "next")
 
-    def __init__(self, token: int, pending: bytes, ends: tuple, open_: list):
+    def __init__(self, token: int, pending: bytes, ends: tuple, begun: bytes):
         self.token = token
         self.pending = pending
         #: For each pending position: the token ending there and the position where it starts.
         self.ends = ends
-        #: Positions where a longer token may have begun, each with its node in the tree of tokens.
-        self.open = open_
+        #: The most bytes at the end with which a longer token may have begun.
+        self.begun = begun
         self.next: dict[int, tuple[tuple[int, ...], _State]] = {}
 
 
@@ -64,12 +64,8 @@ class ByteTokens:
         self.ranks = ranks
         self.bytes_of = {i: b for b, i in ranks.items()}
         self._split = regex.compile(split).findall
-        self._tree: dict = {}
-        for token, rank in ranks.items():
-            node = self._tree
-            for byte in token:
-                node = node.setdefault(byte, {})
-            node[-1] = rank
+        self._beginnings = {token[:i] for token in ranks for i in range(len(token))}
+        self._endings: dict[bytes, tuple] = {}
         self._follows: dict[tuple[int, int], bool] = {}
         self._edges: dict[int, tuple[list, list]] = {}
         self._restart()
@@ -78,7 +74,7 @@ class ByteTokens:
 
     def _restart(self) -> None:
         self._states: dict[tuple[int, bytes], _State] = {}
-        self._start = _State(-1, b"", (), [(0, self._tree)])
+        self._start = _State(-1, b"", (), b"")
 
     def merge(self, text: bytes, until: int = 1) -> list[bytes]:
         """Parts of a short byte string by the definition: merge the lowest-ranked pair until none is left."""
@@ -122,45 +118,46 @@ class ByteTokens:
             else:
                 j += 1
 
+    def _ending(self, text: bytes) -> tuple[list[tuple[int, int]], list[int], bytes]:
+        """Tokens at the end of ``text`` with their lengths, lengths with which a longer one may have begun, and the longest of these."""
+        if len(self._endings) >= MAX_REMEMBERED:
+            self._endings.clear()
+        ends = [text[i:] for i in range(len(text) + 1)]
+        begun = [end for end in ends if end in self._beginnings]
+        found = self._endings[text] = [(self.ranks[e], len(e)) for e in ends if e in self.ranks], [len(e) for e in begun], begun[0]
+        return found
+
     def _step(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
-        ends, tree, end, open_ = state.ends, self._tree, None, []
-        for start, node in state.open:
-            node = node.get(byte)
-            if node is None:
-                continue
-            token = node.get(-1)
-            if token is None:
-                open_.append((start, node))
-                continue
-            if end is None:
-                last = ends[start - 1][0] if start else state.token
-                fits = last < 0 or self._follows.get((last, token))
-                if fits is None:
-                    if len(self._follows) >= MAX_REMEMBERED:
-                        self._follows.clear()
-                    fits = self._follows[last, token] = self.may_follow(last, token)
-                if fits:
-                    end = token, start
-            if len(node) > 1:
-                open_.append((start, node))
-        if end is None:
+        ends, text = state.ends, state.begun + bytes((byte,))
+        tokens, open_, begun = self._endings.get(text) or self._ending(text)
+        n = len(ends) + 1
+        for token, length in tokens:
+            start = n - length
+            last = ends[start - 1][0] if start else state.token
+            fits = last < 0 or self._follows.get((last, token))
+            if fits is None:
+                if len(self._follows) >= MAX_REMEMBERED:
+                    self._follows.clear()
+                fits = self._follows[last, token] = self.may_follow(last, token)
+            if fits:
+                ends += ((token, start),)
+                break
+        else:
             raise ValueError("the vocabulary does not cover this byte")
-        ends += (end,)
-        open_.append((len(ends), tree))
         # Sure is the last boundary on the way to every position from which the text may go on.
-        sure = open_[0][0]
-        if sure:
-            ways = {start for start, _ in open_}
-            while len(ways) > 1:
-                furthest = max(ways)
-                ways.remove(furthest)
-                ways.add(ends[furthest - 1][1])
-            sure = ways.pop()
+        sure = n - open_[0]
+        for length in open_:
+            way = n - length
+            while sure and way != sure:
+                if way > sure:
+                    way = ends[way - 1][1]
+                else:
+                    sure = ends[sure - 1][1]
         pending = state.pending + bytes((byte,))
         if not sure:
             key = state.token, pending
             if key not in self._states:
-                self._states[key] = _State(*key, ends, open_)
+                self._states[key] = _State(*key, ends, begun)
             return (), self._states[key]
         emitted, at = [], sure
         while at:
@@ -170,7 +167,7 @@ class ByteTokens:
         if key not in self._states:
             # Positions that the sure boundary has overtaken can no longer matter.
             rest = tuple([(token, start - sure) for token, start in ends[sure:]])
-            self._states[key] = _State(*key, rest, [(start - sure, node) for start, node in open_])
+            self._states[key] = _State(*key, rest, begun)
         return tuple(emitted[::-1]), self._states[key]
 
     def transduce(self, text: Iterable[int]) -> Iterator[int]:
