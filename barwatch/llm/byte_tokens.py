@@ -20,10 +20,12 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import os
 from array import array
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import regex
@@ -68,12 +70,16 @@ class ByteTokens:
         self._endings: dict[bytes, tuple] = {}
         self._follows: dict[tuple[int, int], bool] = {}
         self._edges: dict[int, tuple[list, list]] = {}
+        self._states: dict[tuple[int, bytes], _State] = {}
         self._restart()
         self._words: dict[str, bytes] = {}
         self._chunks: dict[str, bytes] = {}
 
     def _restart(self) -> None:
-        self._states: dict[tuple[int, bytes], _State] = {}
+        # States can lead back to themselves; without their transitions they are freed at once.
+        for state in self._states.values():
+            state.next.clear()
+        self._states.clear()
         self._start = _State(-1, b"", (), b"")
 
     def merge(self, text: bytes, until: int = 1) -> list[bytes]:
@@ -146,7 +152,7 @@ class ByteTokens:
             raise ValueError("the vocabulary does not cover this byte")
         # Sure is the last boundary on the way to every position from which the text may go on.
         sure = n - open_[0]
-        for length in open_:
+        for length in open_ if sure else ():
             way = n - length
             while sure and way != sure:
                 if way > sure:
@@ -156,19 +162,21 @@ class ByteTokens:
         pending = state.pending + bytes((byte,))
         if not sure:
             key = state.token, pending
-            if key not in self._states:
-                self._states[key] = _State(*key, ends, begun)
-            return (), self._states[key]
+            after = self._states.get(key)
+            if after is None:
+                after = self._states[key] = _State(*key, ends, begun)
+            return (), after
         emitted, at = [], sure
         while at:
             token, at = ends[at - 1]
             emitted.append(token)
         key = emitted[0], pending[sure:]
-        if key not in self._states:
+        after = self._states.get(key)
+        if after is None:
             # Positions that the sure boundary has overtaken can no longer matter.
             rest = tuple([(token, start - sure) for token, start in ends[sure:]])
-            self._states[key] = _State(*key, rest, begun)
-        return tuple(emitted[::-1]), self._states[key]
+            after = self._states[key] = _State(*key, rest, begun)
+        return tuple(emitted[::-1]), after
 
     def transduce(self, text: Iterable[int]) -> Iterator[int]:
         """Tokens of one split piece, given as bytes, each emitted as soon as it is sure."""
@@ -180,9 +188,10 @@ class ByteTokens:
             if step[0]:
                 yield from step[0]
             state = step[1]
-        rest, at = [], len(state.ends)
+        ends = state.ends
+        rest, at = [], len(ends)
         while at > 0:
-            token, at = state.ends[at - 1]
+            token, at = ends[at - 1]
             rest.append(token)
         yield from reversed(rest)
 
@@ -242,6 +251,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+@contextmanager
+def _no_cycle_search():
+    """Spare the interpreter its search for unused cycles: with many states it takes a fifth of the time and finds none."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 _loaded: dict[str, ByteTokens] = {}
 
 
@@ -259,9 +278,10 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches):
         encode = byte_tokens(ranks_path).encode
-        for batch in batches:
-            ids = [encode(t.as_py() or "") for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+        with _no_cycle_search():
+            for batch in batches:
+                ids = [encode(t.as_py() or "") for t in batch["text"]]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>")
 
@@ -274,15 +294,16 @@ def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches):
         codec = byte_tokens(ranks_path)
         digits = {i: str(i) for i in codec.bytes_of}
-        for batch in batches:
-            counts, of_ids, of_text = [], [], []
-            for text in batch["text"]:
-                ids = codec.encode(text.as_py() or "").tolist()
-                counts.append(len(ids))
-                of_ids.append(hashlib.sha256(" ".join(map(digits.__getitem__, ids)).encode()).hexdigest())
-                of_text.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
-            columns = [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        with _no_cycle_search():
+            for batch in batches:
+                counts, of_ids, of_text = [], [], []
+                for text in batch["text"]:
+                    ids = codec.encode(text.as_py() or "").tolist()
+                    counts.append(len(ids))
+                    of_ids.append(hashlib.sha256(" ".join(map(digits.__getitem__, ids)).encode()).hexdigest())
+                    of_text.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
+                columns = [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
