@@ -18,12 +18,16 @@ from barwatch.config import prepare_session, run_folder
 from barwatch.operators import bars as B
 from barwatch.operators import ticks as T
 from barwatch.sources.tables import load_table, stream_table, table_path
-from barwatch.sources.topic import topic_stream, write_batches
+from barwatch.sources.topic import TOPIC_COLUMNS, topic_stream, write_batches
 from barwatch.streaming.ingest import start_tick_ingest
 from barwatch.streaming.publish import start_tick_publish
 from barwatch.streaming.replay import start_topic_log
 from barwatch.streaming.window_stats import current_state, emitted, start_window_stats
 
+#: Messages that the window stream reads in one micro-batch, up to the end of a minute.
+BATCH_MESSAGES = 50_000
+
+
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     messages = load_table(spark, tables_dir, "tick_log")
@@ -52,23 +56,30 @@ def _replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.replay_with_watermarks(_decoded(spark, tables_dir))
 
 
-def _stream_windows(spark: SparkSession, tables_dir: str, output_mode: str, console: bool) -> str:
-    """Run the window stream over the whole topic and return its folder.
+def _micro_batches(messages: DataFrame, size: int = BATCH_MESSAGES) -> DataFrame:
+    """Topic messages with ``since``, the micro-batch in which the window stream reads each.
 
-    The topic is read as it came in, minute by minute of broker time. Minutes in
-    which no tick is too late are read together with the ones before: the watermark
-    they would wait for changes nothing for them, and the stream has far fewer
-    micro-batches to run.
+    A micro-batch takes whole minutes of broker time, about ``size`` messages in all, so
+    there are no more of them than the topic's size asks for. A tick that is too late for
+    its window goes with the next micro-batch: by then the watermark has passed the
+    window's end, as it had when the tick came in. No other tick meets a higher
+    watermark than at its own minute, so every window gets the ticks that it would get
+    minute by minute.
     """
-    minute = F.date_trunc("minute", "ts")
+    decoded = T.tick_decode(messages, keep=TOPIC_COLUMNS)
+    timed = T.replay_with_watermarks(decoded).select(*TOPIC_COLUMNS, F.col("batch").alias("minute"), F.col("late").cast("int").alias("late"))
+    untimed = decoded.where(F.col("event_time").isNull()).select(*TOPIC_COLUMNS, F.date_trunc("minute", "ts").alias("minute"), F.lit(0).alias("late"))
+    minutes = messages.groupBy(F.date_trunc("minute", "ts").alias("minute")).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))
+    minutes = minutes.select("minute", F.floor(F.coalesce(before, F.lit(0)) / size).alias("place"))
+    return timed.unionByName(untimed).join(minutes, "minute").select(*TOPIC_COLUMNS, (F.col("place") + F.col("late")).alias("since"))
+
+
+def _stream_windows(spark: SparkSession, tables_dir: str, output_mode: str, console: bool) -> str:
+    """Run the window stream over the whole topic, in the order of broker time, and return its folder."""
     prepare_session(spark)
-    log = load_table(spark, tables_dir, "tick_log").withColumn("minute", minute)
-    late = _replayed(spark, tables_dir).where("late").select(F.col("batch").alias("minute"), F.unix_seconds("batch").alias("since")).distinct()
-    so_far = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
-    minutes = log.select("minute").distinct().join(late, "minute", "left")
-    minutes = minutes.select("minute", F.coalesce(F.max("since").over(so_far), F.lit(0)).alias("since"))
     base = run_folder(spark, "streams", "windows")
-    write_batches(log.join(minutes, "minute").drop("minute"), f"{base}/topic", "since")
+    write_batches(_micro_batches(load_table(spark, tables_dir, "tick_log")), f"{base}/topic", "since")
     messages = topic_stream(spark, f"{base}/topic", max_files=1)
     start_window_stats(spark, messages, base, output_mode, console, {"availableNow": True}).awaitTermination()
     return base

@@ -163,6 +163,40 @@ def test_window_streams_return_what_they_emit(spark, small_dir):
     assert_frames_match(tick_jobs.window_stats_append(spark, small_dir), expected[expected["window_end"] <= closed], key)
 
 
+@pytest.mark.parametrize("mode", ["update", "append"])
+def test_late_ticks_do_not_multiply_the_micro_batches(spark, tmp_path, mode):
+    start, rows = dt.datetime(2024, 1, 2, 10), []
+    for minute in range(60):
+        now = start + dt.timedelta(minutes=minute)
+        # Every other minute also brings a tick for a window that has closed, and every other one a message without a time.
+        for event in [now, now - dt.timedelta(minutes=20) if minute % 2 else None]:
+            value = json.dumps({"ticker": "A", "timestamp": event and event.isoformat(), "close": float(minute)})
+            rows.append((len(rows), now + dt.timedelta(seconds=1), value))
+    _messages(spark, rows).write.parquet(str(tmp_path / "tick_log.parquet"))
+    replayed = T.replay_with_watermarks(T.tick_decode(load_table(spark, str(tmp_path), "tick_log"), keep=["ts"]))
+    assert replayed.where("late").count() == 30
+    expected = T.window_stats_columns(T.window_aggregates(replayed.where(~F.col("late")))).toPandas()
+    if mode == "append":
+        expected = expected[expected["window_end"] <= pd.Timestamp("2024-01-02T10:57")]
+    base = tick_jobs._stream_windows(spark, str(tmp_path), mode, console=False)
+    assert len(os.listdir(f"{base}/updates")) <= 4
+    assert spark.read.parquet(f"{base}/topic").count() == len(rows)
+    result = current_state(spark, base) if mode == "update" else emitted(spark, base).drop("batch", "batch_id")
+    assert_frames_match(result, expected, ["window_start", "ticker"])
+
+
+def test_small_micro_batches_give_every_tick_the_verdict_of_its_minute(spark, small_dir):
+    log = load_table(spark, small_dir, "tick_log")
+    dealt = tick_jobs._micro_batches(log, 100)
+    assert dealt.count() == log.count()
+    ticks = T.tick_decode(dealt, keep=["since", "partition", "offset"]).where("event_time IS NOT NULL").toPandas()
+    late = T.replay_with_watermarks(T.tick_decode(log, keep=["ts", "partition", "offset"])).select("partition", "offset", "late").distinct()
+    seen = ticks.groupby("since")["event_time"].max().cummax().shift() - pd.Timedelta("2min")
+    dropped = ticks["event_time"].dt.floor("5min") + pd.Timedelta("5min") <= ticks["since"].map(seen)
+    assert len(seen) > 5
+    assert set(zip(ticks["partition"][dropped], ticks["offset"][dropped])) == {(r[0], r[1]) for r in late.where("late").collect()}
+
+
 @pytest.mark.parametrize("mode", ["update", "append"])
 def test_a_restarted_window_stream_neither_recounts_nor_repeats(spark, tmp_path, mode):
     base = str(tmp_path)
