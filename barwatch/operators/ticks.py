@@ -58,8 +58,9 @@ def tick_decode(messages: DataFrame, keep: list[str] = ("partition", "offset"))
     """
     # Read as the only element of an array, so that text with anything after the object is not one.
     array = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
-    parsed = messages.select(*keep, F.from_json(array, f"array<struct<{TICK_JSON}>>", {"allowSingleQuotes": "false"}).alias("_a"))
-    parsed = parsed.select(*keep, F.when(F.size("_a") == 1, F.get("_a", F.lit(0))).alias("_t"))
+    read = F.array(F.from_json(array, f"array<struct<{TICK_JSON}>>", {"allowSingleQuotes": "false"}))
+    # One row for each message. Filters on its fields stay behind the explode, so the text is parsed only once.
+    parsed = messages.select(*keep, F.explode_outer(F.transform(read, lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0))))).alias("_t"))
     fields = [_json_text(f"_t.{c}") if c in TEXT_FIELDS else F.col(f"_t.{c}") for c in DECODED]
     return parsed.select(*keep, *[f.alias(c) for f, c in zip(fields, DECODED)]).withColumn(
         "event_time", parse_instant(F.col("timestamp"))

@@ -55,6 +55,12 @@ def test_decode_odd_messages(spark):
     assert got[7].event_time == dt.datetime(2024, 1, 1, 9, 30, 0, 123456)
 
 
+def test_a_filter_on_the_event_time_parses_a_message_once(spark, capsys):
+    T.tick_decode(_messages(spark, [(1, dt.datetime(2024, 1, 1), "{}")])).where("event_time IS NOT NULL").explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("from_json") == 1
+
+
 def test_tick_build_round_trip(spark):
     bars = spark.createDataFrame(
         [("A", dt.datetime(2026, 2, 27, 14, 31), 1.23456, float("nan"), 1.0, 2.00005, 1200)],
