@@ -29,9 +29,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from barwatch.models.scaler import Scaler
 
@@ -45,6 +47,8 @@ DEFAULT_SEED = 42
 DEFAULT_CONTAMINATION = 0.05
 #: Quantile sketches are off by one part in this many of all rows at most.
 SKETCH_ACCURACY = 10_000
+#: Rows that walk down the trees together.
+BLOCK_ROWS = 2048
 
 
 def average_path_length(n: float) -> float:
@@ -185,19 +189,22 @@ def score_matrix(X: np.ndarray, model: ForestModel, arrays=None) -> np.ndarray:
     means = np.asarray(model.scaler.means)
     scales = np.asarray(model.scaler.scales)
     Xs = np.where(valid[:, None], (np.where(valid[:, None], X, 0.0) - means) / scales, 0.0)
-    n_trees = feat.shape[0]
-    trees = np.arange(n_trees)[None, :]
-    rows = np.arange(n)[:, None]
-    node = np.ones((n, n_trees), dtype=np.int64)
-    for _ in range(model.max_depth):
-        f = feat[trees, node]
-        leaf = f < 0
-        if leaf.all():
-            break
-        value = Xs[rows, np.where(leaf, 0, f)]
-        right = (value > thr[trees, node]).astype(np.int64)
-        node = np.where(leaf, node, 2 * node + right)
-    mean_path = path[trees, node].mean(axis=1)
+    trees = np.arange(feat.shape[0])[None, :]
+    mean_path = np.empty(n)
+    # A block at a time, since every row stands at one node in each tree.
+    for at in range(0, n, BLOCK_ROWS):
+        block = Xs[at : at + BLOCK_ROWS]
+        rows = np.arange(len(block))[:, None]
+        node = np.ones((len(block), feat.shape[0]), dtype=np.int64)
+        for _ in range(model.max_depth):
+            f = feat[trees, node]
+            leaf = f < 0
+            if leaf.all():
+                break
+            value = block[rows, np.where(leaf, 0, f)]
+            right = (value > thr[trees, node]).astype(np.int64)
+            node = np.where(leaf, node, 2 * node + right)
+        mean_path[at : at + BLOCK_ROWS] = path[trees, node].mean(axis=1)
     scores = -np.power(2.0, -mean_path / average_path_length(model.sample_size))
     out[valid] = scores[valid]
     return out
@@ -274,34 +281,23 @@ def approx_cutoff(
 def score_vectors_column(spark: SparkSession, model: ForestModel, vectors: Column) -> Column:
     """Scores of every vector in an ``array<array<double>>`` column, in order.
 
-    All vectors of an Arrow batch are scored together as one matrix, so a
-    request with thousands of vectors costs one NumPy pass, with no explode
-    and no shuffle.
+    The vectors of an Arrow batch are scored as one matrix, whatever requests they
+    belong to, with no explode and no shuffle, and never become Python objects.
     """
     payload = (model.scaler, model.arrays(), model.sample_size)
     get = _shared(spark, payload)
     width = len(model.scaler.features)
 
-    @pandas_udf("array<double>")
-    def vector_scores(batch: pd.Series) -> pd.Series:
+    @arrow_udf("array<double>")
+    def vector_scores(batch: pa.Array) -> pa.Array:
         scaler, arrays, sample_size = get()
         local = ForestModel(scaler=scaler, nodes=pd.DataFrame(), n_trees=arrays[0].shape[0], sample_size=sample_size, seed=0)
-        lengths, parts = [], []
-        for item in batch:
-            if item is None:
-                lengths.append(-1)
-                continue
-            vecs = [np.asarray(v if v is not None else [np.nan] * width, dtype=np.float64) for v in item]
-            lengths.append(len(vecs))
-            parts.extend(vecs)
-        flat = score_matrix(np.vstack(parts), local, arrays) if parts else np.empty(0)
-        out, at = [], 0
-        for n in lengths:
-            if n < 0:
-                out.append(None)
-                continue
-            out.append([None if np.isnan(s) else float(s) for s in flat[at : at + n]])
-            at += n
-        return pd.Series(out)
+        each = batch.flatten()
+        X = np.full((len(each), width), np.nan)
+        X[each.is_valid().to_numpy(zero_copy_only=False)] = each.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        scores = pa.array(score_matrix(X, local, arrays), from_pandas=True)
+        sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
+        ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+        return pa.ListArray.from_arrays(ends, scores, mask=batch.is_null())
 
     return vector_scores(vectors)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barwatch.models import forest as FO
 from barwatch.models.scaler import Scaler, scaled_vector, scaler_fit
@@ -88,3 +91,31 @@ def test_fit_rejects_single_row(spark):
     df = spark.createDataFrame([("A", 1, [0.0] * 5)], "ticker string, k long, x array<double>")
     with pytest.raises(ValueError):
         FO.grow_forest(df, ["ticker", "k"], "x")
+
+
+def test_scoring_memory_does_not_grow_with_the_rows():
+    rng = np.random.default_rng(1)
+    nodes = pd.DataFrame(
+        [(t, n, n // 2, 0 if n == 1 else None, 0.0 if n == 1 else None, 128) for t in range(100) for n in (1, 2, 3)],
+        columns=["tree_id", "node_id", "depth", "feature", "threshold", "size"],
+    )
+    scaler = Scaler(("a", "b", "c", "d", "e"), (0.0,) * 5, (1.0,) * 5)
+    model = FO.ForestModel(scaler=scaler, nodes=nodes, n_trees=100, sample_size=256, seed=0)
+    X = rng.normal(size=(50_000, 5))
+    parts = np.concatenate([FO.score_matrix(X[at : at + 999], model) for at in range(0, len(X), 999)])
+    tracemalloc.start()
+    scores = FO.score_matrix(X, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(scores, parts)
+    assert peak < 40e6
+
+
+def test_vectors_are_scored_in_place(spark):
+    nodes = pd.DataFrame([(0, 1, 0, 0, 0.0, 3), (0, 2, 1, None, None, 1), (0, 3, 1, None, None, 2)], columns=["tree_id", "node_id", "depth", "feature", "threshold", "size"])
+    model = FO.ForestModel(scaler=Scaler(("a", "b"), (0.0,) * 2, (1.0,) * 2), nodes=nodes, n_trees=1, sample_size=3, seed=0)
+    low, high = FO.score_matrix(np.array([[-1.0, 0.0], [1.0, 0.0]]), model)
+    rows = [(1, [[-1.0, 0.0], None, [1.0, None]]), (2, None), (3, []), (4, [[1.0, 0.0]])]
+    df = spark.createDataFrame(rows, "k int, v array<array<double>>").coalesce(1)
+    got = {r.k: r.s for r in df.select("k", FO.score_vectors_column(spark, model, F.col("v")).alias("s")).collect()}
+    assert got == {1: [low, None, None], 2: None, 3: [], 4: [high]}
