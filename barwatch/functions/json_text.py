@@ -4,7 +4,7 @@ These bodies need checks Spark's lenient JSON reader cannot make: a body
 must parse completely, a quoted number is text rather than a number, and the
 bare tokens ``NaN``, ``Infinity`` and ``-Infinity`` are numbers. Python's
 ``json`` module (C-accelerated) has exactly these rules, so the checks run as
-Arrow-batched pandas UDFs on the executors, one body at a time; everything
+Arrow-batched functions on the executors, one body at a time; everything
 after the parse (exploding, scoring, aggregating) stays in Spark.
 """
 
@@ -14,10 +14,11 @@ import logging
 import json
 import math
 import re
+from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 NO_INSTANCES = "No instances provided"
 VECTOR_WIDTH = 5
@@ -28,6 +29,16 @@ PARSED_FETCH_FILE = (
     "rows:array<struct<pos:int,datetime:string,close:double,volume:double,ticker:string,"
     "close_ok:boolean,volume_ok:boolean>>>"
 )
+REQUEST_TYPE = pa.struct({"status": pa.int32(), "error": pa.string(), "instances": pa.list_(pa.list_(pa.float64()))})
+_RECORD_TYPE = pa.struct(
+    {
+        "pos": pa.int32(), "datetime": pa.string(), "close": pa.float64(), "volume": pa.float64(), "ticker": pa.string(),
+        "close_ok": pa.bool_(), "volume_ok": pa.bool_(),
+    }
+)
+FETCH_FILE_TYPE = pa.struct({"status": pa.string(), "records": pa.int64(), "bad_numbers": pa.int64(), "rows": pa.list_(_RECORD_TYPE)})
+#: Bodies that are parsed together.
+BLOCK_BODIES = 64
 
 _DECIMAL_TEXT = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$")
 
@@ -141,35 +152,22 @@ def check_fetch_file_apart(body: str | None, attempts: int = 2) -> dict:
     return {"status": "failed", "records": None, "bad_numbers": None, "rows": None}
 
 
-def _requests_frame(bodies: pd.Series) -> pd.DataFrame:
-    out = [check_request(b) for b in bodies]
-    return pd.DataFrame(
-        {
-            "status": [o[0] for o in out],
-            "error": [o[1] for o in out],
-            "instances": [o[2] for o in out],
-        }
-    )
-
+def _checked(bodies: pa.Array, check: Callable[[str | None], dict], kind: pa.DataType) -> pa.Array:
+    """What ``check`` finds in each body.
 
-def _fetch_files_frame(bodies: pd.Series) -> pd.DataFrame:
-    out = [check_fetch_file_apart(b) for b in bodies]
-    return pd.DataFrame(
-        {
-            "status": [o["status"] for o in out],
-            "records": pd.array([o["records"] for o in out], dtype="Int64"),
-            "bad_numbers": pd.array([o["bad_numbers"] for o in out], dtype="Int64"),
-            "rows": [o["rows"] for o in out],
-        }
-    )
+    Only a few bodies at a time are Python objects, which take many times the memory of their text.
+    """
+    starts = range(0, len(bodies), BLOCK_BODIES)
+    found = [pa.array([check(b) for b in bodies.slice(at, BLOCK_BODIES).to_pylist()], kind) for at in starts]
+    return pa.concat_arrays(found) if found else pa.array([], kind)
 
 
 def parse_request(body: Column) -> Column:
     """struct<status, error, instances> for each request body."""
 
-    @pandas_udf(PARSED_REQUEST)
-    def parsed_request(bodies: pd.Series) -> pd.DataFrame:
-        return _requests_frame(bodies)
+    @arrow_udf(PARSED_REQUEST)
+    def parsed_request(bodies: pa.Array) -> pa.Array:
+        return _checked(bodies, lambda b: dict(zip(REQUEST_TYPE.names, check_request(b))), REQUEST_TYPE)
 
     return parsed_request(body)
 
@@ -177,8 +175,8 @@ def parse_request(body: Column) -> Column:
 def parse_fetch_file(body: Column) -> Column:
     """struct<status, records, bad_numbers, rows> for each raw fetch file."""
 
-    @pandas_udf(PARSED_FETCH_FILE)
-    def parsed_fetch_file(bodies: pd.Series) -> pd.DataFrame:
-        return _fetch_files_frame(bodies)
+    @arrow_udf(PARSED_FETCH_FILE)
+    def parsed_fetch_file(bodies: pa.Array) -> pa.Array:
+        return _checked(bodies, check_fetch_file_apart, FETCH_FILE_TYPE)
 
     return parsed_fetch_file(body)
