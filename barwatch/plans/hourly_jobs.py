@@ -210,8 +210,12 @@ def hourly_save_report(spark: SparkSession, tables_dir: str, output: str | None
     scored, _ = _run_scores(spark, tables_dir)
     reports = run_reports(scored)
     base = output or _runs_folder(spark, tables_dir)
-    _write_runs(reports, os.path.join(base, "reports"))
-    return reports
+    # Stored once, so that neither the JSON reports nor the caller score the runs again.
+    path = run_folder(spark, "hourly", "reports")
+    reports.write.parquet(path)
+    stored = spark.read.schema(reports.schema).parquet(path)
+    _write_runs(stored, os.path.join(base, "reports"))
+    return stored
 
 
 def hourly_detect_run(spark: SparkSession, tables_dir: str, output: str | None = None, attempts: int = 2) -> DataFrame:

@@ -51,3 +51,14 @@ def test_fetched_records_are_written_one_by_one_as_an_array(spark, small_dir, tm
     assert pieces.count() == len(stored) + 1
     J.hourly_fetch_records(spark, small_dir, run_time=datetime(1990, 1, 1), output=str(tmp_path / "none"))
     assert json.loads(spark.read.text(str(tmp_path / "none")).first()[0]) == []
+
+
+def test_a_saved_report_is_read_back_and_not_computed_again(spark, small_dir, tmp_path, capsys):
+    reports = J.hourly_save_report(spark, small_dir, str(tmp_path))
+    written = spark.read.json(str(tmp_path / "reports"))
+    capsys.readouterr()
+    reports.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "Eval" not in plan
+    totals = lambda df: sorted((r.file_id, r.total_data_points, r.anomalies_detected) for r in df.collect())
+    assert totals(reports) == totals(written) != []
