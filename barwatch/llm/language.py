@@ -41,8 +41,8 @@ MIN_SHARE = 0.5
 
 _FEATURES = 1 << 17
 _NGRAMS = (2, 3, 4)
-_MAX_WORDS = 600_000
-_BLOCK_WORDS = 1 << 20
+_MAX_WORDS = 300_000
+_BLOCK_WORDS = 1 << 18
 _words_of = re.compile(r"[^\W\d_]+").findall
 
 

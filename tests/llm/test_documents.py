@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from barwatch.llm import jaccard, language, language_model, license_scan, line_dedup, nearest, ngram_trie, quality, sharding
@@ -225,3 +227,14 @@ def test_tasks_send_no_more_rows_to_the_driver_than_are_drawn(spark):
     assert got.collect() == rows.orderBy("draw").limit(100).collect()
     assert drawn(rows.limit(30), "draw", 100).count() == 30
     assert 100 <= rows.filter(F.col("draw") <= got.agg(F.max("draw")).first()[0]).count() <= 200
+
+
+def test_labelling_takes_long_texts_in_blocks():
+    field = language.Field(["a", "b", "c", "d"], np.zeros((1 << 17, 4), np.float32), np.zeros((4, 4), np.float32))
+    labeller = language.Labeller(field)
+    tracemalloc.start()
+    shares = labeller.shares(["one two three four " * 500] * 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert shares == pytest.approx(0.25)
+    assert peak < 35e6
