@@ -3,16 +3,16 @@
 All n-grams count, however rare, so the model grows with the corpus and no machine
 holds it whole. It is spread over parts by context; a context too frequent for one
 part is spread further by the word that follows. Texts are handled in slices of
-about two million words. A slice sends each part the distinct n-grams that belong
-there, with how often they occur in its texts to learn from. The part adds the
-counts up, stores the n-grams in a trie, and answers every slice from it. Answers
-come in the order of the questions, so they need no keys.
+about two million words. A slice first learns how frequent its words are. Then it
+sends each part the distinct n-grams of all lengths that belong there, with how often
+they occur in its texts to learn from. The part adds the counts up, stores the n-grams
+in tries, and answers every slice from them. Answers come in the order of the
+questions, so they need no keys.
 
-Lengths are worked through from one word up. The probability of a word after a
-context is ``(n + prior * p) / (context + prior)``: n and context count the n-gram
-and its context, p is the word's probability after the context without its first
-word. N-grams that cannot have been learned, since a part of them was not, are
-worked out without asking.
+The probability of a word after a context is ``(n + prior * p) / (context + prior)``:
+n and context count the n-gram and its context, p is the word's probability after the
+context without its first word. The slice works it out from one word up. N-grams with a
+word that was not learned cannot have been learned, and are worked out without asking.
 
 A text is its lower-cased words and an end; null and empty texts are an end alone.
 Repeated rows count and are scored each for themselves. Without a text to learn
@@ -23,6 +23,7 @@ and ``text`` are ignored.
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +47,10 @@ END = np.uint64(0x5DEECE66D1234567)
 
 _SLICE = "slice long, n_tokens long, doc_ids array<long>, lengths binary, learns binary, words binary, tokens binary"
 _QUESTIONS = "part long, slice long, columns array<binary>"
-_ANSWERS = "slice long, level int, part long, n_tokens long, n_words long, columns array<binary>"
+_ANSWERS = "slice long, on_words boolean, part long, n_tokens long, n_words long, columns array<binary>"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _BINARIES = pa.list_(pa.binary())
+_compress, _decompress = zstandard.ZstdCompressor(level=1).compress, zstandard.ZstdDecompressor().decompress
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -57,11 +59,11 @@ def _pack(values: np.ndarray) -> bytes:
     low, high = (int(values.min()), int(values.max())) if len(values) else (0, 0)
     width = 8 if low < 0 else max(1, -(-high.bit_length() // 8))
     planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return bytes([width]) + _compress(planes.tobytes())
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(memoryview(data)[1:]), np.uint8).reshape(data[0], -1)
+    planes = np.frombuffer(_decompress(memoryview(data)[1:]), np.uint8).reshape(data[0], -1)
     values = np.zeros((planes.shape[1], 8), np.uint8)
     values[:, : data[0]] = planes.T
     return values.view("<i8").ravel()
@@ -98,20 +100,29 @@ def _slices(batches):
         yield row()
 
 
-def _questions(slice_: int, part: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
-    """One row for each part; ``part`` rises."""
-    parts, begin = np.unique(part, return_index=True)
-    rows = [[_pack(c[a:b]) for c in columns] for a, b in zip(begin, [*begin[1:], len(part)])]
+def _questions(slice_: int, asked: list[tuple[np.ndarray, list[np.ndarray]]]) -> pa.RecordBatch:
+    """One row for each part, with the columns of all groups; ``part`` rises in each group, and so do the first columns in each part."""
+    parts = np.unique(np.concatenate([part for part, _ in asked]))
+    rows = [[] for _ in parts]
+    for part, (rising, *others) in asked:
+        for row, a, b in zip(rows, np.searchsorted(part, parts), np.searchsorted(part, parts, "right")):
+            row += [_pack(np.diff(rising[a:b], prepend=0)), *(_pack(c[a:b]) for c in others)]
     return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array([slice_] * len(parts), pa.int64()), pa.array(rows, _BINARIES)], ["part", "slice", "columns"])
 
 
-def _answers(table: pa.Table, level: int, columns: list[np.ndarray], sizes: list[int], totals: tuple[int, int] = (0, 0)) -> pa.Table:
-    """One row for each slice that asked; the first also carries the part's totals."""
-    ends = np.cumsum(sizes)
-    rows = [[_pack(c[b - n : b]) for c in columns] for b, n in zip(ends, sizes)]
-    first = lambda total: pa.array([total] + [0] * (len(sizes) - 1), pa.int64())
-    arrays = [table["slice"], pa.array([level] * len(sizes), pa.int32()), table["part"], *map(first, totals), pa.array(rows, _BINARIES)]
-    return pa.table(arrays, ["slice", "level", "part", "n_tokens", "n_words", "columns"])
+def _asked(rows: list[list[bytes]], first: int, n_columns: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """A group of columns, those of all rows one after the other, and where each row but the first begins."""
+    rising = [np.cumsum(_unpack(row[first])) for row in rows]
+    return [np.concatenate(rising), *_joined([row[first + 1 :] for row in rows], n_columns - 1)], np.cumsum([len(r) for r in rising])[:-1]
+
+
+def _answers(table: pa.Table, columns: list[list[np.ndarray]], on_words: bool = False, totals: tuple[int, int] = (0, 0)) -> pa.Table:
+    """One row for each slice that asked, from each column's pieces; the first also carries the part's totals."""
+    n = len(table)
+    first = lambda total: pa.array([total] + [0] * (n - 1), pa.int64())
+    rows = pa.array([[_pack(c) for c in row] for row in zip(*columns)], _BINARIES)
+    arrays = [table["slice"], pa.array([on_words] * n), table["part"], *map(first, totals), rows]
+    return pa.table(arrays, ["slice", "on_words", "part", "n_tokens", "n_words", "columns"])
 
 
 def _word_questions(parts: int):
@@ -122,7 +133,7 @@ def _word_questions(parts: int):
                 learns = np.repeat(_unpack(row["learns"]), _unpack(row["lengths"]))
                 counts = np.bincount(tokens, learns, len(words))
                 part = ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-                yield _questions(row["slice"], part, [words.view(np.int64), counts])
+                yield _questions(row["slice"], [(part, [words.view(np.int64), counts])])
 
     return run
 
@@ -131,106 +142,153 @@ def _count_words(parts: int):
     """How often each word occurs, and a number for it that is the smaller the more frequent the word."""
 
     def run(table: pa.Table) -> pa.Table:
-        rows = table["columns"].to_pylist()
-        hashes, counts = _joined(rows, 2)
+        (hashes, counts), ends = _asked(table["columns"].to_pylist(), 0, 2)
         words, of = np.unique(hashes, return_inverse=True)
         total = np.bincount(of, counts, len(words)).astype(np.int64)
         number = np.empty(len(words), np.int64)
         number[np.argsort(-total, kind="stable")] = np.arange(len(words)) * parts + table["part"][0].as_py()
-        return _answers(table, 1, [total[of], number[of]], [len(_unpack(r[0])) for r in rows], (int(total.sum()), int((total > 0).sum())))
+        return _answers(table, [np.split(total[of], ends), np.split(number[of], ends)], True, (int(total.sum()), int((total > 0).sum())))
 
     return run
 
 
-def _count_ngrams(level: int, prior: float):
-    """Add up n-grams, keep those that were learned in a trie, and answer every question from it."""
+def _sorted(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one of each distinct value is, in rising order, and which of them each value is."""
+    order = np.argsort(key)
+    key = key[order]
+    new = np.ones(len(key), bool)
+    np.not_equal(key[1:], key[:-1], out=new[1:])
+    del key
+    of = np.empty(len(order), np.int32)
+    of[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return order[new], of
+
+
+def _distinct(path: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for n-grams, given by their steps, which are below ``size``."""
+    key, span = path[0].astype(np.int64), size
+    for step in path[1:]:
+        if span * size >= 1 << 63:
+            one, of = _sorted(key)
+            key, span = of.astype(np.int64), len(one)
+        key *= size
+        key += step
+        span *= size
+    return _sorted(key)
+
+
+def _count_ngrams(order: int):
+    """Add up the n-grams of each length, keep those that were learned in a trie, and answer every question from it."""
 
     def run(table: pa.Table) -> pa.Table:
-        rows = table["columns"].to_pylist()
-        counts, context, lower, *path = _joined(rows, 3 + level)
-        order = np.lexsort(path[::-1])
-        new = np.zeros(len(order), bool)
-        new[:1] = True
-        for step in path:
-            new[1:] |= step[order[1:]] != step[order[:-1]]
-        asked, total = order[new], np.add.reduceat(counts[order], np.flatnonzero(new))
-        one, total = asked[total > 0], total[total > 0]
-        smoothed = (total + prior * 10 ** restore(lower[one])) / (context[one] + prior)
-        trie = Trie.build([step[one] for step in path], quantise(np.log10(smoothed))).mapped()
-        at = np.empty(len(order), np.int64)
-        at[order] = trie.find([step[asked] for step in path])[np.cumsum(new) - 1]
-        hit = at >= 0
-        found, probability = np.zeros((2, len(at)), np.int64)
-        found[hit], probability[hit] = total[at[hit]], trie.probability[at[hit]]
-        return _answers(table, level, [found, probability], [len(_unpack(r[0])) for r in rows])
+        rows, first, answers = table["columns"].to_pylist(), 0, []
+        for length in range(2, order + 1):
+            (*path, counts), ends = _asked(rows, first, length + 1)
+            first += length + 1
+            one, of = _distinct(path, 1 + max(int(step.max(initial=0)) for step in path))
+            path, total = [step[one] for step in path], np.bincount(of, counts, len(one)).astype(np.int64)
+            learned = total > 0
+            trie = Trie.build([step[learned] for step in path], total[learned]).mapped()
+            at = trie.find(path)
+            answers.append(np.split(np.where(at >= 0, trie.counts[at], 0)[of] if learned.any() else np.zeros(len(of), np.int64), ends))
+        return _answers(table, answers)
 
     return run
 
 
-class _Scored:
-    """A slice with the answers so far: the log probability of every word, and what to ask next."""
+class _Ngrams(NamedTuple):
+    """The distinct n-grams of one length in a slice, and those of them to ask for, by part."""
+
+    ends: np.ndarray
+    of: np.ndarray
+    one: np.ndarray
+    ask: np.ndarray
+    part: np.ndarray
+    path: list[np.ndarray]
+
+
+class _Slice:
+    """A slice of texts with what it was told of its words, which are numbered in the order that the model has them in."""
 
     def __init__(self, texts: pa.Table, answers: pa.Table, model: dict):
-        self.row = texts.to_pylist()[0]
-        told = {}
-        for answer in sorted(answers.to_pylist(), key=lambda a: a["part"]):
-            told.setdefault(answer["level"], []).append(answer["columns"])
-        self.tokens, self.lengths = _unpack(self.row["tokens"]), _unpack(self.row["lengths"])
+        self.row, self.model = texts.to_pylist()[0], model
+        answers = sorted(answers.to_pylist(), key=lambda a: a["part"])
+        self.told = [a["columns"] for a in answers if not a["on_words"]]
+        counts, numbers = _joined([a["columns"] for a in answers if a["on_words"]], 2)
+        order = np.argsort(numbers)
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        self.counts, self.numbers, self.tokens = counts[order], numbers[order], rank[_unpack(self.row["tokens"])]
+        self.lengths = _unpack(self.row["lengths"])
         self.begin = np.cumsum(self.lengths) - self.lengths
-        place = np.arange(len(self.tokens)) - np.repeat(self.begin, self.lengths)
-        learns = np.repeat(_unpack(self.row["learns"]), self.lengths)
-        self.counts, numbers = _joined(told[1], 2)
-        self.base = np.log10((self.counts + 0.5) / (model["n_tokens"] + 0.5 * (model["n_words"] + 1)))
-        self.score = self.base[self.tokens]
+        # How many words of the text stand before each word, as far as it matters.
+        self.before = np.full(len(self.tokens), model["order"], np.int8)
+        for place in range(model["order"] - 1, -1, -1):
+            self.before[self.begin[self.lengths > place] + place] = place
+
+    def ngrams(self, length: int) -> _Ngrams:
+        ends, steps = np.flatnonzero(self.before >= length - 1).astype(np.int32), (*range(1, length), 0)
+        one, of = _distinct([self.tokens[ends - back] for back in steps], len(self.counts))
+        one = ends[one]
+        path = [self.tokens[one - back] for back in steps]
+        ask = np.flatnonzero(np.min([self.counts[step] for step in path], axis=0) > 0)
+        path = [step[ask] for step in path]
+        part = self._part(path)
+        order = np.argsort(part, kind="stable")
+        return _Ngrams(ends, of, one, ask[order], part[order], [step[order] for step in path])
+
+    def _part(self, path: list[np.ndarray]) -> np.ndarray:
+        """By context, and by the last word too where the context alone might fill more than one part."""
+        *before, word = (self.numbers[step].astype(np.uint64) for step in path)
+        of_context = reduce(lambda h, step: mix(h + step + np.uint64(1)), before, np.zeros(len(word), np.uint64))
+        # A context is at most as frequent as the rarest of its words.
+        most = np.min([self.counts[step] for step in path[:-1]], axis=0)
+        spread = (1 + 2 * most // self.model["part_words"]).astype(np.uint64)
+        parts = self.model["parts"]
+        return (((of_context >> np.uint64(8)) + mix(word + np.uint64(1)) % spread) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+
+    def questions(self) -> pa.RecordBatch:
+        learns, asked = np.repeat(_unpack(self.row["learns"]), self.lengths), []
+        for length in range(2, self.model["order"] + 1):
+            found = self.ngrams(length)
+            counts = np.bincount(found.of, learns[found.ends], len(found.one))
+            asked.append((found.part, [*(self.numbers[step] for step in found.path), counts[found.ask]]))
+        return _questions(self.row["slice"], asked)
+
+    def scores(self) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of every text, by word counts alone and by the model."""
+        order, prior = self.model["order"], self.model["prior"]
+        score = np.log10((self.counts + 0.5) / (self.model["n_tokens"] + 0.5 * (self.model["n_words"] + 1)))[self.tokens]
+        base = np.add.reduceat(score, self.begin)
         # The n-gram that ends at each word, and how often each n-gram was learned.
         gram, learned = self.tokens, self.counts
-        for k in range(2, model["level"] + 1):
-            at = np.flatnonzero(place >= k - 1)
-            keys, of = np.unique(gram[at - 1] * len(numbers) + self.tokens[at], return_inverse=True)
-            one = np.zeros(len(keys), np.int64)
-            one[of] = at
-            context, lower = learned[gram[one - 1]], self.score[one]
-            ask = np.flatnonzero((context > 0) & (learned[gram[one]] > 0))
-            path = [numbers[self.tokens[one[ask] - back]] for back in (*range(1, k), 0)]
-            part = self._part(path, context[ask], model)
-            order = np.lexsort((*path[::-1], part))
-            ask = ask[order]
-            if k not in told and k == model["level"] and model["asks"]:
-                counts = np.bincount(of, learns[at], len(keys))
-                self.part, self.columns = part[order], [counts[ask], context[ask], quantise(lower[ask]), *(step[order] for step in path)]
-                return
-            learned, score = np.zeros(len(keys), np.int64), lower + np.log10(model["prior"] / (context + model["prior"]))
-            learned[ask], probability = _joined(told.get(k, []), 2)
-            known = learned[ask] > 0
-            score[ask[known]] = restore(probability[known])
-            self.score[at] = score[of]
-            gram = np.zeros(len(self.tokens), np.int64)
-            gram[at] = of
-
-    @staticmethod
-    def _part(path: list[np.ndarray], context: np.ndarray, model: dict) -> np.ndarray:
-        """By context, and by the last word too where the context alone would fill more than one part."""
-        *before, word = (step.astype(np.uint64) for step in path)
-        of_context = reduce(lambda h, step: mix(h + step + np.uint64(1)), before, np.zeros(len(word), np.uint64))
-        spread = (1 + 2 * context // model["part_words"]).astype(np.uint64)
-        return (((of_context >> np.uint64(8)) + mix(word + np.uint64(1)) % spread) % np.uint64(model["parts"])).astype(np.int64)
+        for length, answers in zip(range(2, order + 1), _joined(self.told, order - 1)):
+            found = self.ngrams(length)
+            context, lower = learned[gram[found.one - 1]], score[found.one]
+            learned = np.zeros(len(found.one), np.int64)
+            learned[found.ask] = answers
+            known = learned > 0
+            of_ngram = lower + np.log10(prior / (context + prior))
+            smoothed = (learned[known] + prior * 10 ** restore(quantise(lower[known]))) / (context[known] + prior)
+            of_ngram[known] = restore(quantise(np.log10(smoothed)))
+            score[found.ends] = of_ngram[found.of]
+            gram = np.zeros(len(self.tokens), np.int32)
+            gram[found.ends] = found.of
+        return base, np.add.reduceat(score, self.begin)
 
 
 def _ngram_questions(model: dict):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        asked = _Scored(texts, answers, model)
-        return pa.Table.from_batches([_questions(asked.row["slice"], asked.part, asked.columns)])
+        return pa.Table.from_batches([_Slice(texts, answers, model).questions()])
 
     return run
 
 
 def _scores(model: dict):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        done = _Scored(texts, answers, model)
-        add = lambda values: pa.array(np.add.reduceat(values, done.begin))
-        known = (done.counts > 0).astype(np.int64)[done.tokens]
-        columns = [pa.array(done.row["doc_ids"], pa.int64()), pa.array(done.lengths), add(known), add(done.base[done.tokens]), add(done.score)]
-        return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        done = _Slice(texts, answers, model)
+        known = np.add.reduceat((done.counts > 0)[done.tokens], done.begin, dtype=np.int64)
+        return pa.table([pa.array(done.row["doc_ids"], pa.int64()), *map(pa.array, (done.lengths, known, *done.scores()))], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
@@ -248,12 +306,12 @@ def score_documents(docs: DataFrame, learns: Column, order: int = ORDER, prior:
     words = slices.mapInArrow(_word_questions(parts), _QUESTIONS).groupBy("part").applyInArrow(_count_words(parts), _ANSWERS)
     answers = keep(words, "word-answers")
     total = answers.agg(F.sum("n_tokens"), F.sum("n_words")).first()
-    model = {"n_tokens": total[0] or 0, "n_words": total[1] or 0, "parts": parts, "part_words": part_words, "prior": prior}
+    model = {"n_tokens": total[0] or 0, "n_words": total[1] or 0, "parts": parts, "part_words": part_words, "prior": prior, "order": order}
     texts = slices.drop("words").groupBy("slice")
-    for level in range(2, order + 1):
-        asked = texts.cogroup(answers.groupBy("slice")).applyInArrow(_ngram_questions(model | {"level": level, "asks": True}), _QUESTIONS)
-        answers = answers.unionByName(keep(asked.groupBy("part").applyInArrow(_count_ngrams(level, prior), _ANSWERS), "ngram-answers"))
-    scored = texts.cogroup(answers.groupBy("slice")).applyInArrow(_scores(model | {"level": order, "asks": False}), _SCORES)
+    if order > 1:
+        asked = texts.cogroup(answers.groupBy("slice")).applyInArrow(_ngram_questions(model), _QUESTIONS)
+        answers = answers.unionByName(keep(asked.groupBy("part").applyInArrow(_count_ngrams(order), _ANSWERS), "ngram-answers"))
+    scored = texts.cogroup(answers.groupBy("slice")).applyInArrow(_scores(model), _SCORES)
     return scored.withColumn("train_tokens", F.lit(model["n_tokens"]).cast("long"))
 
 

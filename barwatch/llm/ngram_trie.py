@@ -5,7 +5,7 @@ then the last word. The children of a node stand together, ordered by word, so
 two monotone sequences describe a level: pointers to where each node's children
 begin, and the children's word numbers, made to rise throughout by adding the
 last value of the node before. Both are stored in Elias-Fano form. A child is found by a successor search for its word relative to
-its context. Log probabilities are quantised to 16 bits.
+its context.
 
 All queries take arrays and are answered without a Python loop over elements.
 """
@@ -17,8 +17,10 @@ import tempfile
 
 import numpy as np
 
-#: Steps of a quantised logarithm; 16 bits then reach down to 10 ** -16.
+#: Steps of a quantised log probability; 16 bits then reach down to 10 ** -16.
 LOG_STEPS = 4096
+#: N-grams that are looked up together.
+BLOCK = 1 << 17
 
 
 def quantise(log10: np.ndarray) -> np.ndarray:
@@ -112,17 +114,17 @@ def _changes(values: np.ndarray) -> np.ndarray:
 
 
 class Trie:
-    """Quantised log probabilities of n-grams of one length."""
+    """Counts of n-grams of one length."""
 
     def __init__(self, arrays: dict[str, np.ndarray], low_bits: dict[str, int]):
         self.arrays, self.low_bits = arrays, low_bits
-        self.probability = arrays["probability"]
+        self.counts = arrays["counts"]
         sequence = lambda name: EliasFano({p: arrays[f"{name}.{p}"] for p in EliasFano.PARTS}, low_bits[name])
         self._words = arrays["words"]
         self._levels = [(sequence(f"pointers{k}"), sequence(f"children{k}")) for k in range(len(low_bits) // 2)]
 
     @classmethod
-    def build(cls, path: list[np.ndarray], probability: np.ndarray) -> Trie:
+    def build(cls, path: list[np.ndarray], counts: np.ndarray) -> Trie:
         """From distinct n-grams in rising order, given as one array of word numbers for each step of their paths."""
         words = np.unique(np.concatenate(path))
         sequences, parent, new = {}, np.zeros(len(path[0]), np.int64), np.zeros(len(path[0]), bool)
@@ -139,10 +141,14 @@ class Trie:
             parent, parents = np.cumsum(new) - 1, len(below)
         coded = {name: EliasFano.encode(values) for name, values in sequences.items()}
         arrays = {f"{name}.{part}": getattr(c, part) for name, c in coded.items() for part in EliasFano.PARTS}
-        return cls(arrays | {"words": words, "probability": probability}, {name: c.low_bits for name, c in coded.items()})
+        return cls(arrays | {"words": words, "counts": counts}, {name: c.low_bits for name, c in coded.items()})
 
     def find(self, path: list[np.ndarray]) -> np.ndarray:
         """The place of each n-gram among those of the trie, or -1; fastest if those with a context in common stand together."""
+        places = [self._find([step[at : at + BLOCK] for step in path]) for at in range(0, len(path[0]), BLOCK)]
+        return np.concatenate([np.zeros(0, np.int64), *places])
+
+    def _find(self, path: list[np.ndarray]) -> np.ndarray:
         found, ask, node = np.full(len(path[0]), -1), np.arange(len(path[0])), np.zeros(len(path[0]), np.int64)
         for (pointers, children), step in zip(self._levels, path):
             number = np.searchsorted(self._words, step[ask])

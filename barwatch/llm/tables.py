@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from barwatch.config import prepare_session, run_folder
 
+_REMOVE_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of ``tables_dir``, with the session settings that jobs rely on applied."""
@@ -17,11 +19,16 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     """Write a step to the shared folder and read it back.
 
     Later steps then read the stored rows instead of computing them again, also
-    after the loss of an executor.
+    after the loss of an executor. What was shuffled for them is removed at once.
     """
-    path = run_folder(df.sparkSession, "llm", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_folder(df.sparkSession, "llm", name)
+    before = spark.conf.get(_REMOVE_SHUFFLED, "false")
+    spark.conf.set(_REMOVE_SHUFFLED, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLED, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def drawn(rows: DataFrame, draw: str, n: int) -> DataFrame:

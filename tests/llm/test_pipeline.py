@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
+
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from barwatch.llm.tables import keep
 
 
 def passage(rng: random.Random, n: int) -> str:
@@ -55,3 +59,15 @@ def test_the_whole_pipeline_places_what_is_left(spark, docs, tokenizers_dir, tmp
     placed = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
     assert sorted(placed["doc_id"]) == [0, 2, 3]
     assert placed["length"].sum() > 300
+
+
+def test_a_stored_step_leaves_no_shuffled_rows_behind(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {b for b in disk.getAllBlocks().mkString(" ").split() if b.startswith("shuffle_")}
+    before = files()
+    stored = keep(spark.range(1000).groupBy(F.col("id") % 7).count(), "counted")
+    until = time.monotonic() + 20
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not files() - before
+    assert stored.agg(F.sum("count")).first()[0] == 1000
