@@ -32,6 +32,8 @@ from pyspark.sql import types as T
 
 from barwatch.config import prepare_session
 from barwatch.llm.tables import drawn, read_table
+from barwatch.llm.words import row_slices, text_buffer
+from barwatch.llm.worker_tools import kept_tool
 
 TRAINING_ROWS = 3000
 TRAINING_CHARS = 1500
@@ -43,6 +45,8 @@ _FEATURES = 1 << 17
 _NGRAMS = (2, 3, 4)
 _MAX_WORDS = 300_000
 _BLOCK_WORDS = 1 << 18
+#: Text that is labelled together.
+_SLICE_BYTES = 4 << 20
 _words_of = re.compile(r"[^\W\d_]+").findall
 
 
@@ -227,33 +231,32 @@ def train(docs: DataFrame, learn_from: Column, rows: int = TRAINING_ROWS, chars:
     return fit(sample["span"].tolist(), sample["lang"].tolist())
 
 
-_labellers: dict[str, Labeller] = {}
-
-
 def predict(docs: DataFrame, field: Field, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The named ``columns`` with ``lang_pred`` and ``score``, the predicted language's share of the text's words."""
     shared = prepare_session(docs.sparkSession).sparkContext.broadcast(field)
     key = uuid.uuid4().hex
     columns = [c for c in columns if c not in ("lang_pred", "score")]
 
+    # A text that is returned as well is sent to the workers once.
+    source = "text" if "text" in columns and docs.schema["text"].dataType == T.StringType() else "predict_from"
+
     def run(batches):
-        if key not in _labellers:
-            _labellers.clear()
-            _labellers[key] = Labeller(shared.value)
-        labeller = _labellers[key]
+        labeller = kept_tool(("labeller", key), lambda: Labeller(shared.value))
         names = np.array([*shared.value.languages, UNDETERMINED], object)
-        for batch in batches:
-            texts = batch["predict_from"].to_pylist()
-            shares = labeller.shares(texts)
-            shares = np.hstack([shares, np.zeros((len(texts), 1))])
-            best = shares.argmax(1)
-            score = shares[np.arange(len(best)), best]
-            letters = np.fromiter((s > 0 and any(map(str.isalpha, t)) for s, t in zip(score, texts)), bool, len(texts))
-            best[~letters] = -1
-            found = [pa.array(names[best], pa.string()), pa.array(np.where(letters, np.minimum(score, 1), 0.0))]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), *found], [*columns, "lang_pred", "score"])
-
-    rows = docs.select(*columns, F.col("text").cast("string").alias("predict_from"))
+        for whole in batches:
+            for first, last in row_slices(text_buffer(whole[source])[1], _SLICE_BYTES):
+                batch = whole.slice(first, last - first)
+                texts = batch[source].to_pylist()
+                shares = labeller.shares(texts)
+                shares = np.hstack([shares, np.zeros((len(texts), 1))])
+                best = shares.argmax(1)
+                score = shares[np.arange(len(best)), best]
+                letters = np.fromiter((s > 0 and any(map(str.isalpha, t)) for s, t in zip(score, texts)), bool, len(texts))
+                best[~letters] = -1
+                found = [pa.array(names[best], pa.string()), pa.array(np.where(letters, np.minimum(score, 1), 0.0))]
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), *found], [*columns, "lang_pred", "score"])
+
+    rows = docs.select(*columns, *([] if source == "text" else [F.col("text").cast("string").alias(source)]))
     schema = T.StructType([docs.schema[c] for c in columns]).add("lang_pred", "string").add("score", "double")
     return rows.mapInArrow(run, schema)
 

@@ -11,6 +11,8 @@ import os
 
 import regex
 
+from barwatch.llm.worker_tools import kept_tool
+
 MAX_REMEMBERED = 1_000_000
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
 _LATIN = regex.compile("[!-~¡-ɏ]+").fullmatch
@@ -61,11 +63,6 @@ class _Memory(dict):
         return value
 
 
-_loaded: dict[str, WordTokens] = {}
-
-
 def word_tokens(vocabulary: str) -> WordTokens:
-    """The encoder of a vocabulary file, loaded once per Python worker."""
-    if vocabulary not in _loaded:
-        _loaded[vocabulary] = WordTokens(vocabulary)
-    return _loaded[vocabulary]
+    """The encoder of a vocabulary file, which a Python worker keeps until it needs another tool."""
+    return kept_tool(("word tokens", vocabulary), lambda: WordTokens(vocabulary))

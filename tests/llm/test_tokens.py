@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import weakref
 
 import numpy as np
 import pytest
@@ -11,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from barwatch.llm import byte_tokens, packing
+from barwatch.llm import byte_tokens, language, packing
 from barwatch.llm.word_tokens import word_tokens
+from barwatch.llm.worker_tools import kept_tool
 
 if "TOKENIZER_DIR" not in os.environ:
     pytest.skip("TOKENIZER_DIR is not set", allow_module_level=True)
@@ -62,3 +64,11 @@ def test_the_fullest_bin_closes_first():
     assert [bins.place(n)[0] for n in (4, 7, 6, 9, 3)] == [0, 1, 0, 2, 1]
     # Bins 2, 3 and 4 would be open now; 2 had the least room left.
     assert [bins.place(n)[0] for n in (8, 5, 1)] == [3, 4, 3]
+
+
+def test_a_worker_keeps_only_the_tool_it_used_last():
+    words = weakref.ref(word_tokens(VOCABULARY))
+    assert word_tokens(VOCABULARY) is words()
+    field = language.fit(["ka lo mi"] * 9 + ["schu gret"] * 9, ["aa"] * 9 + ["bb"] * 9)
+    kept_tool("labeller", lambda: language.Labeller(field))
+    assert words() is None
