@@ -22,6 +22,7 @@ and ``text`` are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -53,20 +54,26 @@ _BINARIES = pa.list_(pa.binary())
 _compress, _decompress = zstandard.ZstdCompressor(level=1).compress, zstandard.ZstdDecompressor().decompress
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Numbers byte by byte, so that the mostly empty upper bytes compress to nothing."""
-    values = values.astype("<i8")
+def _pieces(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> list[bytes]:
+    """Ranges of numbers, each byte by byte, so that the mostly empty upper bytes compress to nothing."""
     low, high = (int(values.min()), int(values.max())) if len(values) else (0, 0)
     width = 8 if low < 0 else max(1, -(-high.bit_length() // 8))
-    planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + _compress(planes.tobytes())
+    values, planes = values.astype(np.int64, copy=False), np.empty((width, len(values)), np.uint8)
+    for k, plane in enumerate(planes):
+        np.right_shift(values, 8 * k, out=plane, casting="unsafe")
+    return [bytes([width]) + _compress(planes[:, a:b].tobytes()) for a, b in zip(begin, end)]
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return _pieces(values, [0], [len(values)])[0]
 
 
 def _unpack(data: bytes) -> np.ndarray:
     planes = np.frombuffer(_decompress(memoryview(data)[1:]), np.uint8).reshape(data[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, : data[0]] = planes.T
-    return values.view("<i8").ravel()
+    values = planes[0].astype(np.int64)
+    for k, plane in enumerate(planes[1:], 1):
+        values |= plane.astype(np.int64) << 8 * k
+    return values
 
 
 def _joined(rows: list[list[bytes]], n_columns: int) -> list[np.ndarray]:
@@ -74,13 +81,52 @@ def _joined(rows: list[list[bytes]], n_columns: int) -> list[np.ndarray]:
     return [np.concatenate([np.zeros(0, np.int64), *(_unpack(row[i]) for row in rows)]) for i in range(n_columns)]
 
 
+def _ordered(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of non-negative numbers in rising order, and the numbers in that order.
+
+    Sorting numbers is several times as fast as sorting places by them. So the places are
+    appended to the numbers, which lose their last bits if there is no room for them. In the
+    rare case that this mixes up different numbers, the places are sorted after all.
+    """
+    room = np.uint64(len(key).bit_length())
+    lost = np.uint64(max(0, int(key.max(initial=0)).bit_length() + int(room) - 64))
+    both = key.astype(np.uint64)
+    both >>= lost
+    both <<= room
+    both |= np.arange(len(key), dtype=np.uint64)
+    both.sort()
+    order = (both & np.uint64((1 << int(room)) - 1)).view(np.int64)
+    if not lost:
+        both >>= room
+        return order, both
+    del both
+    rising = key[order]
+    if (rising[1:] < rising[:-1]).any():
+        order = np.argsort(key)
+        rising = key[order]
+    return order, rising
+
+
+def _sorted(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one of each distinct value is, in rising order, and which of them each value is."""
+    order, key = _ordered(key)
+    new = np.ones(len(key), bool)
+    np.not_equal(key[1:], key[:-1], out=new[1:])
+    del key
+    of = np.empty(len(order), np.int32)
+    of[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return order[new], of
+
+
 def _slices(batches):
     """Texts as numbers of words, with the hashes of the words in rising order."""
     held, size, made = [], 0, TaskContext.get().partitionId() << 32
 
     def row():
         hashes, lengths, doc_ids, learns = zip(*held)
-        words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+        words = np.concatenate(hashes)
+        one, tokens = _sorted(words)
+        words = words[one]
         learns = pa.concat_arrays(learns).fill_null(False).to_numpy(zero_copy_only=False)
         packed = [_pack(c) for c in (np.concatenate(lengths), learns, np.diff(words.view(np.int64), prepend=0), tokens)]
         values = [made, len(tokens), pa.concat_arrays(doc_ids).to_pylist(), *packed]
@@ -103,24 +149,27 @@ def _slices(batches):
 def _questions(slice_: int, asked: list[tuple[np.ndarray, list[np.ndarray]]]) -> pa.RecordBatch:
     """One row for each part, with the columns of all groups; ``part`` rises in each group, and so do the first columns in each part."""
     parts = np.unique(np.concatenate([part for part, _ in asked]))
-    rows = [[] for _ in parts]
+    columns = []
     for part, (rising, *others) in asked:
-        for row, a, b in zip(rows, np.searchsorted(part, parts), np.searchsorted(part, parts, "right")):
-            row += [_pack(np.diff(rising[a:b], prepend=0)), *(_pack(c[a:b]) for c in others)]
+        begin, end = np.searchsorted(part, parts), np.searchsorted(part, parts, "right")
+        steps, first = np.diff(rising, prepend=0), begin[begin < end]
+        steps[first] = rising[first]
+        columns += [_pieces(c, begin, end) for c in (steps, *others)]
+    rows = list(zip(*columns))
     return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array([slice_] * len(parts), pa.int64()), pa.array(rows, _BINARIES)], ["part", "slice", "columns"])
 
 
 def _asked(rows: list[list[bytes]], first: int, n_columns: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """A group of columns, those of all rows one after the other, and where each row but the first begins."""
+    """A group of columns, those of all rows one after the other, and where each row ends."""
     rising = [np.cumsum(_unpack(row[first])) for row in rows]
-    return [np.concatenate(rising), *_joined([row[first + 1 :] for row in rows], n_columns - 1)], np.cumsum([len(r) for r in rising])[:-1]
+    return [np.concatenate(rising), *_joined([row[first + 1 :] for row in rows], n_columns - 1)], np.cumsum([len(r) for r in rising])
 
 
-def _answers(table: pa.Table, columns: list[list[np.ndarray]], on_words: bool = False, totals: tuple[int, int] = (0, 0)) -> pa.Table:
-    """One row for each slice that asked, from each column's pieces; the first also carries the part's totals."""
+def _answers(table: pa.Table, columns: list[tuple[np.ndarray, np.ndarray]], on_words: bool = False, totals: tuple[int, int] = (0, 0)) -> pa.Table:
+    """One row for each slice that asked, from columns and where its answers end in them; the first also carries the part's totals."""
     n = len(table)
     first = lambda total: pa.array([total] + [0] * (n - 1), pa.int64())
-    rows = pa.array([[_pack(c) for c in row] for row in zip(*columns)], _BINARIES)
+    rows = pa.array(list(zip(*(_pieces(c, np.append(0, ends[:-1]), ends) for c, ends in columns))), _BINARIES)
     arrays = [table["slice"], pa.array([on_words] * n), table["part"], *map(first, totals), rows]
     return pa.table(arrays, ["slice", "on_words", "part", "n_tokens", "n_words", "columns"])
 
@@ -143,32 +192,21 @@ def _count_words(parts: int):
 
     def run(table: pa.Table) -> pa.Table:
         (hashes, counts), ends = _asked(table["columns"].to_pylist(), 0, 2)
-        words, of = np.unique(hashes, return_inverse=True)
-        total = np.bincount(of, counts, len(words)).astype(np.int64)
-        number = np.empty(len(words), np.int64)
-        number[np.argsort(-total, kind="stable")] = np.arange(len(words)) * parts + table["part"][0].as_py()
-        return _answers(table, [np.split(total[of], ends), np.split(number[of], ends)], True, (int(total.sum()), int((total > 0).sum())))
+        one, of = _sorted(hashes.view(np.uint64))
+        total = np.bincount(of, counts, len(one)).astype(np.int64)
+        number = np.empty(len(one), np.int64)
+        number[np.argsort(-total, kind="stable")] = np.arange(len(one)) * parts + table["part"][0].as_py()
+        return _answers(table, [(total[of], ends), (number[of], ends)], True, (int(total.sum()), int((total > 0).sum())))
 
     return run
 
 
-def _sorted(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where one of each distinct value is, in rising order, and which of them each value is."""
-    order = np.argsort(key)
-    key = key[order]
-    new = np.ones(len(key), bool)
-    np.not_equal(key[1:], key[:-1], out=new[1:])
-    del key
-    of = np.empty(len(order), np.int32)
-    of[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
-    return order[new], of
-
-
 def _distinct(path: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The same for n-grams, given by their steps, which are below ``size``."""
+    """What ``_sorted`` gives, for n-grams: they are given by their steps, which are below ``size``."""
     key, span = path[0].astype(np.int64), size
     for step in path[1:]:
-        if span * size >= 1 << 63:
+        # Keys this short leave room for their places.
+        if span * size * len(key) >= 1 << 62:
             one, of = _sorted(key)
             key, span = of.astype(np.int64), len(one)
         key *= size
@@ -190,18 +228,22 @@ def _count_ngrams(order: int):
             learned = total > 0
             trie = Trie.build([step[learned] for step in path], total[learned]).mapped()
             at = trie.find(path)
-            answers.append(np.split(np.where(at >= 0, trie.counts[at], 0)[of] if learned.any() else np.zeros(len(of), np.int64), ends))
+            answers.append((np.where(at >= 0, trie.counts[at], 0)[of] if learned.any() else np.zeros(len(of), np.int64), ends))
         return _answers(table, answers)
 
     return run
 
 
 class _Ngrams(NamedTuple):
-    """The distinct n-grams of one length in a slice, and those of them to ask for, by part."""
+    """The n-grams of one length in a slice."""
 
+    #: Where they end, and which of the distinct ones each is.
     ends: np.ndarray
     of: np.ndarray
+    #: Of the distinct ones: where one of each ends, and which n-gram its context is.
     one: np.ndarray
+    context: np.ndarray
+    #: The distinct ones to ask for, and the part and the words of each, by part.
     ask: np.ndarray
     part: np.ndarray
     path: list[np.ndarray]
@@ -219,6 +261,10 @@ class _Slice:
         rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order))
         self.counts, self.numbers, self.tokens = counts[order], numbers[order], rank[_unpack(self.row["tokens"])]
+        # For each word: a hash for every place in a context, and over how many parts a context of such words is spread.
+        number = self.numbers.astype(np.uint64) * np.uint64(model["order"])
+        self.hashes = [mix(number + np.uint64(place)) for place in range(model["order"])]
+        self.spread = 1 + 2 * self.counts // model["part_words"]
         self.lengths = _unpack(self.row["lengths"])
         self.begin = np.cumsum(self.lengths) - self.lengths
         # How many words of the text stand before each word, as far as it matters.
@@ -226,31 +272,36 @@ class _Slice:
         for place in range(model["order"] - 1, -1, -1):
             self.before[self.begin[self.lengths > place] + place] = place
 
-    def ngrams(self, length: int) -> _Ngrams:
-        ends, steps = np.flatnonzero(self.before >= length - 1).astype(np.int32), (*range(1, length), 0)
-        one, of = _distinct([self.tokens[ends - back] for back in steps], len(self.counts))
-        one = ends[one]
-        path = [self.tokens[one - back] for back in steps]
-        ask = np.flatnonzero(np.min([self.counts[step] for step in path], axis=0) > 0)
-        path = [step[ask] for step in path]
-        part = self._part(path)
-        order = np.argsort(part, kind="stable")
-        return _Ngrams(ends, of, one, ask[order], part[order], [step[order] for step in path])
+    def ngrams(self) -> Iterator[_Ngrams]:
+        """Those of two words, then those of one more each time: an n-gram is its context and a word."""
+        gram, learned = self.tokens, self.counts > 0
+        for length in range(2, self.model["order"] + 1):
+            ends = np.flatnonzero(self.before >= length - 1).astype(np.int32)
+            one, of = _sorted(gram[ends - 1].astype(np.int64) * len(self.counts) + self.tokens[ends])
+            one = ends[one]
+            path = [self.tokens[one - back] for back in range(length - 1, -1, -1)]
+            ask = np.flatnonzero(reduce(np.logical_and, [learned[step] for step in path]))
+            path = [step[ask] for step in path]
+            part = self._part(path)
+            order = np.argsort(part, kind="stable")
+            yield _Ngrams(ends, of, one, gram[one - 1], ask[order], part[order], [step[order] for step in path])
+            gram = np.zeros(len(self.tokens), np.int32)
+            gram[ends] = of
 
     def _part(self, path: list[np.ndarray]) -> np.ndarray:
         """By context, and by the last word too where the context alone might fill more than one part."""
-        *before, word = (self.numbers[step].astype(np.uint64) for step in path)
-        of_context = reduce(lambda h, step: mix(h + step + np.uint64(1)), before, np.zeros(len(word), np.uint64))
+        *before, word = path
+        part = reduce(np.add, [hashes[step] for hashes, step in zip(self.hashes[1:], before)]) >> np.uint64(8)
         # A context is at most as frequent as the rarest of its words.
-        most = np.min([self.counts[step] for step in path[:-1]], axis=0)
-        spread = (1 + 2 * most // self.model["part_words"]).astype(np.uint64)
+        spread = reduce(np.minimum, [self.spread[step] for step in before])
+        wide = np.flatnonzero(spread > 1)
+        part[wide] += self.hashes[0][word[wide]] % spread[wide].astype(np.uint64)
         parts = self.model["parts"]
-        return (((of_context >> np.uint64(8)) + mix(word + np.uint64(1)) % spread) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+        return (part % np.uint64(parts)).astype(np.min_scalar_type(parts))
 
     def questions(self) -> pa.RecordBatch:
         learns, asked = np.repeat(_unpack(self.row["learns"]), self.lengths), []
-        for length in range(2, self.model["order"] + 1):
-            found = self.ngrams(length)
+        for found in self.ngrams():
             counts = np.bincount(found.of, learns[found.ends], len(found.one))
             asked.append((found.part, [*(self.numbers[step] for step in found.path), counts[found.ask]]))
         return _questions(self.row["slice"], asked)
@@ -260,11 +311,9 @@ class _Slice:
         order, prior = self.model["order"], self.model["prior"]
         score = np.log10((self.counts + 0.5) / (self.model["n_tokens"] + 0.5 * (self.model["n_words"] + 1)))[self.tokens]
         base = np.add.reduceat(score, self.begin)
-        # The n-gram that ends at each word, and how often each n-gram was learned.
-        gram, learned = self.tokens, self.counts
-        for length, answers in zip(range(2, order + 1), _joined(self.told, order - 1)):
-            found = self.ngrams(length)
-            context, lower = learned[gram[found.one - 1]], score[found.one]
+        learned = self.counts
+        for found, answers in zip(self.ngrams(), _joined(self.told, order - 1)):
+            context, lower = learned[found.context], score[found.one]
             learned = np.zeros(len(found.one), np.int64)
             learned[found.ask] = answers
             known = learned > 0
@@ -272,8 +321,6 @@ class _Slice:
             smoothed = (learned[known] + prior * 10 ** restore(quantise(lower[known]))) / (context[known] + prior)
             of_ngram[known] = restore(quantise(np.log10(smoothed)))
             score[found.ends] = of_ngram[found.of]
-            gram = np.zeros(len(self.tokens), np.int32)
-            gram[found.ends] = found.of
         return base, np.add.reduceat(score, self.begin)
 
 

@@ -1,11 +1,9 @@
 """A compact n-gram trie in memory-mapped levels.
 
-An n-gram is stored as a path: the words before its last one, nearest first, and
-then the last word. The children of a node stand together, ordered by word, so
-two monotone sequences describe a level: pointers to where each node's children
-begin, and the children's word numbers, made to rise throughout by adding the
-last value of the node before. Both are stored in Elias-Fano form. A child is found by a successor search for its word relative to
-its context.
+An n-gram is stored as the path of its words. The nodes of a level stand ordered by
+parent and word, so ``parent * span + word`` rises from node to node, with a span above
+all word numbers. That sequence in Elias-Fano form is the whole level. A child is found
+by searching for its value, and its place is the parent number for the next level.
 
 All queries take arrays and are answered without a Python loop over elements.
 """
@@ -31,81 +29,42 @@ def restore(quantised: np.ndarray) -> np.ndarray:
     return quantised.astype(np.float64) / -LOG_STEPS
 
 
-def _select(words: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """Position of the one-bit number ``rank`` in each 64-bit word."""
-    rank, at = rank.astype(np.int64), np.zeros(len(words), np.int64)
-    for step in (32, 16, 8, 4, 2, 1):
-        ones = np.bitwise_count(words & np.uint64((1 << step) - 1))
-        above = rank >= ones
-        rank -= ones * above
-        at += step * above
-        words = np.where(above, words >> np.uint64(step), words)
-    return at
-
-
 class EliasFano:
-    """A sequence of integers that never falls: low bits packed, high bits in unary."""
+    """A sequence of integers that never falls: low bits as they are, high bits in unary."""
 
-    PARTS = ("low", "high", "ones", "zeros")
+    PARTS = ("low", "high", "zeros")
 
     def __init__(self, parts: dict[str, np.ndarray], low_bits: int):
-        self.low, self.high, self.ones, self.zeros = (parts[p] for p in self.PARTS)
+        self.low, self.high, self.zeros = (parts[p] for p in self.PARTS)
         self.low_bits = low_bits
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
-        values = values.astype(np.uint64)
         n = len(values)
-        low_bits = max(0, int((int(values[-1]) + 1) // n).bit_length() - 1) if n else 0
-        low = np.zeros(n * low_bits // 64 + 2, np.uint64)
-        if low_bits:
-            bit = np.arange(n, dtype=np.uint64) * np.uint64(low_bits)
-            part, at, shift = values & np.uint64((1 << low_bits) - 1), (bit >> np.uint64(6)).astype(np.int64), bit & np.uint64(63)
-            np.bitwise_or.at(low, at, part << shift)
-            np.bitwise_or.at(low, at + 1, (part >> np.uint64(1)) >> (np.uint64(63) - shift))
-        place = (values >> np.uint64(low_bits)).astype(np.int64) + np.arange(n)
-        high = np.zeros((int(place[-1]) if n else 0) // 64 + 2, np.uint64)
-        np.bitwise_or.at(high, place >> 6, np.uint64(1) << (place & 63).astype(np.uint64))
-        ones = np.append(0, np.cumsum(np.bitwise_count(high), dtype=np.int64))
-        return cls({"low": low, "high": high, "ones": ones, "zeros": np.arange(len(ones)) * 64 - ones}, low_bits)
-
-    def _low(self, i: np.ndarray) -> np.ndarray:
-        if not self.low_bits:
-            return np.zeros(len(i), np.uint64)
-        bit = i.astype(np.uint64) * np.uint64(self.low_bits)
-        at, shift = (bit >> np.uint64(6)).astype(np.int64), bit & np.uint64(63)
-        joined = (self.low[at] >> shift) | ((self.low[at + 1] << np.uint64(1)) << (np.uint64(63) - shift))
-        return joined & np.uint64((1 << self.low_bits) - 1)
-
-    def __getitem__(self, i: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self.ones, i, "right") - 1
-        place = word * 64 + _select(self.high[word], i - self.ones[word])
-        return ((place - i) << self.low_bits) + self._low(i).astype(np.int64)
+        low_bits = max(0, ((int(values[-1]) + 1) // n).bit_length() - 1) if n else 0
+        mask = (1 << low_bits) - 1
+        place = (values >> low_bits) + np.arange(n)
+        bits = np.zeros(((int(place[-1]) if n else 0) // 64 + 2) * 64, np.uint8)
+        bits[place] = 1
+        high = np.packbits(bits, bitorder="little").view(np.uint64)
+        zeros = np.append(0, np.cumsum(64 - np.bitwise_count(high).astype(np.int64)))
+        return cls({"low": (values & mask).astype(np.min_scalar_type(mask)), "high": high, "zeros": zeros}, low_bits)
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """The index of each value, or -1: search the elements that have the same high bits."""
-        high = values >> self.low_bits
-        low = (values & ((1 << self.low_bits) - 1)).astype(np.uint64)
-        inside = high < self.zeros[-1]
-        high = np.where(inside, high, 0)
-        word = np.searchsorted(self.zeros, high, "right") - 1
-        end = word * 64 + _select(~self.high[word], high - self.zeros[word]) - high
-        # The ones right before this zero are the elements in question; most often there are one or two.
-        before = np.maximum(high - 1, 0)
-        word = np.where(before >= self.zeros[word], word, np.searchsorted(self.zeros, before, "right") - 1)
-        begin = np.where(high > 0, word * 64 + _select(~self.high[word], before - self.zeros[word]) - before, 0)
-        found = np.full(len(values), -1)
-        ask = np.flatnonzero(inside & (begin < end))
-        begin, end, low = begin[ask], end[ask], low[ask]
-        while len(ask):
-            middle = (begin + end) >> 1
-            here = self._low(middle)
-            same = here == low
-            found[ask[same]] = middle[same]
-            begin, end = np.where(here < low, middle + 1, begin), np.where(here < low, end, middle)
-            on = ~same & (begin < end)
-            ask, begin, end, low = ask[on], begin[on], end[on], low[on]
-        return found
+        """The index of each value, or -1; decodes the elements from the smallest value to the largest, so these should be close."""
+        if not len(values):
+            return np.zeros(0, np.int64)
+        # An element has as many zeros before it as its high bits say.
+        begin = max(0, int(np.searchsorted(self.zeros, int(values.min()) >> self.low_bits)) - 1)
+        end = int(np.searchsorted(self.zeros, int(values.max()) >> self.low_bits, "right"))
+        place = np.flatnonzero(np.unpackbits(self.high[begin:end].view(np.uint8), bitorder="little").view(bool))
+        zeros = int(self.zeros[begin])
+        first = begin * 64 - zeros
+        elements = ((place + zeros - np.arange(len(place))) << self.low_bits) + self.low[first : first + len(place)].astype(np.int64)
+        if not len(elements):
+            return np.full(len(values), -1)
+        at = np.minimum(np.searchsorted(elements, values), len(elements) - 1)
+        return np.where(elements[at] == values, at + first, -1)
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
@@ -116,56 +75,38 @@ def _changes(values: np.ndarray) -> np.ndarray:
 class Trie:
     """Counts of n-grams of one length."""
 
-    def __init__(self, arrays: dict[str, np.ndarray], low_bits: dict[str, int]):
+    def __init__(self, arrays: dict[str, np.ndarray], low_bits: list[int]):
         self.arrays, self.low_bits = arrays, low_bits
-        self.counts = arrays["counts"]
-        sequence = lambda name: EliasFano({p: arrays[f"{name}.{p}"] for p in EliasFano.PARTS}, low_bits[name])
-        self._words = arrays["words"]
-        self._levels = [(sequence(f"pointers{k}"), sequence(f"children{k}")) for k in range(len(low_bits) // 2)]
+        self.counts, self._span = arrays["counts"], int(arrays["span"][0])
+        self._levels = [EliasFano({p: arrays[f"{k}.{p}"] for p in EliasFano.PARTS}, bits) for k, bits in enumerate(low_bits)]
 
     @classmethod
     def build(cls, path: list[np.ndarray], counts: np.ndarray) -> Trie:
         """From distinct n-grams in rising order, given as one array of word numbers for each step of their paths."""
-        words = np.unique(np.concatenate(path))
-        sequences, parent, new = {}, np.zeros(len(path[0]), np.int64), np.zeros(len(path[0]), bool)
+        span = 1 + max(int(step.max(initial=0)) for step in path)
+        levels, parent, new = [], np.zeros(len(counts), np.int64), np.zeros(len(counts), bool)
         new[:1] = True
-        parents = 1
-        for k, step in enumerate(path):
-            number = np.searchsorted(words, step)
-            new[1:] |= number[1:] != number[:-1]
-            above, below = parent[new], number[new]
-            begin = np.searchsorted(above, np.arange(parents + 1))
-            # Every node but the root of an empty trie has children.
-            last = np.append(0, below[begin[1:] - 1] + 1) if len(below) else np.zeros(2, np.int64)
-            sequences |= {f"pointers{k}": begin, f"children{k}": below + np.cumsum(last)[above]}
-            parent, parents = np.cumsum(new) - 1, len(below)
-        coded = {name: EliasFano.encode(values) for name, values in sequences.items()}
-        arrays = {f"{name}.{part}": getattr(c, part) for name, c in coded.items() for part in EliasFano.PARTS}
-        return cls(arrays | {"words": words, "counts": counts}, {name: c.low_bits for name, c in coded.items()})
+        for step in path:
+            new[1:] |= step[1:] != step[:-1]
+            levels.append(EliasFano.encode(parent[new] * span + step[new]))
+            parent = np.cumsum(new) - 1
+        arrays = {f"{k}.{part}": getattr(level, part) for k, level in enumerate(levels) for part in EliasFano.PARTS}
+        return cls(arrays | {"span": np.array([span]), "counts": counts}, [level.low_bits for level in levels])
 
     def find(self, path: list[np.ndarray]) -> np.ndarray:
-        """The place of each n-gram among those of the trie, or -1; fastest if those with a context in common stand together."""
+        """The place of each n-gram among those of the trie, or -1; fastest if they come in rising order."""
         places = [self._find([step[at : at + BLOCK] for step in path]) for at in range(0, len(path[0]), BLOCK)]
         return np.concatenate([np.zeros(0, np.int64), *places])
 
     def _find(self, path: list[np.ndarray]) -> np.ndarray:
         found, ask, node = np.full(len(path[0]), -1), np.arange(len(path[0])), np.zeros(len(path[0]), np.int64)
-        for (pointers, children), step in zip(self._levels, path):
-            number = np.searchsorted(self._words, step[ask])
-            known = number < len(self._words)
-            known[known] = self._words[number[known]] == step[ask[known]]
-            ask, node, number = ask[known], node[known], number[known]
+        for level, step in zip(self._levels, path):
+            value = node * self._span + step[ask]
+            new = _changes(value)
+            node = np.where(step[ask] < self._span, level.find(value[new])[np.cumsum(new) - 1], -1)
+            ask, node = ask[node >= 0], node[node >= 0]
             if not len(ask):
                 return found
-            new = _changes(node)
-            context, of = node[new], np.cumsum(new) - 1
-            begin, end = pointers[context], pointers[context + 1]
-            base = np.where(begin > 0, children[np.maximum(begin - 1, 0)] + 1, 0)
-            value = base[of] + number
-            new = _changes(value)
-            node = children.find(value[new])[np.cumsum(new) - 1]
-            hit = (node >= begin[of]) & (node < end[of])
-            ask, node = ask[hit], node[hit]
         found[ask] = node
         return found
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 import re
 import tracemalloc
 from collections import Counter
@@ -194,6 +195,30 @@ def test_the_trie_finds_all_of_its_ngrams_and_no_others():
         assert trie.find(list(others.T)).tolist() == [place.get(tuple(g), -1) for g in others.tolist()]
 
 
+def test_looking_up_ngrams_costs_less_than_sorting_them():
+    grams = np.unique((3000 ** np.random.default_rng(6).random((400_000, 3))).astype(np.int64), axis=0)
+    path = list(np.ascontiguousarray(grams.T))
+    trie = ngram_trie.Trie.build(path, np.arange(len(grams))).mapped()
+
+    def seconds(work):
+        spent = []
+        for _ in range(5):
+            begin = time.process_time()
+            work()
+            spent.append(time.process_time() - begin)
+        return min(spent)
+
+    assert seconds(lambda: trie.find(path)) < 1.5 * seconds(lambda: np.lexsort(path[::-1]))
+
+
+def test_numbers_are_ordered_whether_or_not_their_places_fit_behind_them():
+    draw = np.random.default_rng(8)
+    small, close = draw.integers(0, 50, 3000), draw.integers(0, 50, 3000).astype(np.uint64) + np.uint64(1 << 63)
+    for key in (small, close, draw.integers(0, 1 << 63, 3000).astype(np.uint64), small[:1], small[:0]):
+        one, of = language_model._sorted(key)
+        assert key[one].tolist() == sorted(set(key.tolist())) and key[one][of].tolist() == key.tolist()
+
+
 def test_notices_are_told_apart(spark, no_docs):
     notices = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
